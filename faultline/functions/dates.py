@@ -23,7 +23,7 @@ def parse_day(c) -> Column:
     such as ``2023-02-30``, gives NULL instead of an error.
     """
     col = _col(c)
-    return F.when(col.rlike(YMD_LOOSE), F.try_to_date(col, "yyyy-M-d"))
+    return F.when(col.rlike(YMD_LOOSE) & ~col.startswith("0000"), F.try_to_date(col, "yyyy-M-d"))
 
 
 def day_start(c) -> Column:
@@ -35,10 +35,11 @@ def date_format_class(c) -> Column:
     """Classify day text: null, empty, iso, unpadded, slashed, with_time,
     impossible (a known digit shape that names no real day) or other."""
     col = _col(c)
-    iso_day = F.try_to_date(col, "yyyy-MM-dd")
-    loose_day = F.try_to_date(col, "yyyy-M-d")
-    slash_day = F.try_to_date(col, "yyyy/MM/dd")
-    time_day = F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd")
+    year_ok = ~col.startswith("0000")
+    iso_day = F.when(year_ok, F.try_to_date(col, "yyyy-MM-dd"))
+    loose_day = F.when(year_ok, F.try_to_date(col, "yyyy-M-d"))
+    slash_day = F.when(year_ok, F.try_to_date(col, "yyyy/MM/dd"))
+    time_day = F.when(year_ok, F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
     time_ok = F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss"))
     return (F.when(col.isNull(), "null")
             .when(col == "", "empty")
