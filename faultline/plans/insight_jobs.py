@@ -230,3 +230,24 @@ def approx_description_length_quantiles(spark: SparkSession, data_dir: str) -> D
 
 def stratified_complaint_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.stratified_sample(_clean(spark, data_dir), 0.01, 42)
+
+
+def description_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from faultline.operators.text_mining import description_term_counts as terms
+    return terms(_clean(spark, data_dir), 20)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from faultline.operators.text_mining import near_duplicate_groups as groups
+    return groups(_clean(spark, data_dir), 0.8)
+
+
+def complaint_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring description themes: top terms of ten LDA topics."""
+    from faultline.operators.text_mining import complaint_topics
+    return complaint_topics(_clean(spark, data_dir))
+
+
+def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from faultline.operators.classify import category_classifier as classify
+    return classify(_clean(spark, data_dir))

@@ -9,6 +9,7 @@ record and a doubled quote inside a quoted value is read as a quote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultline.schemas import RAW_SCHEMA
 
@@ -34,7 +35,9 @@ def read_raw_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """
     opts = dict(_RAW_CSV_OPTIONS)
     opts.update({k: str(v) for k, v in options.items()})
-    return spark.read.schema(RAW_SCHEMA).options(**opts).csv(path)
+    raw = spark.read.schema(RAW_SCHEMA).options(**opts).csv(path)
+    # A quoted empty field reads as an empty string; both forms mean "absent".
+    return raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
 
 
 def write_raw_csv(df: DataFrame, path: str, header_names: list[str] | None = None) -> None:
@@ -49,6 +52,7 @@ def write_raw_csv(df: DataFrame, path: str, header_names: list[str] | None = Non
     (out.write.mode("overwrite")
         .option("header", "true").option("quoteAll", "true")
         .option("escape", '"').option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
@@ -71,6 +75,7 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
         .option("header", "false").option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
