@@ -28,9 +28,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("_moved"))
+        stepped = (labels.join(offers, "node", "left")
+                   .select("node", "label", F.least("label", F.coalesce("offer", "label")).alias("next")))
+        # Pointer jumping: also take the label of the new label, which
+        # roughly halves the remaining distance each round.
+        hop = labels.select(F.col("node").alias("next"), F.col("label").alias("hop"))
+        updated = (stepped.join(hop, "next", "left")
+                   .select("node", F.least("next", F.coalesce("hop", "next")).alias("new"), "label")
+                   .select("node", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_moved"))
                    .checkpoint(eager=True))
         moved = updated.filter("_moved").limit(1).count()
         labels = updated.drop("_moved")
