@@ -90,3 +90,23 @@ def hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, valid rows and distinct ids per landing hour, from the stream."""
     root = job_dir(spark, "hourly_ingest_volume", fresh=True)
     return run_hourly_volume(_records(spark, data_dir), f"{root}/hourly", f"{root}/_ckpt")
+
+
+def _request_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from faultline.sources.tables import read_table
+    schema = read_table(spark, data_dir, name).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def streaming_case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case table after applying the streamed insert, edit and delete
+    requests, merged micro-batch by micro-batch."""
+    from faultline.plans.case_jobs import resolve_now
+    from faultline.sources.tables import case_records
+    from faultline.streaming.case_changes import run_case_changes, tag_requests
+    root = job_dir(spark, "streaming_case_changes", fresh=True)
+    requests = tag_requests(_request_stream(spark, data_dir, "case_inserts"),
+                            _request_stream(spark, data_dir, "case_updates"),
+                            _request_stream(spark, data_dir, "case_deletes"))
+    return run_case_changes(case_records(spark, data_dir), requests, f"{root}/cases", f"{root}/_ckpt",
+                            resolve_now(spark))

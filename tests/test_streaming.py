@@ -72,3 +72,34 @@ def test_hourly_volume_equals_batch(spark, sf_small, scratch):
               .option("recursiveFileLookup", "true").parquet(land))
     live = run_hourly_volume(stream, f"{scratch}/hourly", f"{scratch}/ck4")
     assert rows_of_spark(live) == rows_of_spark(hourly_volume(complaint_records(spark, sf_small)))
+
+
+def test_case_changes_independent_of_arrival(spark, sf_small, scratch):
+    import datetime as dt
+
+    from faultline.operators import maintenance
+    from faultline.sources.tables import case_records, read_table
+    from faultline.streaming.case_changes import run_case_changes, tag_requests
+
+    now = dt.datetime(2025, 1, 1)
+    names = {"case_inserts": 2, "case_updates": 3, "case_deletes": 2}
+    streams = {}
+    for name, pieces in names.items():
+        table = read_table(spark, sf_small, name)
+        # Later requests land first: files are written in descending key order.
+        key = "seq" if name == "case_updates" else ("request_id" if name == "case_inserts" else "id")
+        ranked = table.withColumn("_b", F.ntile(pieces).over(Window.orderBy(F.col(key).desc())))
+        for b in range(1, pieces + 1):
+            ranked.filter(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{scratch}/{name}/p{b}")
+        streams[name] = (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1)
+                         .option("recursiveFileLookup", "true").parquet(f"{scratch}/{name}"))
+    requests = tag_requests(streams["case_inserts"], streams["case_updates"], streams["case_deletes"])
+    cases = case_records(spark, sf_small)
+    live = run_case_changes(cases, requests, f"{scratch}/cc", f"{scratch}/ck5", now)
+    batch = maintenance.apply_case_changes(cases, read_table(spark, sf_small, "case_inserts"),
+                                           read_table(spark, sf_small, "case_updates"),
+                                           read_table(spark, sf_small, "case_deletes"), now)
+    drop = ["id", "created_at", "updated_at"]
+    assert rows_of_spark(live.drop(*drop)) == rows_of_spark(batch.drop(*drop))
+    old = cases.agg(F.max("id")).first()[0]
+    assert rows_of_spark(live.filter(F.col("id") <= old)) == rows_of_spark(batch.filter(F.col("id") <= old))
