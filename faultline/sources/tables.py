@@ -8,7 +8,13 @@ from faultline.schemas import RECORD_COLUMNS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    Landed timestamps are UTC and days, hours and ages are cut in UTC, so
+    the session's time zone is pinned to UTC before anything is read.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
