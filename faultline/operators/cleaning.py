@@ -42,6 +42,11 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> Data
     """
     keys = [key] if isinstance(key, str) else list(key)
     payload = [c for c in df.columns if c not in keys]
+    if set(payload) <= set(order):
+        # The sort key already carries every value; shuffle it only once.
+        best = df.groupBy(*keys).agg(F.min(nulls_last_key(order)).alias("best"))
+        return best.select(*keys, *[F.col("best").getField(f"v{order.index(c)}").alias(c)
+                                    for c in payload]).select(*df.columns)
     best = (df.groupBy(*keys)
               .agg(F.min(F.struct(nulls_last_key(order).alias("k"),
                                   F.struct(*payload).alias("row"))).alias("best")))
