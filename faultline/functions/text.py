@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Characters with the Unicode White_Space property (Java regex class).
 WHITE_SPACE = r"\p{IsWhite_Space}"
@@ -34,14 +30,16 @@ def is_padded(c) -> Column:
     return ~is_blank(col) & col.rlike(rf"^{WHITE_SPACE}|{WHITE_SPACE}$")
 
 
-@F.pandas_udf(T.StringType())
-def nfkc(s: pd.Series) -> pd.Series:
-    """Unicode NFKC normal form (compatibility composition), vectorised.
+def nfkc(c) -> Column:
+    """Unicode NFKC normal form (compatibility composition).
 
-    Spark has no built-in Unicode normalisation; this is the one small
-    per-value helper, run over Arrow batches.
+    Spark has no normalisation function, but it ships ICU for collations;
+    ICU's static composer is called through ``reflect``, so the work stays
+    in the JVM with no Python round trip. NULL stays NULL.
     """
-    return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
+    col = _col(c)
+    return F.when(col.isNotNull(), F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
+                                                   F.lit("compose"), col, F.lit(True)))
 
 
 def like_contains_pattern(keyword: str) -> str:
