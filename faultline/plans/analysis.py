@@ -122,6 +122,21 @@ FROM (SELECT CAST(row_number() OVER (ORDER BY cnt DESC, name ASC NULLS LAST) AS
       FROM (SELECT problem_type AS name, count(*) AS cnt FROM clean GROUP BY problem_type))
 """
 
+REJECTED_COMPLAINTS_SQL = """
+SELECT complaint_id, brand, series, model, description, problem_category, problem_type, complaint_date,
+       ingested_at, coalesce(missing, 'duplicate') AS reason
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY complaint_id, missing IS NULL
+      ORDER BY brand NULLS LAST, series NULLS LAST, model NULLS LAST, description NULLS LAST,
+               problem_category NULLS LAST, problem_type NULLS LAST, complaint_date NULLS LAST, ingested_at) AS rn
+  FROM (SELECT *, CASE WHEN brand IS NULL OR brand = '' THEN 'missing_brand'
+                       WHEN problem_category IS NULL OR problem_category = '' THEN 'missing_category'
+                       WHEN complaint_date IS NULL OR complaint_date = '' THEN 'missing_date' END AS missing
+        FROM complaint_records)
+) WHERE missing IS NOT NULL OR rn > 1
+"""
+
 
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw records and store them, replacing the earlier table;

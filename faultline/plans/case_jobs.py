@@ -88,6 +88,21 @@ SELECT request_id,
 FROM case_inserts WHERE len({_VIOLATIONS}) = 0
 """
 DELETE_CASES_SQL = "SELECT * FROM case_records WHERE id NOT IN (SELECT id FROM case_deletes)"
+UPDATE_REQUEST_OUTCOMES_SQL = f"""
+WITH v AS (SELECT *, len({_VIOLATIONS}) > 0 AS bad FROM case_updates),
+top AS (SELECT id, max(seq) AS top_seq FROM v WHERE NOT bad GROUP BY id)
+SELECT 'update' AS kind, v.seq AS request, v.id,
+       CASE WHEN v.bad THEN 'rejected'
+            WHEN v.id NOT IN (SELECT id FROM case_records) THEN 'unknown_id'
+            WHEN v.id IN (SELECT id FROM case_deletes) THEN 'deleted'
+            WHEN v.seq < top.top_seq THEN 'superseded'
+            ELSE 'applied' END AS outcome
+FROM v LEFT JOIN top ON top.id = v.id
+UNION ALL
+SELECT 'delete', row_number() OVER (ORDER BY requested_at NULLS LAST, id NULLS LAST, operator NULLS LAST), id,
+       CASE WHEN id IN (SELECT id FROM case_records) THEN 'deleted' ELSE 'unknown_id' END
+FROM case_deletes
+"""
 
 
 def resolve_now(spark: SparkSession) -> Column:

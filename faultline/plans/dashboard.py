@@ -40,6 +40,88 @@ FROM cells JOIN brand_axis b ON cells.brand = b.label
 WHERE b.idx < 15 AND cells.cnt > 0
 """
 
+_BRANDS_CTE = CLEANED_CTE + """
+, profile AS (
+  SELECT brand AS name, count(*) AS cnt, count(DISTINCT problem_category) AS problem_category_count,
+         count(DISTINCT problem_type) AS problem_type_count
+  FROM clean GROUP BY brand
+), ranked_brands AS (
+  SELECT row_number() OVER (ORDER BY cnt DESC, name ASC NULLS LAST) AS rank, * FROM profile
+), ranked_series AS (
+  SELECT row_number() OVER (ORDER BY cnt DESC, name ASC NULLS LAST) AS rank, *
+  FROM (SELECT series AS name, count(*) AS cnt FROM clean GROUP BY series)
+), ranked_categories AS (
+  SELECT row_number() OVER (ORDER BY cnt DESC, name ASC NULLS LAST) AS rank, *
+  FROM (SELECT problem_category AS name, count(*) AS cnt FROM clean GROUP BY problem_category)
+), ranked_types AS (
+  SELECT row_number() OVER (ORDER BY cnt DESC, name ASC NULLS LAST) AS rank, *
+  FROM (SELECT problem_type AS name, count(*) AS cnt FROM clean GROUP BY problem_type)
+)
+"""
+
+BRAND_CHART_SQL = _BRANDS_CTE + """
+SELECT coalesce(list(name ORDER BY rank), []) AS brand, coalesce(list(cnt ORDER BY rank), []) AS cnt,
+       coalesce(list(problem_category_count ORDER BY rank), []) AS problem_category_count,
+       coalesce(list(problem_type_count ORDER BY rank), []) AS problem_type_count
+FROM ranked_brands WHERE rank <= 20
+"""
+SERIES_CHART_SQL = _BRANDS_CTE + """
+SELECT coalesce(list(name ORDER BY rank), []) AS series, coalesce(list(cnt ORDER BY rank), []) AS cnt
+FROM ranked_series WHERE rank <= 15
+"""
+CATEGORY_CHART_SQL = _BRANDS_CTE + """
+SELECT coalesce(list(name ORDER BY rank), []) AS category, coalesce(list(cnt ORDER BY rank), []) AS cnt
+FROM ranked_categories
+"""
+TYPE_CHART_SQL = _BRANDS_CTE + """
+SELECT coalesce(list(name ORDER BY rank), []) AS type, coalesce(list(cnt ORDER BY rank), []) AS cnt
+FROM ranked_types WHERE rank <= 20
+"""
+TREND_CHART_SQL = CLEANED_CTE + """
+SELECT coalesce(list(day ORDER BY day), []) AS day, coalesce(list(cnt ORDER BY day), []) AS cnt
+FROM (SELECT complaint_date AS day, count(*) AS cnt FROM clean GROUP BY complaint_date)
+"""
+SUMMARY_STATS_SQL = _BRANDS_CTE + """
+SELECT (SELECT coalesce(list({'name': name, 'cnt': cnt} ORDER BY rank), []) FROM ranked_brands WHERE rank <= 5) AS top_brands,
+       (SELECT coalesce(list({'name': name, 'cnt': cnt} ORDER BY rank), []) FROM ranked_categories WHERE rank <= 5) AS top_problems,
+       (SELECT coalesce(list({'name': name, 'cnt': cnt} ORDER BY rank), []) FROM ranked_types WHERE rank <= 5) AS top_types,
+       (SELECT CAST(sum(cnt) AS BIGINT) FROM profile) AS total_complaints,
+       (SELECT count(*) FROM profile) AS total_brands
+"""
+_ITEM = "coalesce(name, 'null') || '(' || CAST(cnt AS VARCHAR) || '条)'"
+FORMAT_RANKING_SQL = _BRANDS_CTE + f"""
+SELECT list, coalesce(string_agg({_ITEM} || ' ', '' ORDER BY rank), '') AS prompt_text,
+       coalesce(string_agg({_ITEM}, '、' ORDER BY rank) FILTER (WHERE rank <= 3), '') AS report_text
+FROM (SELECT 'brands' AS list, rank, name, cnt FROM ranked_brands WHERE rank <= 5
+      UNION ALL SELECT 'problems', rank, name, cnt FROM ranked_categories WHERE rank <= 5
+      UNION ALL SELECT 'types', rank, name, cnt FROM ranked_types WHERE rank <= 5)
+GROUP BY list
+"""
+CROSS_MATRIX_SQL = _TOP_CELLS_CTE + """
+, grid AS (
+  SELECT b.idx AS y, b.label AS brand, c.idx AS x, coalesce(cells.cnt, 0) AS cnt
+  FROM brand_axis b CROSS JOIN category_axis c
+  LEFT JOIN cells ON cells.brand = b.label AND cells.problem_category = c.label
+), rows AS (
+  SELECT y, brand, list(cnt ORDER BY x) AS row FROM grid GROUP BY y, brand
+)
+SELECT (SELECT coalesce(list(label ORDER BY idx), []) FROM brand_axis) AS brands,
+       (SELECT coalesce(list(label ORDER BY idx), []) FROM category_axis) AS categories,
+       (SELECT coalesce(list(row ORDER BY y), []) FROM rows) AS data
+"""
+# Characters with the Unicode White_Space property, for SQL engines whose
+# regular expressions lack that property class.
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+QUESTION_BRAND_MENTIONS_SQL = CLEANED_CTE + f"""
+, names AS (
+  SELECT DISTINCT regexp_replace(brand, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS brand
+  FROM clean
+)
+SELECT DISTINCT q.question_id, n.brand
+FROM questions q JOIN names n ON contains(lower(q.query), lower(n.brand))
+WHERE q.query IS NOT NULL AND length(n.brand) >= 2
+"""
+
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_cleaned(spark, data_dir)

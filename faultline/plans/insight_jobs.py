@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import approx, mix, quality, rollups, trends
 from faultline.plans.analysis import CLEANED_CTE
+from faultline.plans.dashboard import WHITE_SPACE_CLASS
 from faultline.plans.common import stored_cleaned
 from faultline.sources.tables import complaint_records
 
@@ -110,6 +111,88 @@ SELECT date_trunc('hour', ingested_at) AS hour, count(*) AS rows,
 FROM complaint_records GROUP BY 1
 """
 
+_RECORD_COLUMNS = ["complaint_id", "brand", "series", "model", "description", "problem_category",
+                   "problem_type", "complaint_date"]
+_WS = WHITE_SPACE_CLASS
+DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_cnt,
+       count(*) FILTER (WHERE {c} = '') AS empty_cnt,
+       count(*) FILTER (WHERE regexp_full_match({c}, '{_WS}+')) AS blank_cnt,
+       count(*) FILTER (WHERE NOT regexp_full_match({c}, '{_WS}+')
+                          AND (regexp_matches({c}, '^{_WS}') OR regexp_matches({c}, '{_WS}$'))) AS padded_cnt,
+       max(length({c})) AS max_chars,
+       count(DISTINCT {c}) AS distinct_cnt
+FROM complaint_records""" for c in _RECORD_COLUMNS)
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT bucket, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM (
+  SELECT CASE WHEN day IS NULL THEN 'unparsed'
+              WHEN lag < 0 THEN 'early' WHEN lag <= 1 THEN '0-1' WHEN lag <= 13 THEN '2-13'
+              WHEN lag <= 29 THEN '14-29' ELSE '30+' END AS bucket
+  FROM (SELECT day, floor((epoch_us(ingested_at) - epoch_us(CAST(day AS TIMESTAMP))) / 86400000000) AS lag
+        FROM (SELECT ingested_at,
+                     CASE WHEN regexp_full_match(complaint_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                           AND NOT starts_with(complaint_date, '0000')
+                          THEN try_strptime(complaint_date, '%Y-%m-%d')::DATE END AS day
+              FROM complaint_records))
+) GROUP BY bucket
+"""
+
+_CHANGED = ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) > 1 OR (count(DISTINCT {c}) >= 1 AND count(*) FILTER (WHERE {c} IS NULL) > 0)"
+    f" THEN '{c}' END" for c in _RECORD_COLUMNS[1:])
+DUPLICATE_CONFLICTS_SQL = f"""
+WITH v AS (
+  SELECT {", ".join(_RECORD_COLUMNS)}, count(*) AS copies,
+         (brand <> '' AND problem_category <> '' AND complaint_date <> '') IS TRUE AS valid
+  FROM complaint_records WHERE complaint_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT complaint_id, CAST(sum(copies) AS BIGINT) AS raw_rows, count(*) AS versions,
+       count(*) FILTER (WHERE valid) AS valid_versions,
+       list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed
+FROM v GROUP BY complaint_id HAVING count(*) >= 2
+"""
+
+CATEGORY_MONTH_PIVOT_SQL = _PARSED_CTE + "SELECT problem_category, " + ", ".join(
+    f"count(*) FILTER (WHERE strftime(day, '%Y-%m') = '{m}') AS m_{m.replace('-', '_')}"
+    for m in trends.month_range(PIVOT_FIRST_MONTH, PIVOT_LAST_MONTH)) + " FROM dated GROUP BY problem_category"
+
+ANOMALOUS_CATEGORY_DAYS_SQL = _PARSED_CTE + """
+, c AS (SELECT problem_category, day, count(*) AS cnt FROM dated GROUP BY ALL),
+span AS (SELECT problem_category, min(day) AS lo, max(day) AS hi FROM c GROUP BY ALL),
+cal AS (SELECT problem_category, lo, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+filled AS (SELECT cal.problem_category, cal.day, cal.lo, coalesce(c.cnt, 0) AS cnt
+           FROM cal LEFT JOIN c ON c.problem_category = cal.problem_category AND c.day = cal.day),
+scored AS (
+  SELECT *, avg(cnt) OVER w AS mean28, stddev_pop(cnt) OVER w AS std28
+  FROM filled
+  WINDOW w AS (PARTITION BY problem_category ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT problem_category, day, cnt, mean28, std28 FROM scored
+WHERE day - lo >= 28 AND cnt >= 5 AND cnt > mean28 + 3 * std28
+"""
+
+APPROX_HEAVY_SERIES_SQL = CLEANED_CTE + """
+SELECT series, count(*) AS est_cnt FROM clean WHERE series IS NOT NULL GROUP BY series
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean WHERE series IS NOT NULL)
+"""
+
+BRAND_SIMILARITY_SQL = CLEANED_CTE + """
+, p AS (SELECT brand, problem_category, count(*) AS cnt FROM clean GROUP BY ALL),
+m AS (SELECT brand, sqrt(sum(cnt * cnt)) AS norm FROM p GROUP BY brand HAVING sum(cnt) >= 50),
+s AS (
+  SELECT a.brand, b.brand AS neighbor, sum(a.cnt * b.cnt) / (ma.norm * mb.norm) AS similarity
+  FROM p a JOIN p b ON a.problem_category = b.problem_category AND a.brand <> b.brand
+  JOIN m ma ON ma.brand = a.brand JOIN m mb ON mb.brand = b.brand
+  GROUP BY a.brand, b.brand, ma.norm, mb.norm
+)
+SELECT brand, rank, neighbor, similarity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY brand ORDER BY round(similarity, 12) DESC, neighbor) AS INTEGER) AS rank
+  FROM s) WHERE rank <= 5
+"""
+
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_cleaned(spark, data_dir)

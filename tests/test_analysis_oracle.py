@@ -21,6 +21,7 @@ CASES = [
     ("top_cells", analysis.TOP_CELLS_SQL),
     ("category_share", analysis.CATEGORY_SHARE_SQL),
     ("type_pareto", analysis.TYPE_PARETO_SQL),
+    ("rejected_complaints", analysis.REJECTED_COMPLAINTS_SQL),
 ]
 
 
