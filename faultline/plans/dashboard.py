@@ -123,6 +123,44 @@ WHERE q.query IS NOT NULL AND length(n.brand) >= 2
 """
 
 
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _report_sql() -> str:
+    """The local report assembled in SQL from the same template pieces."""
+    first = "(SELECT coalesce(name, 'null') || '**，共 ' || CAST(cnt AS VARCHAR) || ' 条。' || chr(10) FROM ranked_brands WHERE rank = 1)"
+    problems = ("(SELECT '投诉较为集中的问题类别有：' || string_agg(coalesce(name, 'null') || '(' || CAST(cnt AS VARCHAR) "
+                "|| '条)', '、' ORDER BY rank) || '。' || chr(10) FROM ranked_categories WHERE rank <= 3)")
+    total = "(SELECT coalesce(CAST(sum(cnt) AS VARCHAR), 'null') FROM profile)"
+    nbrands = "(SELECT CAST(count(*) AS VARCHAR) FROM profile)"
+    advice = _sql_text("\n".join(reports.ADVICE_LINES) + "\n")
+    return (f"'## 汽车投诉数据分析报告' || chr(10) || chr(10) || '### 一、总体情况' || chr(10) || '本期共统计投诉 **' || {total}"
+            f" || '** 条，涉及品牌 **' || {nbrands} || '** 个。' || chr(10) || chr(10)"
+            f" || '### 二、品牌情况' || chr(10) || coalesce('投诉数量居首的品牌为 **' || {first}, '')"
+            f" || '建议关注投诉较多品牌的售后服务。' || chr(10) || chr(10)"
+            f" || '### 三、主要问题' || chr(10) || coalesce({problems}, '')"
+            f" || '建议针对高发问题开展专项质量改进。' || chr(10) || chr(10)"
+            f" || '### 四、改进建议' || chr(10) || {advice}")
+
+
+SUMMARY_REPORT_SQL = _BRANDS_CTE + f"SELECT {_report_sql()} AS report"
+
+RESOLVE_ANSWERS_SQL = _BRANDS_CTE + f"""
+, report AS (SELECT {_report_sql()} AS report)
+SELECT q.question_id,
+       CASE WHEN r.ok IS NULL THEN 'local' WHEN NOT r.ok THEN 'local_fallback' ELSE 'ai' END AS type,
+       CASE WHEN r.ok IS NULL THEN report.report
+            WHEN NOT r.ok THEN report.report || chr(10) || chr(10) || {_sql_text(reports.FALLBACK_NOTICE)}
+            WHEN json_valid(r.body)
+                 AND json_type(r.body, '$.choices[0].message.content') = 'VARCHAR'
+              THEN json_extract_string(r.body, '$.choices[0].message.content')
+            ELSE r.body END AS analysis
+FROM questions q LEFT JOIN responses r ON r.question_id = q.question_id CROSS JOIN report
+"""
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_cleaned(spark, data_dir)
 
