@@ -104,14 +104,17 @@ def case_backlog_aging(cases: DataFrame, now) -> DataFrame:
 
 def case_resolution_lag(cases: DataFrame) -> DataFrame:
     """Resolved cases per brand with median and largest hours from creation
-    to last change. The median is exact (mean of the two middle values)."""
+    to last change. The median is exact (mean of the two middle values) and
+    is found without buffering a whole brand in one task."""
+    from faultline.operators.stats import exact_median_by
+
     lag = (F.unix_micros("updated_at") - F.unix_micros("created_at")) / F.lit(3_600_000_000.0)
-    return (cases.filter((F.col("status") == STATUS_RESOLVED) & F.col("created_at").isNotNull()
+    lags = (cases.filter((F.col("status") == STATUS_RESOLVED) & F.col("created_at").isNotNull()
                          & F.col("updated_at").isNotNull())
-            .select("brand", lag.alias("lag"))
-            .groupBy("brand")
-            .agg(F.count(F.lit(1)).alias("resolved"), F.median("lag").alias("median_hours"),
-                 F.max("lag").alias("max_hours")))
+            .select("brand", lag.alias("lag")))
+    extremes = lags.groupBy("brand").agg(F.count(F.lit(1)).alias("resolved"), F.max("lag").alias("max_hours"))
+    medians = exact_median_by(lags, "brand", "lag").select("brand", F.col("median").alias("median_hours"))
+    return extremes.join(medians, "brand").select("brand", "resolved", "median_hours", "max_hours")
 
 
 def cases_vs_complaints(clean: DataFrame, cases: DataFrame) -> DataFrame:

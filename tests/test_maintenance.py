@@ -114,3 +114,17 @@ def test_dense_sequence_matches_row_number(spark):
     seq = dense_sequence(df, [F.col("k").asc()], 100, num_partitions=7)
     got = sorted((r["k"], r["id"]) for r in seq.collect())
     assert got == [(k, 101 + k) for k in range(5000)]
+
+
+def test_exact_median_under_skew(spark):
+    import numpy as np
+
+    from faultline.operators.stats import exact_median_by
+
+    # One hot group spread over many partitions, several small ones, NULLs.
+    hot = spark.range(0, 20001).select(F.lit("hot").alias("g"), ((F.col("id") * 7919) % 20001).cast("double").alias("v"))
+    small = spark.createDataFrame([("a", 1.0), ("a", 5.0), ("b", 2.0), ("b", None), ("c", 3.0), ("c", 4.0),
+                                   ("c", 10.0), ("c", 11.0), (None, 7.0)], "g string, v double")
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median_by(hot.unionByName(small), "g", "v", 9).collect()}
+    assert got["hot"] == (20001, float(np.median(np.arange(20001))))
+    assert got["a"] == (2, 3.0) and got["b"] == (1, 2.0) and got["c"] == (4, 7.0) and got[None] == (1, 7.0)
