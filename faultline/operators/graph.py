@@ -1,43 +1,51 @@
 """Connected components of an edge list by iterative min-label propagation.
 
 Every node starts with its own id as label; each round, a node takes the
-smallest label among itself and its neighbours. Rounds run until no label
-changes, so the number of rounds follows the graph's diameter. Labels are
-checkpointed to the reliable checkpoint folder every round, which keeps
-lineage short and lets a lost executor recompute only the last round.
+smallest label among itself and its neighbours, then the label of that
+label (pointer jumping), which roughly halves the remaining distance.
+Rounds run until no label changes. Labels are persisted between rounds and
+checkpointed to the reliable checkpoint folder every few rounds, which keeps
+lineage short: a lost executor recomputes at most a few rounds.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns src, dst);
-    the component is the smallest node id reachable from the node."""
+    the component is the smallest node id reachable from the node.
+
+    ``edges`` should already be materialised (for example checkpointed) by
+    the caller, since it is read once per round.
+    """
     checkpoint_dir(edges.sparkSession)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .filter(F.col("src") != F.col("dst")).distinct()
             .checkpoint(eager=True))
-    labels = (both.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint(eager=True))
-    for _ in range(max_rounds):
+    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
+    for round_no in range(1, max_rounds + 1):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         stepped = (labels.join(offers, "node", "left")
                    .select("node", "label", F.least("label", F.coalesce("offer", "label")).alias("next")))
-        # Pointer jumping: also take the label of the new label, which
-        # roughly halves the remaining distance each round.
         hop = labels.select(F.col("node").alias("next"), F.col("label").alias("hop"))
         updated = (stepped.join(hop, "next", "left")
                    .select("node", F.least("next", F.coalesce("hop", "next")).alias("new"), "label")
-                   .select("node", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_moved"))
-                   .checkpoint(eager=True))
+                   .select("node", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("_moved")))
+        if round_no % checkpoint_every == 0:
+            updated = updated.checkpoint(eager=True)
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         moved = updated.filter("_moved").limit(1).count()
+        labels.unpersist()
         labels = updated.drop("_moved")
         if moved == 0:
             break

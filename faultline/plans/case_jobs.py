@@ -104,6 +104,87 @@ SELECT 'delete', row_number() OVER (ORDER BY requested_at NULLS LAST, id NULLS L
 FROM case_deletes
 """
 
+# The statements below take the run's ``now`` as ``{now}`` (a timestamp
+# literal such as TIMESTAMP '2025-01-01 00:00:00').
+
+
+def _day_parse(col: str) -> str:
+    return ("CASE WHEN " + _DAY_OK.format(c=col) + f" THEN try_strptime({col}, '%Y-%m-%d')::DATE END")
+
+
+_CASE_COLS = ("id, complaint_no, brand, series, model, description, problem_category, problem_type, "
+              "complaint_date, status, remark, created_by, created_at, updated_at")
+_NEW_INSERTS = f"""
+new_cases AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM case_records)
+         + row_number() OVER (ORDER BY submitted_at, request_id) AS id,
+         CAST(NULL AS VARCHAR) AS complaint_no, brand, series, model, description, problem_category, problem_type,
+         {_day_parse("complaint_date")} AS complaint_date,
+         coalesce(status, '{_PENDING}') AS status, CAST(NULL AS VARCHAR) AS remark,
+         coalesce(operator, 'system') AS created_by, {{now}} AS created_at, {{now}} AS updated_at
+  FROM case_inserts WHERE len({_VIOLATIONS}) = 0
+)"""
+INSERT_CASES_SQL_TEMPLATE = "WITH " + _NEW_INSERTS + f"""
+SELECT {_CASE_COLS} FROM case_records UNION ALL SELECT * FROM new_cases
+"""
+_UPDATED = f"""
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn
+    FROM case_updates WHERE len({_VIOLATIONS}) = 0) WHERE rn = 1
+), edited AS (
+  SELECT c.id, c.complaint_no,
+         CASE WHEN w.id IS NULL THEN c.brand ELSE w.brand END AS brand,
+         CASE WHEN w.id IS NULL THEN c.series ELSE w.series END AS series,
+         CASE WHEN w.id IS NULL THEN c.model ELSE w.model END AS model,
+         CASE WHEN w.id IS NULL THEN c.description ELSE w.description END AS description,
+         CASE WHEN w.id IS NULL THEN c.problem_category ELSE w.problem_category END AS problem_category,
+         CASE WHEN w.id IS NULL THEN c.problem_type ELSE w.problem_type END AS problem_type,
+         CASE WHEN w.id IS NULL THEN c.complaint_date ELSE {_day_parse("w.complaint_date")} END AS complaint_date,
+         CASE WHEN w.id IS NULL THEN c.status ELSE coalesce(w.status, '{_PENDING}') END AS status,
+         CASE WHEN w.id IS NULL THEN c.remark ELSE coalesce(w.remark, '') END AS remark,
+         c.created_by, c.created_at, c.updated_at, w.id IS NOT NULL AS matched
+  FROM {{base}} c LEFT JOIN winners w ON w.id = c.id
+), updated AS (
+  SELECT e.id, e.complaint_no, e.brand, e.series, e.model, e.description, e.problem_category, e.problem_type,
+         e.complaint_date, e.status, e.remark, e.created_by, e.created_at,
+         CASE WHEN e.matched AND (
+           e.brand IS DISTINCT FROM c.brand OR e.series IS DISTINCT FROM c.series OR e.model IS DISTINCT FROM c.model
+           OR e.description IS DISTINCT FROM c.description OR e.problem_category IS DISTINCT FROM c.problem_category
+           OR e.problem_type IS DISTINCT FROM c.problem_type OR e.complaint_date IS DISTINCT FROM c.complaint_date
+           OR e.status IS DISTINCT FROM c.status OR e.remark IS DISTINCT FROM c.remark)
+         THEN {{now}} ELSE e.updated_at END AS updated_at
+  FROM edited e JOIN {{base}} c ON c.id = e.id
+)"""
+UPDATE_CASES_SQL_TEMPLATE = "WITH " + _UPDATED.replace("{base}", "case_records") + " SELECT * FROM updated"
+APPLY_CASE_CHANGES_SQL_TEMPLATE = ("WITH remaining AS (SELECT * FROM case_records WHERE id NOT IN (SELECT id FROM case_deletes)), "
+                                   + _UPDATED.replace("{base}", "remaining") + ", " + _NEW_INSERTS
+                                   + " SELECT * FROM updated UNION ALL SELECT * FROM new_cases")
+SYNC_CASES_SQL_TEMPLATE = CLEANED_CTE + f"""
+, missing AS (
+  SELECT * FROM clean WHERE complaint_id IS NOT NULL
+    AND complaint_id NOT IN (SELECT complaint_no FROM case_records WHERE complaint_no IS NOT NULL)
+)
+SELECT {_CASE_COLS} FROM case_records
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM case_records) + row_number() OVER (ORDER BY complaint_id) AS id,
+       complaint_id AS complaint_no, brand, series, model, description, problem_category, problem_type,
+       {_day_parse("complaint_date")} AS complaint_date, '{_PENDING}' AS status,
+       CAST(NULL AS VARCHAR) AS remark, CAST(NULL AS VARCHAR) AS created_by, {{now}} AS created_at, {{now}} AS updated_at
+FROM missing
+"""
+CASE_BACKLOG_AGING_SQL_TEMPLATE = f"""
+SELECT brand, bucket, count(*) AS cases, min(created_at) AS oldest FROM (
+  SELECT brand, created_at,
+         CASE WHEN created_at IS NULL THEN 'unknown'
+              WHEN age < 0 THEN 'future' WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30'
+              WHEN age <= 90 THEN '31-90' ELSE '91+' END AS bucket
+  FROM (SELECT brand, created_at,
+               floor((epoch_us({{now}}) - epoch_us(created_at)) / 86400000000) AS age
+        FROM case_records WHERE status = '{_PENDING}'))
+GROUP BY brand, bucket
+"""
+
 
 def resolve_now(spark: SparkSession) -> Column:
     """The job's ``now``: the ``spark.faultline.now`` setting when given (for
