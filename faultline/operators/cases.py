@@ -16,27 +16,53 @@ from faultline.functions.text import like_contains_pattern
 from faultline.schemas import STATUS_PENDING, STATUS_RESOLVED
 
 
-def search_predicate(keyword: str = "", brand: str = "", status: str = "") -> Column:
+def _cmp(c: str, collation: str | None) -> Column:
+    return F.collate(F.col(c), collation) if collation else F.col(c)
+
+
+def keyword_predicate(keyword: str) -> Column:
+    """description, series or model contains ``keyword``, ignoring case,
+    with ``%`` and ``_`` as wildcards. A NULL field never matches."""
+    pattern = like_contains_pattern(keyword)
+    hit = F.col("description").ilike(pattern) | F.col("series").ilike(pattern) | F.col("model").ilike(pattern)
+    return F.coalesce(hit, F.lit(False))
+
+
+def search_predicate(keyword: str = "", brand: str = "", status: str = "",
+                     collation: str | None = None) -> Column:
     """Conjunction of the non-empty filters; all empty matches every row.
 
-    keyword: description, series or model contains it, ignoring case, with
-    ``%`` and ``_`` as wildcards. brand and status: exact equality.
+    brand and status compare exactly by default (binary, case and trailing
+    spaces matter). ``collation`` (for example ``UNICODE_CI_AI_RTRIM``)
+    makes them compare the way a case- and accent-insensitive database
+    column would; equality on a bare column is what reaches the scan as a
+    pushed filter, so the default keeps it.
     """
     cond = F.lit(True)
     if keyword:
-        pattern = like_contains_pattern(keyword)
-        hit = (F.col("description").ilike(pattern) | F.col("series").ilike(pattern)
-               | F.col("model").ilike(pattern))
-        cond = cond & F.coalesce(hit, F.lit(False))
+        cond = cond & keyword_predicate(keyword)
     if brand:
-        cond = cond & (F.col("brand") == brand)
+        cond = cond & (_cmp("brand", collation) == F.lit(brand))
     if status:
-        cond = cond & (F.col("status") == status)
+        cond = cond & (_cmp("status", collation) == F.lit(status))
     return cond
 
 
-def search_cases(cases: DataFrame, keyword: str = "", brand: str = "", status: str = "") -> DataFrame:
-    return cases.filter(search_predicate(keyword, brand, status))
+def filter_keyword(cases: DataFrame, keyword: str) -> DataFrame:
+    return cases.filter(keyword_predicate(keyword)) if keyword else cases
+
+
+def filter_brand(cases: DataFrame, brand: str, collation: str | None = None) -> DataFrame:
+    return cases.filter(_cmp("brand", collation) == F.lit(brand)) if brand else cases
+
+
+def filter_status(cases: DataFrame, status: str, collation: str | None = None) -> DataFrame:
+    return cases.filter(_cmp("status", collation) == F.lit(status)) if status else cases
+
+
+def search_cases(cases: DataFrame, keyword: str = "", brand: str = "", status: str = "",
+                 collation: str | None = None) -> DataFrame:
+    return cases.filter(search_predicate(keyword, brand, status, collation))
 
 
 def _check_paging(page: int, size: int) -> None:
@@ -69,20 +95,25 @@ def total_pages(total: int, size: int) -> int:
     return math.ceil(total / size)
 
 
-def case_brand_list(cases: DataFrame) -> DataFrame:
-    """Distinct brand values, ascending by code point."""
+def case_brand_list(cases: DataFrame, collation: str | None = None) -> DataFrame:
+    """Distinct brand values, ascending by code point (or by ``collation``,
+    which also merges values it considers equal)."""
+    if collation:
+        return (cases.groupBy(_cmp("brand", collation).alias("_b")).agg(F.min("brand").alias("brand"))
+                .orderBy(F.col("_b").asc_nulls_last()).select("brand"))
     return cases.select("brand").distinct().orderBy(F.col("brand").asc_nulls_last())
 
 
-def _status_counts() -> list[Column]:
+def _status_counts(collation: str | None = None) -> list[Column]:
+    status = _cmp("status", collation)
     return [F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("status") == STATUS_PENDING).cast("bigint").alias("pending"),
-            F.count_if(F.col("status") == STATUS_RESOLVED).cast("bigint").alias("resolved")]
+            F.count_if(status == F.lit(STATUS_PENDING)).cast("bigint").alias("pending"),
+            F.count_if(status == F.lit(STATUS_RESOLVED)).cast("bigint").alias("resolved")]
 
 
-def case_stats(cases: DataFrame) -> DataFrame:
+def case_stats(cases: DataFrame, collation: str | None = None) -> DataFrame:
     """All cases, pending, resolved and distinct brands, in one scan."""
-    return cases.agg(*_status_counts(), F.count_distinct("brand").alias("brands"))
+    return cases.agg(*_status_counts(collation), F.count_distinct(_cmp("brand", collation)).alias("brands"))
 
 
 def case_status_by_brand(cases: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from faultline.schemas import (CASE_COLUMNS, CASE_LENGTH_LIMITS, DEFAULT_OPERATO
 
 
 def _ts(now) -> Column:
+    if now is None:
+        return F.current_timestamp()
     return now if isinstance(now, Column) else F.lit(now).cast("timestamp")
 
 
@@ -135,20 +137,27 @@ def apply_case_changes(cases: DataFrame, inserts: DataFrame, updates: DataFrame,
     return kept.unionByName(new)
 
 
+def project_cases(complaints: DataFrame, ids: str = "id", now=None) -> DataFrame:
+    """Cleaned complaints in case-table form: ``complaint_no`` from the
+    complaint id, the day parsed, status pending, no remark or operator,
+    and both timestamps ``now``. ``ids`` names an id column already on the
+    rows."""
+    return complaints.select(
+        F.col(ids).alias("id"), F.col("complaint_id").alias("complaint_no"),
+        "brand", "series", "model", "description", "problem_category", "problem_type",
+        parse_day("complaint_date").alias("complaint_date"),
+        F.lit(STATUS_PENDING).alias("status"), F.lit(None).cast("string").alias("remark"),
+        F.lit(None).cast("string").alias("created_by"),
+        _ts(now).alias("created_at"), _ts(now).alias("updated_at"))
+
+
 def sync_cases(cases: DataFrame, clean: DataFrame, now) -> DataFrame:
     """Add cleaned complaints that are not yet cases; existing rows are kept
     as they are. New ids continue above the highest id in complaint order."""
     known = cases.select(F.col("complaint_no").alias("complaint_id")).filter(F.col("complaint_id").isNotNull())
     missing = clean.filter(F.col("complaint_id").isNotNull()).join(known, "complaint_id", "left_anti")
     numbered = dense_sequence(missing, [F.col("complaint_id").asc()], highest_id(cases))
-    new = numbered.select(
-        "id", F.col("complaint_id").alias("complaint_no"),
-        "brand", "series", "model", "description", "problem_category", "problem_type",
-        parse_day("complaint_date").alias("complaint_date"),
-        F.lit(STATUS_PENDING).alias("status"), F.lit(None).cast("string").alias("remark"),
-        F.lit(None).cast("string").alias("created_by"),
-        _ts(now).alias("created_at"), _ts(now).alias("updated_at"))
-    return cases.select(*CASE_COLUMNS).unionByName(new)
+    return cases.select(*CASE_COLUMNS).unionByName(project_cases(numbered, "id", now))
 
 
 def update_request_outcomes(cases: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultline.functions.text import like_contains_pattern
 from faultline.operators import cases as case_ops
@@ -50,3 +51,23 @@ def test_pages_cover_matches(spark):
 def test_stats(spark):
     row = case_ops.case_stats(_cases(spark)).first()
     assert tuple(row) == (9, 6, 2, 2)
+
+
+def test_collation_option(spark):
+    cases = _cases(spark)
+    cases = cases.withColumn("brand", F.when(F.col("id") == 1, F.lit("beta ")).otherwise(F.col("brand")))
+    exact = sorted(r["id"] for r in case_ops.search_cases(cases, brand="Beta").collect())
+    folded = sorted(r["id"] for r in case_ops.search_cases(cases, brand="Beta", collation="UNICODE_CI_AI_RTRIM").collect())
+    assert exact == [2, 4, 6, 8] and folded == [1, 2, 4, 6, 8]
+    assert case_ops.case_stats(cases, "UNICODE_CI_AI_RTRIM").first()["brands"] == 2
+    assert case_ops.case_stats(cases).first()["brands"] == 3
+    assert [r["brand"] for r in case_ops.case_brand_list(cases, "UNICODE_CI_AI_RTRIM").collect()] == ["Beta", "甲"]
+
+
+def test_sql_view_matches_dataframe(spark, sf_small):
+    from faultline.operators import rollups
+    from faultline.plans.common import stored_cleaned
+    from faultline.sources.views import BRAND_PROFILE_VIEW_SQL, sql_over
+    from tests.oracle import rows_of_spark
+    clean = stored_cleaned(spark, sf_small)
+    assert rows_of_spark(sql_over(clean, BRAND_PROFILE_VIEW_SQL)) == rows_of_spark(rollups.brand_profile(clean))
