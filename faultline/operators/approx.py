@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.schemas import RECORD_COLUMNS
 
 
@@ -28,7 +29,7 @@ def approx_heavy_series(clean: DataFrame, share: float = 0.01) -> DataFrame:
     counts = (clean.filter(F.col("series").isNotNull())
               .groupBy("series").agg(F.count(F.lit(1)).alias("est_cnt")))
     total = counts.agg(F.sum("est_cnt").alias("_n"))
-    return (counts.crossJoin(total).filter(F.col("est_cnt") >= F.lit(share) * F.col("_n"))
+    return (attach_scalars(counts, total).filter(F.col("est_cnt") >= F.lit(share) * F.col("_n"))
             .select("series", "est_cnt"))
 
 

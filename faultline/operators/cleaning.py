@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.functions.ordering import nulls_last_key
 from faultline.schemas import RECORD_COLUMNS, REQUIRED_COLUMNS
 
@@ -69,7 +70,7 @@ def clean_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
     duplicate together)."""
     raw_cnt = raw.agg(F.count(F.lit(1)).alias("raw_cnt"))
     clean_cnt = clean.agg(F.count(F.lit(1)).alias("clean_cnt"))
-    return (raw_cnt.crossJoin(clean_cnt)
+    return (attach_scalars(raw_cnt, clean_cnt)
             .select("raw_cnt", "clean_cnt", (F.col("raw_cnt") - F.col("clean_cnt")).alias("removed_cnt")))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.session import checkpoint_dir
 
 
@@ -33,7 +34,7 @@ def dense_sequence(df: DataFrame, order: list[Column], start, id_col: str = "id"
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
     if isinstance(start, DataFrame):
         base = start.select(F.col(start.columns[0]).cast("bigint").alias("_base"))
-        offsets = offsets.crossJoin(base)
+        offsets = attach_scalars(offsets, base)
     else:
         offsets = offsets.withColumn("_base", F.lit(int(start)).cast("bigint"))
     return (local.join(F.broadcast(offsets), "_pid")

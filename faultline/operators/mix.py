@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
+
 
 def brand_category_cube(pairs: DataFrame) -> DataFrame:
     """Counts per pair, per brand, per category and overall.
@@ -29,7 +31,7 @@ def category_lift_by_brand(pairs: DataFrame) -> DataFrame:
     brand_tot = pairs.groupBy("brand").agg(F.sum("cnt").alias("brand_total"))
     cat_tot = pairs.groupBy("problem_category").agg(F.sum("cnt").alias("cat_total"))
     total = pairs.agg(F.sum("cnt").alias("total"))
-    return (pairs.join(brand_tot, "brand").join(cat_tot, "problem_category").crossJoin(total)
+    return (attach_scalars(pairs.join(brand_tot, "brand").join(cat_tot, "problem_category"), total)
             .select("brand", "problem_category", "cnt",
                     ((F.col("cnt") / F.col("brand_total")) / (F.col("cat_total") / F.col("total"))).alias("lift")))
 
@@ -69,7 +71,7 @@ def category_mix_vectors(pairs: DataFrame, min_rows: int = 50) -> DataFrame:
     cats = pairs.select("problem_category").distinct().agg(F.sort_array(F.collect_list("problem_category")).alias("cats"))
     totals = pairs.groupBy("brand").agg(F.sum("cnt").alias("rows"),
                                         F.map_from_entries(F.collect_list(F.struct("problem_category", "cnt"))).alias("m"))
-    return (totals.filter(F.col("rows") >= min_rows).crossJoin(F.broadcast(cats))
+    return (attach_scalars(totals.filter(F.col("rows") >= min_rows), cats)
             .select("brand", "rows", F.transform("cats", lambda c: F.coalesce(F.col("m")[c], F.lit(0)) / F.col("rows"))
                     .alias("mix")))
 
@@ -90,7 +92,7 @@ def brand_problem_clusters(pairs: DataFrame, k: int = 6, min_rows: int = 50, see
     spark = pairs.sparkSession
     centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")
-    lead = (centres.crossJoin(F.broadcast(cats))
+    lead = (attach_scalars(centres, cats)
             .select("cluster", F.element_at("cats", F.array_position("centre", F.array_max("centre")).cast("int"))
                     .alias("leading_category")))
     return assigned.join(F.broadcast(lead), "cluster").select("brand", "cluster", "rows", "leading_category")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.functions.dates import date_format_class, day_start, whole_days_between
 from faultline.functions.text import is_blank, is_padded, nfkc, strip_white_space
 from faultline.operators.cleaning import required_present
@@ -104,7 +103,7 @@ def late_arrival_report(records: DataFrame) -> DataFrame:
               .when(lag <= 29, "14-29").otherwise("30+"))
     counts = records.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
     total = records.agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.crossJoin(total)
+    return (attach_scalars(counts, total)
             .select("bucket", "rows", (F.col("rows") / F.col("_total")).alias("share")))
 
 
@@ -114,7 +113,3 @@ def hourly_volume(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(required_present()).cast("bigint").alias("valid_rows"),
                  F.count_distinct("complaint_id").alias("distinct_ids")))
-
-
-def all_equal(cols: list[str]):
-    return reduce(lambda a, b: a & b, [F.col(c) for c in cols])

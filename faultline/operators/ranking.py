@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.functions.ordering import count_then_keys
 
 
@@ -61,7 +62,7 @@ def category_share(categories: DataFrame) -> DataFrame:
     """
     total = categories.agg(F.sum("cnt").alias("_total"))
     hundredths = F.floor((F.col("cnt") * 20000 + F.col("_total")) / (F.col("_total") * 2))
-    return (categories.crossJoin(total)
+    return (attach_scalars(categories, total)
             .select("name", "cnt", (hundredths / F.lit(100.0)).cast("double").alias("pct")))
 
 
@@ -71,8 +72,7 @@ def type_pareto(types: DataFrame) -> DataFrame:
     ranked = types.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     running = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = types.agg(F.sum("cnt").alias("_total"))
-    return (ranked.withColumn("cum_cnt", F.sum("cnt").over(running).cast("bigint"))
-            .crossJoin(total)
+    return (attach_scalars(ranked.withColumn("cum_cnt", F.sum("cnt").over(running).cast("bigint")), total)
             .select("rank", "name", "cnt", "cum_cnt",
                     (F.lit(100.0) * F.col("cum_cnt") / F.col("_total")).alias("cum_pct")))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.operators import ranking
 
 # Chinese unit written after each count in ranked lists ("items").
@@ -48,7 +49,7 @@ def summary_stats(profile: DataFrame, categories: DataFrame, types: DataFrame, k
     kinds = ranking.top_named(types, k).agg(_ranked_pairs(k).alias("top_types"))
     totals = profile.agg(F.sum("cnt").cast("bigint").alias("total_complaints"),
                          F.count(F.lit(1)).alias("total_brands"))
-    return (brands.crossJoin(problems).crossJoin(kinds).crossJoin(totals)
+    return (attach_scalars(attach_scalars(attach_scalars(brands, problems), kinds), totals)
             .select(F.col("top_brands").cast(STAT_LIST_TYPE), F.col("top_problems").cast(STAT_LIST_TYPE),
                     F.col("top_types").cast(STAT_LIST_TYPE), "total_complaints", "total_brands"))
 
@@ -124,7 +125,7 @@ def question_prompts(questions: DataFrame, stats: DataFrame, model: str) -> Data
         F.lit("\n- 投诉最多的五类问题："), F.col("_problems"),
         F.lit("\n- 投诉最多的五种问题类型："), F.col("_types"),
         F.lit("\n\n请按问题概述、数据解读、可能原因、改进建议四部分作答，约三百字。"))
-    with_prompt = (questions.join(F.broadcast(snippets), how="cross")
+    with_prompt = (attach_scalars(questions, snippets)
                    .select("question_id", prompt.alias("prompt")))
     body = F.struct(
         F.lit(model).alias("model"),
@@ -150,9 +151,9 @@ def resolve_answers(questions: DataFrame, responses: DataFrame, report: DataFram
     text. No network call is made.
     """
     local = F.col("report")
-    answered = (questions.select("question_id")
-                .join(responses.select("question_id", "ok", "body"), "question_id", "left")
-                .join(F.broadcast(report.select("report")), how="cross"))
+    answered = attach_scalars(
+        questions.select("question_id").join(responses.select("question_id", "ok", "body"), "question_id", "left"),
+        report.select("report"))
     kind = (F.when(F.col("ok").isNull(), "local")
             .when(~F.col("ok"), "local_fallback").otherwise("ai"))
     analysis = (F.when(F.col("ok").isNull(), local)

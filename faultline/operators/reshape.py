@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
+
 
 def axis_order(cells: DataFrame, col: str, axis: str | None = None) -> DataFrame:
     """Index labels of ``col`` 0, 1, 2, ... by the rank of their first cell.
@@ -51,7 +53,7 @@ def cross_matrix(cells: DataFrame) -> DataFrame:
     cats = (axis_order(cells, "problem_category")
             .agg(F.transform(F.array_sort(F.collect_list(F.struct("idx", "label"))),
                              lambda e: e["label"]).alias("categories")))
-    rows = (per_brand.crossJoin(F.broadcast(cats))
+    rows = (attach_scalars(per_brand, cats)
             .select("y", "brand", "categories",
                     F.transform(F.sequence(F.lit(0), n_cats - 1),
                                 lambda j: F.coalesce(F.col("row_map")[j], F.lit(0).cast("bigint"))).alias("row")))

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.functions.dates import parse_day
 
 
@@ -143,7 +144,7 @@ def complaint_volume_forecast(clean: DataFrame, brands: int = 5, horizon_days: i
                .orderBy(F.col("n").desc(), F.col("brand").asc()).limit(brands).select("brand"))
     daily = dated.join(F.broadcast(leaders), "brand").groupBy("brand", "day").agg(F.count(F.lit(1)).alias("cnt"))
     end = dated.agg(F.max("day").alias("hi"))
-    grid = (leaders.crossJoin(end)
+    grid = (attach_scalars(leaders, end)
             .select("brand", F.explode(F.sequence(F.date_sub("hi", history_days - 1), F.col("hi"))).alias("day")))
     series = (grid.join(daily, ["brand", "day"], "left")
               .select("brand", "day", F.coalesce("cnt", F.lit(0)).cast("double").alias("cnt")))

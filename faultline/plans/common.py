@@ -14,12 +14,12 @@ from faultline.sources.tables import raw_records
 _STORED: dict[tuple[str, str], str] = {}
 
 
-def _tag(data_dir: str) -> str:
+def data_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
 def cleaned_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{job_dir(spark, 'cleaned')}/{_tag(data_dir)}/complaints"
+    return f"{job_dir(spark, 'cleaned')}/{data_tag(data_dir)}/complaints"
 
 
 def store_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,6 @@ def stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_rollup(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> str:
     """Write an ordered rollup as headerless CSV to its own folder."""
-    path = f"{job_dir(spark, 'rollups')}/{_tag(data_dir)}/{name}"
+    path = f"{job_dir(spark, 'rollups')}/{data_tag(data_dir)}/{name}"
     write_headerless_csv(df, path)
     return path

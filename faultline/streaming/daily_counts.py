@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.functions.dates import parse_day
 from faultline.streaming.common import read_all, read_before, run_to_end, write_batch
 
@@ -36,7 +37,7 @@ def daily_counts_handler(root: str):
         upto = spark.read.parquet(f"{root}/partials").filter(F.col("batch_id") <= batch_id)
         hwm = spark.read.parquet(f"{root}/progress").filter(F.col("batch_id") <= batch_id).agg(F.max("hwm").alias("hwm"))
         totals = upto.groupBy("day").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        closed = (totals.crossJoin(hwm)
+        closed = (attach_scalars(totals, hwm)
                   .filter(F.timestamp_add("DAY", F.lit(LATENESS_DAYS), F.to_timestamp("day")) <= F.col("hwm"))
                   .select("day", "cnt"))
         emitted = read_before(spark, f"{root}/closed_days", batch_id)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.scalars import attach_scalars
 from faultline.operators.cleaning import required_present
 from faultline.streaming.common import read_all, read_before, run_to_end, write_batch
 
@@ -41,7 +42,7 @@ def hourly_volume_view(spark, root: str, closed_only: bool = False) -> DataFrame
            .select("hour", "rows", "valid_rows", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids")))
     if closed_only:
         hwm = read_all(spark, f"{root}/progress").agg(F.max("hwm").alias("hwm"))
-        out = out.crossJoin(hwm).filter(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.col("hwm")).drop("hwm")
+        out = attach_scalars(out, hwm).filter(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.col("hwm")).drop("hwm")
     return out
 
 
