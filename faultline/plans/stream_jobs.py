@@ -56,9 +56,19 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_stream(spark, data_dir, "complaint_records.parquet", files_per_batch=1)
 
 
-def _ingest(spark: SparkSession, data_dir: str, root: str) -> str:
-    run_clean_ingest(_records(spark, data_dir), f"{root}/cleaned", f"{root}/quarantine", f"{root}/_ckpt_clean")
-    return f"{root}/cleaned"
+_KEPT: dict[tuple[str, str], str] = {}
+
+
+def _ingest(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the continuously cleaned table for ``data_dir``. The stream
+    keeps its checkpoint there, so later calls in the session find nothing
+    new to process and downstream jobs share one cleaned stream."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _KEPT:
+        root = job_dir(spark, "continuous_cleaning", fresh=True)
+        run_clean_ingest(_records(spark, data_dir), f"{root}/cleaned", f"{root}/quarantine", f"{root}/_ckpt")
+        _KEPT[key] = f"{root}/cleaned"
+    return _KEPT[key]
 
 
 def _kept_stream(spark: SparkSession, table: str) -> DataFrame:
@@ -75,14 +85,14 @@ def streaming_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand rollup upserted as kept rows stream in."""
     root = job_dir(spark, "streaming_brand_counts", fresh=True)
-    table = _ingest(spark, data_dir, root)
+    table = _ingest(spark, data_dir)
     return run_brand_counts(_kept_stream(spark, table), f"{root}/state", f"{root}/brands", f"{root}/_ckpt_brands")
 
 
 def streaming_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late counts per complaint day from the kept stream."""
     root = job_dir(spark, "streaming_daily_counts", fresh=True)
-    table = _ingest(spark, data_dir, root)
+    table = _ingest(spark, data_dir)
     return run_daily_counts(_kept_stream(spark, table), f"{root}/daily", f"{root}/_ckpt_daily")
 
 
