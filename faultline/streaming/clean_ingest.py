@@ -1,47 +1,103 @@
 """Continuous cleaning: keep valid rows and the first arrival per id.
 
-A row is kept when its required fields are present and no earlier
-micro-batch kept its complaint id (all NULL ids form one group). Within a
-batch the earliest ``ingested_at`` wins, ties falling to the cleaning
-order. Dropped rows go to a quarantine table with their reason.
+A row is kept when its required fields are present and no earlier row of
+its complaint id was kept (all NULL ids form one group). Among rows of one
+id the earliest ``ingested_at`` wins, ties falling to the cleaning order.
+
+Two stages keep the per-batch cost proportional to the batch, not to the
+history:
+
+1. A ``foreachBatch`` stage quarantines invalid rows and reduces each
+   micro-batch to one candidate per id with a partial aggregate in the JVM
+   (a hot id is collapsed inside every task); rows that lose to their
+   candidate are quarantined as later arrivals. Candidates are written per
+   batch.
+2. A keyed stateful stage over the candidates (``applyInPandasWithState``)
+   keeps one flag per id in the state store: the first candidate of an id is
+   kept, any later one is quarantined. Only the ids present in a batch are
+   looked up, and each id brings at most one row per upstream batch.
+
+Both stages write per-batch partitions with dynamic overwrite and keep
+checkpoints, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from faultline.operators.cleaning import first_per_key, required_present
 from faultline.schemas import RECORD_COLUMNS
-from faultline.streaming.common import read_all, read_before, run_to_end, write_batch
+from faultline.streaming.common import KEPT_STREAM_SCHEMA, read_all, run_to_end, write_batch
 
+_ROW_COLUMNS = RECORD_COLUMNS + ["ingested_at"]
+_ORDER = ["ingested_at"] + [c for c in RECORD_COLUMNS if c != "complaint_id"]
+_DECIDED_SCHEMA = ", ".join(f"{c} string" for c in RECORD_COLUMNS) + ", ingested_at timestamp, kept boolean"
 
-def clean_ingest_handler(table_path: str, quarantine_path: str):
+
+def candidates_handler(candidates_path: str, quarantine_path: str):
+    """Stage 1: one candidate per id per micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*RECORD_COLUMNS, "ingested_at")
+        rows = batch.select(*_ROW_COLUMNS)
         valid = rows.filter(required_present())
-        invalid = rows.filter(~required_present()).withColumn("reason", F.lit("invalid"))
-        order = ["ingested_at"] + [c for c in RECORD_COLUMNS if c != "complaint_id"]
-        best = first_per_key(valid, "complaint_id", order)
-        earlier = read_before(spark, table_path, batch_id)
-        if earlier is not None:
-            seen = earlier.select(F.col("complaint_id").alias("_seen")).distinct()
-            best = best.join(seen, best["complaint_id"].eqNullSafe(seen["_seen"]), "left_anti")
-        # Valid rows that are not the kept row of their id in this batch.
-        best_keys = best.select(*[F.col(c).alias(f"_k_{c}") for c in RECORD_COLUMNS + ["ingested_at"]])
-        cond = None
-        for c in RECORD_COLUMNS + ["ingested_at"]:
-            term = valid[c].eqNullSafe(best_keys[f"_k_{c}"])
-            cond = term if cond is None else cond & term
-        kept_marked = valid.join(best_keys, cond, "left_anti").withColumn("reason", F.lit("later_arrival"))
-        write_batch(best, table_path, batch_id)
-        write_batch(invalid.unionByName(kept_marked), quarantine_path, batch_id)
+        best = first_per_key(valid, "complaint_id", _ORDER)
+        # Every valid row except one copy of its id's candidate is a later
+        # arrival; copies are counted, so a hot id is never sorted in one task.
+        copies = valid.groupBy(*_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        chosen = best.select(*[F.col(c).alias(f"_k_{c}") for c in _ROW_COLUMNS])
+        same = None
+        for c in _ROW_COLUMNS:
+            term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+            same = term if same is None else same & term
+        marked = copies.join(chosen, F.col("complaint_id").eqNullSafe(F.col("_k_complaint_id")), "left")
+        extra = F.when(F.coalesce(same, F.lit(False)), F.col("_copies") - 1).otherwise(F.col("_copies"))
+        losers = (marked.select(*_ROW_COLUMNS, extra.alias("_n")).filter(F.col("_n") > 0)
+                  .withColumn("_r", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+                  .select(*_ROW_COLUMNS))
+        dropped = (rows.filter(~required_present()).withColumn("reason", F.lit("invalid"))
+                   .unionByName(losers.withColumn("reason", F.lit("later_arrival"))))
+        write_batch(dropped, f"{quarantine_path}/stage1", batch_id)
+        write_batch(best, candidates_path, batch_id)
+    return handle
+
+
+def _keep_first(key, batches, state):
+    """Keep the first candidate of an id across batches; flag the rest."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    order = [c for c in _ORDER if c in pdf.columns]
+    pdf = pdf.sort_values(order, na_position="last", kind="mergesort")
+    already = state.exists and bool(state.get[0])
+    kept = [False] * len(pdf)
+    if not already:
+        kept[0] = True
+        state.update((True,))
+    pdf = pdf[_ROW_COLUMNS].copy()
+    pdf["kept"] = kept
+    yield pdf
+
+
+def decided_handler(table_path: str, quarantine_path: str):
+    """Stage 2 sink: kept rows to the cleaned table, the rest to quarantine."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.filter("kept").drop("kept"), table_path, batch_id)
+        write_batch(batch.filter(~F.col("kept")).drop("kept").withColumn("reason", F.lit("later_arrival")),
+                    f"{quarantine_path}/stage2", batch_id)
     return handle
 
 
 def run_clean_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:
     """Drain ``records`` (a streaming DataFrame) into the cleaned table and
     return the table's contents."""
-    run_to_end(records, clean_ingest_handler(table_path, quarantine_path), checkpoint)
-    return read_all(records.sparkSession, table_path)
+    spark = records.sparkSession
+    candidates = f"{checkpoint}/candidates"
+    run_to_end(records, candidates_handler(candidates, quarantine_path), f"{checkpoint}/stage1")
+    stream = spark.readStream.schema(KEPT_STREAM_SCHEMA).parquet(candidates).drop("batch_id")
+    decided = stream.groupBy("complaint_id").applyInPandasWithState(
+        _keep_first, _DECIDED_SCHEMA, "kept boolean", "append", GroupStateTimeout.NoTimeout)
+    run_to_end(decided, decided_handler(table_path, quarantine_path), f"{checkpoint}/stage2")
+    return read_all(spark, table_path)

@@ -103,3 +103,9 @@ def test_case_changes_independent_of_arrival(spark, sf_small, scratch):
     assert rows_of_spark(live.drop(*drop)) == rows_of_spark(batch.drop(*drop))
     old = cases.agg(F.max("id")).first()[0]
     assert rows_of_spark(live.filter(F.col("id") <= old)) == rows_of_spark(batch.filter(F.col("id") <= old))
+
+
+def test_quarantine_accounts_for_every_row(spark, sf_odd, scratch):
+    kept = _kept(spark, scratch, sf_odd, 3)
+    quarantined = spark.read.parquet(f"{scratch}/q/stage1").count() + spark.read.parquet(f"{scratch}/q/stage2").count()
+    assert kept.count() + quarantined == complaint_records(spark, sf_odd).count()
