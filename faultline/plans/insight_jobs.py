@@ -104,13 +104,6 @@ SELECT format, count(*) AS rows FROM (
     ELSE 'other' END AS format
   FROM complaint_records) GROUP BY format
 """
-HOURLY_INGEST_VOLUME_SQL = """
-SELECT date_trunc('hour', ingested_at) AS hour, count(*) AS rows,
-       count(*) FILTER (WHERE brand <> '' AND problem_category <> '' AND complaint_date <> '') AS valid_rows,
-       count(DISTINCT complaint_id) AS distinct_ids
-FROM complaint_records GROUP BY 1
-"""
-
 _RECORD_COLUMNS = ["complaint_id", "brand", "series", "model", "description", "problem_category",
                    "problem_type", "complaint_date"]
 _WS = WHITE_SPACE_CLASS

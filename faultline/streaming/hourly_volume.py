@@ -10,12 +10,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from faultline.functions.scalars import attach_scalars
 from faultline.operators.cleaning import required_present
 from faultline.streaming.common import read_all, read_before, run_to_end, write_batch
 
 
+def _write_pairs(pairs: DataFrame, path: str, batch_id: int) -> None:
+    """Store (hour, id) pairs partitioned by landing day and batch, so later
+    batches read only the days they touch; a replayed batch overwrites its
+    own partitions."""
+    (pairs.withColumn("day", F.to_date("hour")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(path))
+
+
+def _earlier_pairs(spark, path: str, days: list, batch_id: int) -> DataFrame | None:
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return (stored.filter(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+            .select("hour", "complaint_id"))
+
+
 def hourly_volume_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -24,10 +43,13 @@ def hourly_volume_handler(root: str):
                                                F.count_if(required_present()).cast("bigint").alias("valid_rows")),
                     f"{root}/partials", batch_id)
         pairs = hourly.filter(F.col("complaint_id").isNotNull()).select("hour", "complaint_id").distinct()
-        earlier = read_before(spark, f"{root}/ids", batch_id)
+        # Landing days in this batch: bounded by the batch's time span. They
+        # prune the stored pairs to the partitions this batch can repeat.
+        days = [r[0] for r in pairs.select(F.to_date("hour")).distinct().collect()]
+        earlier = _earlier_pairs(spark, f"{root}/ids", days, batch_id) if days else None
         if earlier is not None:
             pairs = pairs.join(earlier, ["hour", "complaint_id"], "left_anti")
-        write_batch(pairs, f"{root}/ids", batch_id)
+        _write_pairs(pairs, f"{root}/ids", batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("hwm")), f"{root}/progress", batch_id)
     return handle
 
@@ -37,7 +59,7 @@ def hourly_volume_view(spark, root: str, closed_only: bool = False) -> DataFrame
     the hours that ended before the highest landing time seen."""
     counts = (read_all(spark, f"{root}/partials").groupBy("hour")
               .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("valid_rows").cast("bigint").alias("valid_rows")))
-    ids = read_all(spark, f"{root}/ids").groupBy("hour").agg(F.count(F.lit(1)).alias("distinct_ids"))
+    ids = read_all(spark, f"{root}/ids").drop("day").groupBy("hour").agg(F.count(F.lit(1)).alias("distinct_ids"))
     out = (counts.join(ids, "hour", "left")
            .select("hour", "rows", "valid_rows", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids")))
     if closed_only:
