@@ -174,6 +174,7 @@ def dimension_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total complaints and number of brands, taken from the brand rollup."""
     return rollups.rollup_totals(rollups.brand_profile(stored_cleaned(spark, data_dir)))
 
 
@@ -183,26 +184,32 @@ def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 series with most complaints (NULL series included), ranked, for the series chart."""
     return ranking.top_series(rollups.series_counts(stored_cleaned(spark, data_dir)), 15)
 
 
 def ranked_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every problem category ranked by complaints, for the category chart and report."""
     return ranking.ranked_categories(rollups.category_counts(stored_cleaned(spark, data_dir)))
 
 
 def top_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 problem types with most complaints, ranked, for the type chart."""
     return ranking.top_types(rollups.type_counts(stored_cleaned(spark, data_dir)), 20)
 
 
 def top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 largest brand and category cells overall, which feed the matrix and heatmap."""
     return ranking.top_cells(rollups.brand_category_counts(stored_cleaned(spark, data_dir)), 200)
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of all cleaned complaints in percent, for the pie chart."""
     return ranking.category_share(rollups.category_counts(stored_cleaned(spark, data_dir)))
 
 
 def type_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problem types ranked with running totals and cumulative percentages."""
     return ranking.type_pareto(rollups.type_counts(stored_cleaned(spark, data_dir)))
 
 

@@ -204,35 +204,43 @@ def search_cases(spark: SparkSession, data_dir: str, keyword: str = "", brand: s
 
 def case_list_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 20, keyword: str = "",
                    brand: str = "", status: str = "") -> DataFrame:
+    """One page of matching cases, newest id first."""
     return case_ops.case_list_page(case_records(spark, data_dir), page, size, keyword, brand, status)
 
 
 def search_count(spark: SparkSession, data_dir: str, size: int = 20, keyword: str = "", brand: str = "",
                  status: str = "") -> DataFrame:
+    """Number of matching cases and of pages of ``size`` rows."""
     return case_ops.search_count(case_records(spark, data_dir), size, keyword, brand, status)
 
 
 def case_brand_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct case brands, ascending, for the brand filter."""
     return case_ops.case_brand_list(case_records(spark, data_dir))
 
 
 def case_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cases, pending, resolved and distinct brands."""
     return case_ops.case_stats(case_records(spark, data_dir))
 
 
 def case_status_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: all, pending, resolved and other cases."""
     return case_ops.case_status_by_brand(case_records(spark, data_dir))
 
 
 def case_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending cases per brand by age bucket, with the oldest creation time."""
     return case_ops.case_backlog_aging(case_records(spark, data_dir), resolve_now(spark))
 
 
 def case_resolution_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved cases per brand with exact median and largest hours to resolution."""
     return case_ops.case_resolution_lag(case_records(spark, data_dir))
 
 
 def cases_vs_complaints_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: cleaned complaints, cases, complaints never synced, difference."""
     return case_ops.cases_vs_complaints(stored_cleaned(spark, data_dir), case_records(spark, data_dir))
 
 
@@ -261,11 +269,13 @@ def validate_case_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id each valid insert request receives, above every existing id."""
     inserts, _, _ = _requests(spark, data_dir)
     return maintenance.assign_case_ids(case_records(spark, data_dir), inserts).select("request_id", "id")
 
 
 def insert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add valid new-case requests with defaults; quarantine the rest; write the new table."""
     inserts, updates, _ = _requests(spark, data_dir)
     folder = job_dir(spark, "insert_cases", fresh=True)
     _write_quarantine(spark, folder, inserts, updates.limit(0))
@@ -274,6 +284,7 @@ def insert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the latest valid edit per case (full replacement); quarantine the rest; write the new table."""
     inserts, updates, _ = _requests(spark, data_dir)
     folder = job_dir(spark, "update_cases", fresh=True)
     _write_quarantine(spark, folder, inserts.limit(0), updates)
@@ -282,6 +293,7 @@ def update_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the cases named in delete requests and write the new table."""
     _, _, deletes = _requests(spark, data_dir)
     folder = job_dir(spark, "delete_cases", fresh=True)
     return _write_table(spark, folder, maintenance.delete_cases(case_records(spark, data_dir), deletes))
@@ -325,5 +337,6 @@ def sync_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happened to each update and delete request of the batch."""
     _, updates, deletes = _requests(spark, data_dir)
     return maintenance.update_request_outcomes(case_records(spark, data_dir), updates, deletes)

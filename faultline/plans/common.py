@@ -15,10 +15,12 @@ _STORED: dict[tuple[str, str], str] = {}
 
 
 def data_tag(data_dir: str) -> str:
+    """Short stable tag of a data folder, naming its outputs."""
     return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
 def cleaned_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the cleaned table of ``data_dir`` is stored."""
     return f"{job_dir(spark, 'cleaned')}/{data_tag(data_dir)}/complaints"
 
 

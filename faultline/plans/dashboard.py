@@ -185,6 +185,7 @@ def heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aligned lists of the top 20 brands and their three measures, for the brand chart."""
     ranked = ranking.top_brands(rollups.brand_profile(_clean(spark, data_dir)), 20)
     return reshape.aligned_lists(ranked, "rank", {
         "brand": "name", "cnt": "cnt", "problem_category_count": "problem_category_count",
@@ -192,21 +193,25 @@ def brand_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aligned lists of the top 15 series and counts, for the series chart."""
     ranked = ranking.top_series(rollups.series_counts(_clean(spark, data_dir)), 15)
     return reshape.aligned_lists(ranked, "rank", {"series": "name", "cnt": "cnt"})
 
 
 def category_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aligned lists of every category and its count, ranked."""
     ranked = ranking.ranked_categories(rollups.category_counts(_clean(spark, data_dir)))
     return reshape.aligned_lists(ranked, "rank", {"category": "name", "cnt": "cnt"})
 
 
 def type_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aligned lists of the top 20 problem types and counts."""
     ranked = ranking.top_types(rollups.type_counts(_clean(spark, data_dir)), 20)
     return reshape.aligned_lists(ranked, "rank", {"type": "name", "cnt": "cnt"})
 
 
 def trend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aligned lists of every complaint-day text and its count, ascending by text."""
     trend = rollups.daily_trend(_clean(spark, data_dir))
     return reshape.aligned_lists(trend, "day", {"day": "day", "cnt": "cnt"})
 
@@ -223,6 +228,7 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-five brand, category and type lists rendered as prompt and report snippets."""
     return reports.format_ranking(_stats(spark, data_dir))
 
 
@@ -232,6 +238,7 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_prompts(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Per analyst question, the analysis prompt and the chat request body that would be sent."""
     return reports.question_prompts(read_table(spark, data_dir, "questions"), _stats(spark, data_dir), model)
 
 
@@ -243,5 +250,6 @@ def resolve_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_brand_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known brands each analyst question mentions, ignoring case."""
     names = rollups.brand_profile(_clean(spark, data_dir)).select("name")
     return reports.question_brand_mentions(read_table(spark, data_dir, "questions"), names)

@@ -196,54 +196,67 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: NULL, empty, blank and padded values, longest value, distinct values."""
     return quality.data_quality_profile(complaint_records(spark, data_dir))
 
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw complaint days by format class, to size the date clean-up."""
     return quality.date_format_audit(complaint_records(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint ids whose landed rows disagree, with versions and changed columns."""
     return quality.duplicate_conflicts(complaint_records(spark, data_dir))
 
 
 def brand_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand spellings that differ only by case, width or surrounding space."""
     return quality.brand_name_variants(_clean(spark, data_dir))
 
 
 def series_brand_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series names used by two or more brands."""
     return quality.series_brand_collisions(_clean(spark, data_dir))
 
 
 def type_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problem types that occur under two or more categories."""
     return quality.type_category_spread(_clean(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows by lag between complaint day and landing, with shares."""
     return quality.late_arrival_report(complaint_records(spark, data_dir))
 
 
 def brand_weekly_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand weeks with at least 20 complaints and at least double the week before."""
     return trends.brand_weekly_surge_alerts(_clean(spark, data_dir), 2.0, 20)
 
 
 def monthly_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand and month: complaints, change from the month before, leading category."""
     return trends.monthly_brand_report(_clean(spark, data_dir))
 
 
 def daily_trend_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous daily complaints (missing days as zero) with a seven-day average."""
     return trends.daily_trend_filled(_clean(spark, data_dir))
 
 
 def anomalous_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category days far above the category's previous 28 days."""
     return trends.anomalous_category_days(_clean(spark, data_dir))
 
 
 def brand_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly top-20 brands with each brand's rank in the month before."""
     return trends.brand_rank_changes(_clean(spark, data_dir), 20)
 
 
 def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per category and month, one column per month of 2023-01 to 2024-06."""
     return trends.category_month_pivot(_clean(spark, data_dir),
                                        trends.month_range(PIVOT_FIRST_MONTH, PIVOT_LAST_MONTH))
 
@@ -254,14 +267,17 @@ def complaint_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint counts per brand and category with brand, category and grand subtotals."""
     return mix.brand_category_cube(_pairs(spark, data_dir))
 
 
 def category_lift_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How over- or under-represented each category is for each brand."""
     return mix.category_lift_by_brand(_pairs(spark, data_dir))
 
 
 def brand_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each brand with 50 or more complaints, the five brands with the closest category mix."""
     return mix.brand_similarity(_pairs(spark, data_dir), 50, 5)
 
 
@@ -271,6 +287,7 @@ def brand_problem_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_series_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three series with most complaints within each brand."""
     from pyspark.sql import functions as F
 
     from faultline.operators.ranking import top_within
@@ -280,6 +297,7 @@ def top_series_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_types_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent problem types within each category."""
     from pyspark.sql import functions as F
 
     from faultline.operators.ranking import top_within
@@ -289,31 +307,38 @@ def top_types_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows, valid rows and distinct ids per landing hour, as a batch job."""
     return quality.hourly_volume(complaint_records(spark, data_dir))
 
 
 def approx_brand_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: rows and HyperLogLog estimates of distinct series and types."""
     return approx.approx_brand_distinct(_clean(spark, data_dir))
 
 
 def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series holding at least one percent of the complaints with a series."""
     return approx.approx_heavy_series(_clean(spark, data_dir))
 
 
 def approx_description_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: approximate median, p90 and p99 of description length."""
     return approx.approx_description_length_quantiles(_clean(spark, data_dir))
 
 
 def stratified_complaint_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of cleaned complaints, equal rate per brand."""
     return approx.stratified_sample(_clean(spark, data_dir), 0.01, 42)
 
 
 def description_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the 20 two-letter terms found in most descriptions."""
     from faultline.operators.text_mining import description_term_counts as terms
     return terms(_clean(spark, data_dir), 20)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of same-brand complaints whose descriptions are near copies."""
     from faultline.operators.text_mining import near_duplicate_groups as groups
     return groups(_clean(spark, data_dir), 0.8)
 
@@ -325,5 +350,6 @@ def complaint_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category for held-out complaints (ids ending in 7) from a model trained on the rest."""
     from faultline.operators.classify import category_classifier as classify
     return classify(_clean(spark, data_dir))
