@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.session import job_dir
 from faultline.streaming.brand_counts import run_brand_counts
-from faultline.streaming.clean_ingest import run_clean_ingest
-from faultline.streaming.common import KEPT_STREAM_SCHEMA, record_stream
+from faultline.streaming.clean_ingest import kept_stream, run_clean_ingest
+from faultline.streaming.common import record_stream
 from faultline.streaming.daily_counts import run_daily_counts
 from faultline.streaming.hourly_volume import run_hourly_volume
 
@@ -79,8 +79,7 @@ def _ingest(spark: SparkSession, data_dir: str) -> str:
 
 
 def _kept_stream(spark: SparkSession, table: str) -> DataFrame:
-    return (spark.readStream.schema(KEPT_STREAM_SCHEMA)
-            .option("maxFilesPerTrigger", 64).parquet(table).drop("batch_id"))
+    return kept_stream(spark, table, files_per_batch=64)
 
 
 def streaming_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,100 +4,124 @@ A row is kept when its required fields are present and no earlier row of
 its complaint id was kept (all NULL ids form one group). Among rows of one
 id the earliest ``ingested_at`` wins, ties falling to the cleaning order.
 
-Two stages keep the per-batch cost proportional to the batch, not to the
-history:
-
-1. A ``foreachBatch`` stage quarantines invalid rows and reduces each
-   micro-batch to one candidate per id with a partial aggregate in the JVM
-   (a hot id is collapsed inside every task); rows that lose to their
-   candidate are quarantined as later arrivals. Candidates are written per
-   batch.
-2. A keyed stateful stage over the candidates (``applyInPandasWithState``)
-   keeps one flag per id in the state store: the first candidate of an id is
-   kept, any later one is quarantined. Only the ids present in a batch are
-   looked up, and each id brings at most one row per upstream batch.
-
-Both stages write per-batch partitions with dynamic overwrite and keep
-checkpoints, so a restart neither loses nor repeats rows.
+Per micro-batch, in two steps whose cost follows the batch, not the history:
+
+1. The batch is reduced to one candidate per id with a partial aggregate in
+   the JVM (a hot id is collapsed inside every task). Invalid rows and rows
+   that lose to their candidate go to quarantine. Candidates are appended
+   under the batch id; they are never rewritten, so a replayed batch only
+   adds identical candidates.
+2. A streaming ``dropDuplicates`` on complaint id, run once per upstream
+   batch over exactly the new candidates, keeps an id's first candidate.
+   Its state store holds every kept id and is consulted only for the ids in
+   the batch; since each run sees at most one candidate per id (or identical
+   copies after a replay), the survivor is exact. Candidates of the batch
+   whose id was kept earlier are quarantined as later arrivals.
+
+Outputs are partitioned by batch id (and dedup run), written with dynamic
+partition overwrite or append, and read back with partition pruning.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from faultline.operators.cleaning import first_per_key, required_present
 from faultline.schemas import RECORD_COLUMNS
-from faultline.streaming.common import KEPT_STREAM_SCHEMA, read_all, run_to_end, write_batch
+from faultline.streaming.common import RECORD_STREAM_SCHEMA, run_to_end, write_batch
 
 _ROW_COLUMNS = RECORD_COLUMNS + ["ingested_at"]
 _ORDER = ["ingested_at"] + [c for c in RECORD_COLUMNS if c != "complaint_id"]
-_DECIDED_SCHEMA = ", ".join(f"{c} string" for c in RECORD_COLUMNS) + ", ingested_at timestamp, kept boolean"
 
+CANDIDATE_SCHEMA = T.StructType(list(RECORD_STREAM_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
+KEPT_TABLE_SCHEMA = T.StructType(list(CANDIDATE_SCHEMA.fields) + [T.StructField("run", T.LongType(), True)])
+
+
+def _same_row(cols: list[str], prefix: str):
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def _stage_one(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(candidates, quarantined rows) of one micro-batch."""
+    rows = batch.select(*_ROW_COLUMNS)
+    valid = rows.filter(required_present())
+    best = first_per_key(valid, "complaint_id", _ORDER)
+    # Every valid row except one copy of its id's candidate is a later
+    # arrival; copies are counted, so a hot id is never sorted in one task.
+    copies = valid.groupBy(*_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    chosen = best.select(*[F.col(c).alias(f"_k_{c}") for c in _ROW_COLUMNS])
+    marked = copies.join(chosen, F.col("complaint_id").eqNullSafe(F.col("_k_complaint_id")), "left")
+    same = F.coalesce(_same_row(_ROW_COLUMNS, "_k_"), F.lit(False))
+    extra = F.when(same, F.col("_copies") - 1).otherwise(F.col("_copies"))
+    losers = (marked.select(*_ROW_COLUMNS, extra.alias("_n")).filter(F.col("_n") > 0)
+              .withColumn("_r", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+              .select(*_ROW_COLUMNS))
+    dropped = (rows.filter(~required_present()).withColumn("reason", F.lit("invalid"))
+               .unionByName(losers.withColumn("reason", F.lit("later_arrival"))))
+    return best, dropped
+
+
+def _kept_writer(table_path: str):
+    def write(kept: DataFrame, run_id: int) -> None:
+        (kept.withColumn("run", F.lit(run_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "run").parquet(table_path))
+    return write
+
+
+def _read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).filter(F.col("batch_id") == batch_id)
+    except AnalysisException:
+        return None
+
+
+def ingest_handler(table_path: str, quarantine_path: str, state_root: str):
+    candidates_path = f"{state_root}/candidates"
 
-def candidates_handler(candidates_path: str, quarantine_path: str):
-    """Stage 1: one candidate per id per micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*_ROW_COLUMNS)
-        valid = rows.filter(required_present())
-        best = first_per_key(valid, "complaint_id", _ORDER)
-        # Every valid row except one copy of its id's candidate is a later
-        # arrival; copies are counted, so a hot id is never sorted in one task.
-        copies = valid.groupBy(*_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-        chosen = best.select(*[F.col(c).alias(f"_k_{c}") for c in _ROW_COLUMNS])
-        same = None
-        for c in _ROW_COLUMNS:
-            term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-            same = term if same is None else same & term
-        marked = copies.join(chosen, F.col("complaint_id").eqNullSafe(F.col("_k_complaint_id")), "left")
-        extra = F.when(F.coalesce(same, F.lit(False)), F.col("_copies") - 1).otherwise(F.col("_copies"))
-        losers = (marked.select(*_ROW_COLUMNS, extra.alias("_n")).filter(F.col("_n") > 0)
-                  .withColumn("_r", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
-                  .select(*_ROW_COLUMNS))
-        dropped = (rows.filter(~required_present()).withColumn("reason", F.lit("invalid"))
-                   .unionByName(losers.withColumn("reason", F.lit("later_arrival"))))
+        spark = batch.sparkSession
+        best, dropped = _stage_one(batch)
         write_batch(dropped, f"{quarantine_path}/stage1", batch_id)
-        write_batch(best, candidates_path, batch_id)
+        (best.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("batch_id").parquet(candidates_path))
+        fresh = spark.readStream.schema(CANDIDATE_SCHEMA).parquet(candidates_path).dropDuplicates(["complaint_id"])
+        run_to_end(fresh, _kept_writer(table_path), f"{state_root}/dedup")
+        offered = _read_batch(spark, candidates_path, batch_id)
+        if offered is None:
+            return
+        kept = _read_batch(spark, table_path, batch_id)
+        later = offered.drop("batch_id").distinct()
+        if kept is not None:
+            kept_ids = kept.select(F.col("complaint_id").alias("_kid"))
+            later = later.join(kept_ids, F.col("complaint_id").eqNullSafe(F.col("_kid")), "left_anti")
+        write_batch(later.withColumn("reason", F.lit("later_arrival")), f"{quarantine_path}/stage2", batch_id)
     return handle
 
 
-def _keep_first(key, batches, state):
-    """Keep the first candidate of an id across batches; flag the rest."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    order = [c for c in _ORDER if c in pdf.columns]
-    pdf = pdf.sort_values(order, na_position="last", kind="mergesort")
-    already = state.exists and bool(state.get[0])
-    kept = [False] * len(pdf)
-    if not already:
-        kept[0] = True
-        state.update((True,))
-    pdf = pdf[_ROW_COLUMNS].copy()
-    pdf["kept"] = kept
-    yield pdf
-
-
-def decided_handler(table_path: str, quarantine_path: str):
-    """Stage 2 sink: kept rows to the cleaned table, the rest to quarantine."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.filter("kept").drop("kept"), table_path, batch_id)
-        write_batch(batch.filter(~F.col("kept")).drop("kept").withColumn("reason", F.lit("later_arrival")),
-                    f"{quarantine_path}/stage2", batch_id)
-    return handle
+def read_kept(spark: SparkSession, table_path: str) -> DataFrame:
+    """The cleaned table written by the stream (record columns and landing
+    time)."""
+    return spark.read.parquet(table_path).select(*_ROW_COLUMNS)
+
+
+def kept_stream(spark: SparkSession, table_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The cleaned table as a stream, for downstream streaming jobs."""
+    reader = spark.readStream.schema(KEPT_TABLE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path).select(*_ROW_COLUMNS)
 
 
 def run_clean_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:
     """Drain ``records`` (a streaming DataFrame) into the cleaned table and
     return the table's contents."""
-    spark = records.sparkSession
-    candidates = f"{checkpoint}/candidates"
-    run_to_end(records, candidates_handler(candidates, quarantine_path), f"{checkpoint}/stage1")
-    stream = spark.readStream.schema(KEPT_STREAM_SCHEMA).parquet(candidates).drop("batch_id")
-    decided = stream.groupBy("complaint_id").applyInPandasWithState(
-        _keep_first, _DECIDED_SCHEMA, "kept boolean", "append", GroupStateTimeout.NoTimeout)
-    run_to_end(decided, decided_handler(table_path, quarantine_path), f"{checkpoint}/stage2")
-    return read_all(spark, table_path)
+    run_to_end(records, ingest_handler(table_path, quarantine_path, checkpoint), f"{checkpoint}/ingest")
+    return read_kept(records.sparkSession, table_path)

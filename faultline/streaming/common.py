@@ -10,7 +10,6 @@ from pyspark.sql.utils import AnalysisException
 from faultline.schemas import RAW_SCHEMA
 
 RECORD_STREAM_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("ingested_at", T.TimestampType(), True)])
-KEPT_STREAM_SCHEMA = T.StructType(list(RECORD_STREAM_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

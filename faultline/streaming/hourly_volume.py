@@ -18,12 +18,10 @@ from faultline.streaming.common import read_all, read_before, run_to_end, write_
 
 
 def _write_pairs(pairs: DataFrame, path: str, batch_id: int) -> None:
-    """Store (hour, id) pairs partitioned by landing day and batch, so later
-    batches read only the days they touch; a replayed batch overwrites its
-    own partitions."""
-    (pairs.withColumn("day", F.to_date("hour")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(path))
+    """Store a batch's new (hour, id) pairs sorted by landing day, so that
+    Parquet row-group statistics let later batches skip every day they do
+    not touch; a replayed batch overwrites its own partition."""
+    write_batch(pairs.withColumn("day", F.to_date("hour")).sortWithinPartitions("day", "hour"), path, batch_id)
 
 
 def _earlier_pairs(spark, path: str, days: list, batch_id: int) -> DataFrame | None:
@@ -43,8 +41,8 @@ def hourly_volume_handler(root: str):
                                                F.count_if(required_present()).cast("bigint").alias("valid_rows")),
                     f"{root}/partials", batch_id)
         pairs = hourly.filter(F.col("complaint_id").isNotNull()).select("hour", "complaint_id").distinct()
-        # Landing days in this batch: bounded by the batch's time span. They
-        # prune the stored pairs to the partitions this batch can repeat.
+        # Landing days in this batch: bounded by the batch's time span. As a
+        # pushed filter they let the scan skip stored pairs of other days.
         days = [r[0] for r in pairs.select(F.to_date("hour")).distinct().collect()]
         earlier = _earlier_pairs(spark, f"{root}/ids", days, batch_id) if days else None
         if earlier is not None:

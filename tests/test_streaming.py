@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import rollups
 from faultline.streaming.brand_counts import run_brand_counts
-from faultline.streaming.clean_ingest import run_clean_ingest
-from faultline.streaming.common import KEPT_STREAM_SCHEMA
+from faultline.streaming.clean_ingest import kept_stream, run_clean_ingest
 from faultline.streaming.daily_counts import run_daily_counts
 from faultline.streaming.hourly_volume import run_hourly_volume
 from faultline.operators.quality import hourly_volume
@@ -51,15 +50,14 @@ def test_restart_processes_nothing_twice(spark, sf_small, scratch):
 
 def test_brand_counts_equal_batch(spark, sf_small, scratch):
     kept = _kept(spark, scratch, sf_small, 3)
-    stream = spark.readStream.schema(KEPT_STREAM_SCHEMA).option("maxFilesPerTrigger", 2).parquet(f"{scratch}/kept")
-    live = run_brand_counts(stream.drop("batch_id"), f"{scratch}/st", f"{scratch}/brands", f"{scratch}/ck2")
+    live = run_brand_counts(kept_stream(spark, f"{scratch}/kept", 2), f"{scratch}/st", f"{scratch}/brands",
+                            f"{scratch}/ck2")
     assert rows_of_spark(live) == rows_of_spark(rollups.brand_profile(kept))
 
 
 def test_daily_counts_cover_all_rows(spark, sf_small, scratch):
     _kept(spark, scratch, sf_small, 3)
-    stream = spark.readStream.schema(KEPT_STREAM_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/kept")
-    daily = run_daily_counts(stream.drop("batch_id"), f"{scratch}/daily", f"{scratch}/ck3")
+    daily = run_daily_counts(kept_stream(spark, f"{scratch}/kept", 1), f"{scratch}/daily", f"{scratch}/ck3")
     late = spark.read.parquet(f"{scratch}/daily/late_rows").count()
     assert daily.agg(F.sum("late_cnt")).first()[0] == late
     closed = spark.read.parquet(f"{scratch}/daily/closed_days")
