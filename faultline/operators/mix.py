@@ -86,7 +86,7 @@ def brand_problem_clusters(pairs: DataFrame, k: int = 6, min_rows: int = 50, see
     from pyspark.ml.functions import array_to_vector
 
     vectors = category_mix_vectors(pairs, min_rows).withColumn("features", array_to_vector("mix"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).select("brand", "rows", F.col("cluster").cast("int").alias("cluster"))
     cats = pairs.select("problem_category").distinct().agg(F.sort_array(F.collect_list("problem_category")).alias("cats"))
     spark = pairs.sparkSession

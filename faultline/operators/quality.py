@@ -16,21 +16,28 @@ def data_quality_profile(records: DataFrame) -> DataFrame:
     """Per record column: rows, NULL, empty, blank and padded values, longest
     value in code points and distinct non-NULL values.
 
-    The eight columns are stacked into (column_name, value) rows and grouped
-    once, so the distinct counts share one partially aggregated shuffle.
+    The eight columns are stacked into (column_name, value) rows and counted
+    per distinct value first (a partial aggregate), so the white-space
+    checks run once per distinct value, weighted by its count, and the
+    distinct count is a plain count of the grouped values.
     """
     stacked = records.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in RECORD_COLUMNS
     ])).alias("s")).select("s.*")
-    v = F.col("value")
-    return (stacked.groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(v.isNull()).cast("bigint").alias("null_cnt"),
-                 F.count_if(v == "").cast("bigint").alias("empty_cnt"),
-                 F.count_if(is_blank(v)).cast("bigint").alias("blank_cnt"),
-                 F.count_if(is_padded(v)).cast("bigint").alias("padded_cnt"),
+    values = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    v, n, zero = F.col("value"), F.col("n"), F.lit(0)
+
+    def weighted(cond):
+        return F.sum(F.when(cond, n).otherwise(zero)).cast("bigint")
+
+    return (values.groupBy("column_name")
+            .agg(F.sum("n").cast("bigint").alias("rows"),
+                 weighted(v.isNull()).alias("null_cnt"),
+                 weighted(v == "").alias("empty_cnt"),
+                 weighted(is_blank(v)).alias("blank_cnt"),
+                 weighted(is_padded(v)).alias("padded_cnt"),
                  F.max(F.char_length(v)).cast("bigint").alias("max_chars"),
-                 F.count_distinct(v).alias("distinct_cnt")))
+                 F.count(v).alias("distinct_cnt")))
 
 
 def date_format_audit(records: DataFrame) -> DataFrame:
@@ -53,11 +60,14 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
     others = [c for c in RECORD_COLUMNS if c != "complaint_id"]
     aggs = [F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("versions"),
             F.count_if("_valid").cast("bigint").alias("valid_versions")]
+    # A column changed when its non-NULL values differ (min differs from
+    # max) or when NULL and a value both occur; no distinct count is needed.
     for c in others:
-        aggs += [F.count_distinct(F.col(c)).alias(f"_d_{c}"), F.count_if(F.col(c).isNull()).alias(f"_n_{c}")]
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"),
+                 F.count(c).alias(f"_v_{c}"), F.count_if(F.col(c).isNull()).alias(f"_n_{c}")]
     grouped = versions.groupBy("complaint_id").agg(*aggs).filter(F.col("versions") >= 2)
     changed = F.array_compact(F.array(*[
-        F.when((F.col(f"_d_{c}") > 1) | ((F.col(f"_d_{c}") >= 1) & (F.col(f"_n_{c}") > 0)), F.lit(c))
+        F.when((F.col(f"_lo_{c}") != F.col(f"_hi_{c}")) | ((F.col(f"_v_{c}") > 0) & (F.col(f"_n_{c}") > 0)), F.lit(c))
         for c in others]))
     return grouped.select("complaint_id", "raw_rows", "versions", "valid_versions", changed.alias("changed"))
 
