@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import cases as case_ops
+from faultline.functions.scalars import attach_scalars
 from faultline.operators import maintenance
 from faultline.plans.analysis import CLEANED_CTE
 from faultline.plans.common import stored_cleaned
@@ -309,19 +310,33 @@ def apply_case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     _write_quarantine(spark, folder, inserts, updates)
     result = _write_table(spark, folder, maintenance.apply_case_changes(cases, inserts, updates, deletes,
                                                                         resolve_now(spark)))
-    change_summary(cases, result).write.mode("overwrite").parquet(f"{folder}/summary")
+    rejected = spark.read.parquet(f"{folder}/rejected_requests")
+    change_summary(cases, result, rejected).write.mode("overwrite").parquet(f"{folder}/summary")
     return result
 
 
-def change_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: cases inserted, updated (updated_at moved) and deleted."""
-    joined = (before.select("id", F.col("updated_at").alias("_old"))
-              .join(after.select("id", F.col("updated_at").alias("_new")), "id", "full"))
-    return joined.agg(
-        F.count_if(F.col("_old").isNull() & F.col("_new").isNotNull()).cast("bigint").alias("inserted"),
-        F.count_if(~F.col("_old").eqNullSafe(F.col("_new")) & F.col("_old").isNotNull()
-                   & F.col("_new").isNotNull()).cast("bigint").alias("updated"),
-        F.count_if(F.col("_new").isNull() & F.col("_old").isNotNull()).cast("bigint").alias("deleted"))
+def change_summary(before: DataFrame, after: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """One row: cases inserted, updated (updated_at moved), deleted, and
+    requests rejected by validation."""
+    joined = (before.select("id", F.col("updated_at").alias("_old"), F.lit(True).alias("_was"))
+              .join(after.select("id", F.col("updated_at").alias("_new"), F.lit(True).alias("_is")), "id", "full"))
+    was, is_ = F.col("_was").isNotNull(), F.col("_is").isNotNull()
+    counts = joined.agg(
+        F.count_if(~was & is_).cast("bigint").alias("inserted"),
+        F.count_if(was & is_ & ~F.col("_old").eqNullSafe(F.col("_new"))).cast("bigint").alias("updated"),
+        F.count_if(was & ~is_).cast("bigint").alias("deleted"))
+    if rejected is None:
+        return counts.withColumn("rejected", F.lit(0).cast("bigint"))
+    return attach_scalars(counts, rejected.agg(F.count(F.lit(1)).alias("rejected")))
+
+
+def case_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of one change batch: cases inserted, updated and deleted, and
+    requests rejected."""
+    cases = case_records(spark, data_dir)
+    inserts, updates, deletes = _requests(spark, data_dir)
+    after = maintenance.apply_case_changes(cases, inserts, updates, deletes, resolve_now(spark))
+    return change_summary(cases, after, maintenance.validate_case_batch(inserts, updates))
 
 
 def sync_cases(spark: SparkSession, data_dir: str) -> DataFrame:
