@@ -26,7 +26,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.list:
         for name in sorted(JOBS):
-            print(name)
+            doc = " ".join((JOBS[name].__doc__ or "").strip().split("\n\n")[0].split())
+            print(f"{name}: {doc}" if doc else name)
         return 0
     if not (args.job and args.data_dir and args.output):
         parser.error("job, data_dir and output are required")
