@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from faultline.functions.scalars import attach_scalars
 from faultline.operators.cleaning import required_present
-from faultline.streaming.common import read_all, read_before, run_to_end, write_batch
+from faultline.streaming.common import read_all, run_to_end, write_batch
 
 
 def _write_pairs(pairs: DataFrame, path: str, batch_id: int) -> None:
