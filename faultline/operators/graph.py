@@ -49,4 +49,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
         labels = updated.drop("_moved")
         if moved == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    # Hand back a result whose lineage starts at a reliable checkpoint, not
+    # at the chain of propagation rounds.
+    return labels.select("node", F.col("label").alias("component")).checkpoint(eager=True)
