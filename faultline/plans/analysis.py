@@ -124,7 +124,7 @@ FROM (SELECT CAST(row_number() OVER (ORDER BY cnt DESC, name ASC NULLS LAST) AS
 
 REJECTED_COMPLAINTS_SQL = """
 SELECT complaint_id, brand, series, model, description, problem_category, problem_type, complaint_date,
-       ingested_at, coalesce(missing, 'duplicate') AS reason
+       CAST(ingested_at AS TIMESTAMP) AS ingested_at, coalesce(missing, 'duplicate') AS reason
 FROM (
   SELECT *, row_number() OVER (
       PARTITION BY complaint_id, missing IS NULL

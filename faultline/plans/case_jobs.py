@@ -39,9 +39,14 @@ SELECT brand, count(*) AS total,
                 - count(*) FILTER (WHERE status = '{_RESOLVED}') AS other
 FROM case_records GROUP BY brand
 """
-SEARCH_CASES_SQL = "SELECT * FROM case_records"
+# Case-table columns as reference SQL returns them: timestamps as plain
+# (UTC) timestamps, the form Spark returns.
+CASE_COLUMNS_SQL = ("id, complaint_no, brand, series, model, description, problem_category, problem_type, "
+                    "complaint_date, status, remark, created_by, CAST(created_at AS TIMESTAMP) AS created_at, "
+                    "CAST(updated_at AS TIMESTAMP) AS updated_at")
+SEARCH_CASES_SQL = f"SELECT {CASE_COLUMNS_SQL} FROM case_records"
 SEARCH_COUNT_SQL = "SELECT count(*) AS total, CAST(ceil(count(*) / 20) AS BIGINT) AS total_pages FROM case_records"
-CASE_LIST_PAGE_SQL = "SELECT * FROM case_records ORDER BY id DESC LIMIT 20"
+CASE_LIST_PAGE_SQL = f"SELECT {CASE_COLUMNS_SQL} FROM case_records ORDER BY id DESC LIMIT 20"
 CASE_RESOLUTION_LAG_SQL = f"""
 SELECT brand, count(*) AS resolved, median(lag) AS median_hours, max(lag) AS max_hours
 FROM (SELECT brand, (epoch_us(updated_at) - epoch_us(created_at)) / 3600000000.0 AS lag
@@ -88,7 +93,7 @@ SELECT request_id,
        + row_number() OVER (ORDER BY submitted_at, request_id) AS id
 FROM case_inserts WHERE len({_VIOLATIONS}) = 0
 """
-DELETE_CASES_SQL = "SELECT * FROM case_records WHERE id NOT IN (SELECT id FROM case_deletes)"
+DELETE_CASES_SQL = f"SELECT {CASE_COLUMNS_SQL} FROM case_records WHERE id NOT IN (SELECT id FROM case_deletes)"
 UPDATE_REQUEST_OUTCOMES_SQL = f"""
 WITH v AS (SELECT *, len({_VIOLATIONS}) > 0 AS bad FROM case_updates),
 top AS (SELECT id, max(seq) AS top_seq FROM v WHERE NOT bad GROUP BY id)

@@ -34,13 +34,17 @@ WITH kept AS (
 """
 
 HOURLY_INGEST_VOLUME_SQL = """
-SELECT date_trunc('hour', ingested_at) AS hour, count(*) AS rows,
+SELECT CAST(date_trunc('hour', ingested_at) AS TIMESTAMP) AS hour, count(*) AS rows,
        count(*) FILTER (WHERE brand <> '' AND problem_category <> '' AND complaint_date <> '') AS valid_rows,
        count(DISTINCT complaint_id) AS distinct_ids
 FROM complaint_records GROUP BY 1
 """
 
-STREAMING_CLEAN_INGEST_SQL = _KEPT_CTE + "SELECT * FROM kept"
+STREAMING_CLEAN_INGEST_SQL = _KEPT_CTE + """
+SELECT complaint_id, brand, series, model, description, problem_category, problem_type, complaint_date,
+       CAST(ingested_at AS TIMESTAMP) AS ingested_at
+FROM kept
+"""
 
 STREAMING_BRAND_COUNTS_SQL = _KEPT_CTE + """
 SELECT brand AS name, count(*) AS cnt, count(DISTINCT problem_category) AS problem_category_count,
