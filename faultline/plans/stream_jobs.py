@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.session import job_dir
 from faultline.streaming.brand_counts import run_brand_counts
-from faultline.streaming.clean_ingest import kept_stream, run_clean_ingest
+from faultline.streaming.clean_ingest import kept_stream, read_kept, run_clean_ingest
 from faultline.streaming.common import record_stream
 from faultline.streaming.daily_counts import run_daily_counts
 from faultline.streaming.hourly_volume import run_hourly_volume
@@ -87,9 +87,9 @@ def _kept_stream(spark: SparkSession, table: str) -> DataFrame:
 
 
 def streaming_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept rows (first valid arrival per id) appended by the stream."""
-    root = job_dir(spark, "streaming_clean_ingest", fresh=True)
-    return run_clean_ingest(_records(spark, data_dir), f"{root}/cleaned", f"{root}/quarantine", f"{root}/_ckpt")
+    """Kept rows (first valid arrival per id) appended by the stream; the
+    cleaned table is shared with the downstream streaming jobs."""
+    return read_kept(spark, _ingest(spark, data_dir))
 
 
 def streaming_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
