@@ -6,6 +6,8 @@ aggregated and bounded by brands times categories.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,33 +38,64 @@ def category_lift_by_brand(pairs: DataFrame) -> DataFrame:
                     ((F.col("cnt") / F.col("brand_total")) / (F.col("cat_total") / F.col("total"))).alias("lift")))
 
 
-def brand_similarity(pairs: DataFrame, min_rows: int = 50, k: int = 5) -> DataFrame:
+NEIGHBOUR_SCHEMA = "brand string, neighbor string, similarity double"
+
+
+def brand_similarity(pairs: DataFrame, min_rows: int = 50, k: int = 5, block_size: int = 512) -> DataFrame:
     """For each brand with at least ``min_rows`` rows, the ``k`` brands with
     the most similar category mix by cosine similarity.
 
-    Dot products come from a join of the pair counts on category (a sparse
-    matrix product), so brands sharing no category are never compared and
-    only brand pairs that share one are formed. Similarities are rounded to
-    1e-12 for ranking so that floating-point noise counts as a tie.
+    Exact top-k over cosine needs every sizeable brand compared with every
+    other, but no pair rows are materialised: brands become dense count
+    vectors over the (bounded) category list, are hashed into blocks of
+    about ``block_size`` brands, and each pair of blocks is multiplied with
+    NumPy in one task, which emits only each brand's ``k`` best neighbours
+    from that block. A final ranking over at most ``blocks * k`` rows per
+    brand picks the top ``k``. Similarities are rounded to 1e-12 for ranking, so floating-point
+    noise counts as a tie and ties go to the lower name.
     """
-    sizes = pairs.groupBy("brand").agg(F.sum("cnt").alias("rows"),
-                                       F.sqrt(F.sum(F.col("cnt") * F.col("cnt"))).alias("norm"))
-    members = sizes.filter(F.col("rows") >= min_rows).select("brand", "norm")
-    cells = pairs.join(members.select("brand"), "brand", "left_semi")
-    a = cells.select(F.col("brand").alias("b1"), "problem_category", F.col("cnt").alias("c1"))
-    b = cells.select(F.col("brand").alias("b2"), "problem_category", F.col("cnt").alias("c2"))
-    dots = (a.join(b, "problem_category").filter(F.col("b1") != F.col("b2"))
-            .groupBy("b1", "b2").agg(F.sum(F.col("c1") * F.col("c2")).alias("dot")))
-    n1 = members.select(F.col("brand").alias("b1"), F.col("norm").alias("n1"))
-    n2 = members.select(F.col("brand").alias("b2"), F.col("norm").alias("n2"))
-    sims = (dots.join(n1, "b1").join(n2, "b2")
-            .select(F.col("b1").alias("brand"), F.col("b2").alias("neighbor"),
-                    (F.col("dot") / (F.col("n1") * F.col("n2"))).alias("similarity")))
-    # Members sharing no category have similarity 0; they still rank when a
-    # brand has fewer than k overlapping neighbours.
+    vectors = category_count_vectors(pairs, min_rows)
+    blocks = max(1, -(-vectors.count() // block_size))
+    block = F.pmod(F.xxhash64("brand"), F.lit(blocks)).cast("int")
+    left = vectors.select("brand", "vec", block.alias("bi"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("bj"))
+    right = vectors.select(F.col("brand").alias("other"), F.col("vec").alias("other_vec"),
+                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("bi"), block.alias("bj"))
+
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({"brand": pd.Series([], dtype=object), "neighbor": pd.Series([], dtype=object),
+                             "similarity": pd.Series([], dtype=float)})
+
+    def best(left_pdf: pd.DataFrame, right_pdf: pd.DataFrame) -> pd.DataFrame:
+        if left_pdf.empty or right_pdf.empty:
+            return empty()
+        a = np.vstack(left_pdf["vec"].to_numpy()).astype(float)
+        b = np.vstack(right_pdf["other_vec"].to_numpy()).astype(float)
+        sims = (a @ b.T) / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
+        names_a, names_b = left_pdf["brand"].to_numpy(), right_pdf["other"].to_numpy()
+        out = []
+        for i, name in enumerate(names_a):
+            row = [(round(float(sims[i, j]), 12), names_b[j], float(sims[i, j]))
+                   for j in range(len(names_b)) if names_b[j] != name]
+            row.sort(key=lambda t: (-t[0], t[1]))
+            out += [(name, nb, sim) for _, nb, sim in row[:k]]
+        if not out:
+            return empty()
+        return pd.DataFrame(out, columns=["brand", "neighbor", "similarity"])
+
+    candidates = left.groupBy("bi", "bj").cogroup(right.groupBy("bi", "bj")).applyInPandas(best, NEIGHBOUR_SCHEMA)
     w = Window.partitionBy("brand").orderBy(F.round("similarity", 12).desc(), F.col("neighbor").asc())
-    ranked = sims.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("brand", "rank", "neighbor", "similarity")
+    return (candidates.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+            .select("brand", "rank", "neighbor", "similarity"))
+
+
+def category_count_vectors(pairs: DataFrame, min_rows: int) -> DataFrame:
+    """Brands with at least ``min_rows`` rows and their counts per category
+    as a dense array over the sorted category list."""
+    cats = pairs.select("problem_category").distinct().agg(F.sort_array(F.collect_list("problem_category")).alias("cats"))
+    totals = pairs.groupBy("brand").agg(F.sum("cnt").alias("rows"),
+                                        F.map_from_entries(F.collect_list(F.struct("problem_category", "cnt"))).alias("m"))
+    return (attach_scalars(totals.filter(F.col("rows") >= min_rows), cats)
+            .select("brand", F.transform("cats", lambda c: F.coalesce(F.col("m")[c], F.lit(0)).cast("double")).alias("vec")))
 
 
 def category_mix_vectors(pairs: DataFrame, min_rows: int = 50) -> DataFrame:

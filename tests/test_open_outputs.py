@@ -52,3 +52,11 @@ def test_topics_shape(spark, sf_small):
     assert len(topics) == 20
     assert {r["topic"] for r in topics} == {0, 1, 2, 3}
     assert all(0 <= r["weight"] <= 1 and len(r["term"]) == 2 for r in topics)
+
+
+def test_similarity_blocks_do_not_change_result(spark, sf_odd):
+    from tests.oracle import rows_of_spark
+    pairs = rollups.brand_category_counts(stored_cleaned(spark, sf_odd))
+    one_block = rows_of_spark(mix.brand_similarity(pairs, 50, 5, block_size=100_000))
+    many_blocks = rows_of_spark(mix.brand_similarity(pairs, 50, 5, block_size=7))
+    assert one_block == many_blocks and one_block
