@@ -1,14 +1,17 @@
 """Continuous case-table maintenance from streams of change requests.
 
 Insert, edit and delete requests arrive as one stream of tagged rows. Each
-micro-batch reads the newest table version written by an earlier batch,
-applies the batch, and writes a complete new version (copy-on-write) under
-``version=<batch id>``, so a replayed batch rewrites exactly its own version.
-
-Order does not matter: a deleted case stays deleted, an edit applies only
-if its seq is higher than the last edit applied to that case (kept in a
-hidden ``_seq`` column), and edits and deletes reach only cases of the
-starting table. Inserted cases take ids above every id seen so far.
+micro-batch only appends to per-batch logs: rejected requests, delete ids,
+valid edits, and the new cases of valid inserts with their ids (above every
+id assigned so far, tracked in a one-row-per-batch progress log). Logs are
+written per batch id with dynamic partition overwrite, so a replayed batch
+rewrites exactly its own entries, and a batch costs time in proportion to
+its own requests, not to the table.
+
+The current table is read by merging the logs onto the starting table with
+the batch rules: deleted cases are removed whatever the order, each case
+takes its valid edit with the highest seq, and logged inserts are added.
+The result therefore does not depend on arrival order or batch boundaries.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from faultline.operators import maintenance
 from faultline.schemas import CASE_COLUMNS
-from faultline.streaming.common import write_batch
+from faultline.streaming.common import read_all, read_before, write_batch
 
 REQUEST_COLUMNS = ["kind", "request_id", "seq", "id", "submitted_at", "brand", "series", "model", "description",
                    "problem_category", "problem_type", "complaint_date", "status", "remark", "operator"]
@@ -45,55 +48,53 @@ def tag_requests(inserts: DataFrame, updates: DataFrame, deletes: DataFrame) ->
     return shape(inserts, "insert").unionByName(shape(updates, "update")).unionByName(shape(deletes, "delete"))
 
 
-def _latest(spark, root: str, before: int) -> DataFrame | None:
+def _read_log(spark, path: str) -> DataFrame | None:
     try:
-        versions = spark.read.parquet(root).select("version").distinct().filter(F.col("version") < before)
+        return read_all(spark, path)
     except AnalysisException:
         return None
-    top = versions.agg(F.max("version")).first()[0]
-    return None if top is None else spark.read.parquet(f"{root}/version={top}")
 
 
 def case_changes_handler(start: DataFrame, root: str, now):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _latest(spark, f"{root}/table", batch_id)
-        if previous is None:
-            previous = (start.select(*CASE_COLUMNS).withColumn("_seq", F.lit(None).cast("bigint"))
-                        .withColumn("_origin", F.lit(True)))
         deletes = batch.filter(F.col("kind") == "delete").select("id")
         updates = batch.filter(F.col("kind") == "update").drop("kind", "request_id", "operator")
         inserts = batch.filter(F.col("kind") == "insert").drop("kind", "seq", "id")
         write_batch(maintenance.validate_case_batch(inserts, updates), f"{root}/rejected", batch_id)
-
-        kept = previous.join(deletes.join(previous.filter("_origin").select("id"), "id", "left_semi"),
-                             "id", "left_anti")
-        winners = maintenance.winning_updates(updates)
-        fresh = kept.join(winners, "id", "left").withColumn(
-            "_apply", F.col("_origin") & F.col("new_seq").isNotNull()
-            & (F.col("_seq").isNull() | (F.col("new_seq") > F.col("_seq"))))
-        edited = maintenance.update_cases(kept.drop("_seq", "_origin"),
-                                          updates.join(fresh.filter("_apply").select("id", F.col("new_seq").alias("seq")),
-                                                       ["id", "seq"], "left_semi"), now)
-        seqs = fresh.select("id", F.when(F.col("_apply"), F.col("new_seq")).otherwise(F.col("_seq")).alias("_seq"),
-                            "_origin")
-        updated = edited.join(seqs, "id")
-        new = (maintenance._new_cases_from_inserts(maintenance.assign_case_ids(previous, inserts), now)
-               .withColumn("_seq", F.lit(None).cast("bigint")).withColumn("_origin", F.lit(False)))
-        result = updated.unionByName(new)
-        result.write.mode("overwrite").parquet(f"{root}/table/version={batch_id}")
+        write_batch(deletes, f"{root}/deletes", batch_id)
+        write_batch(maintenance.valid_only(updates), f"{root}/updates", batch_id)
+        # New ids continue above the starting table and every earlier batch.
+        highest = maintenance.highest_id(start).withColumnRenamed("max_id", "m")
+        earlier = read_before(spark, f"{root}/progress", batch_id)
+        if earlier is not None:
+            highest = highest.unionByName(earlier.select(F.col("max_id").alias("m")))
+        base = highest.agg(F.max("m").alias("max_id"))
+        new = maintenance._new_cases_from_inserts(maintenance.assign_case_ids(base.select(F.col("max_id").alias("id")),
+                                                                              inserts), now)
+        write_batch(new, f"{root}/inserts", batch_id)
+        progress = base.unionByName(new.select(F.col("id").alias("max_id"))).agg(F.max("max_id").alias("max_id"))
+        write_batch(progress, f"{root}/progress", batch_id)
     return handle
 
 
-def current_table(spark, root: str) -> DataFrame | None:
-    table = _latest(spark, f"{root}/table", 1 << 62)
-    return None if table is None else table.select(*CASE_COLUMNS)
+def current_table(start: DataFrame, root: str, now) -> DataFrame:
+    """The case table: the starting table merged with every logged batch."""
+    spark = start.sparkSession
+    cases = start.select(*CASE_COLUMNS)
+    deletes = _read_log(spark, f"{root}/deletes")
+    updates = _read_log(spark, f"{root}/updates")
+    inserts = _read_log(spark, f"{root}/inserts")
+    if deletes is not None:
+        cases = maintenance.delete_cases(cases, deletes)
+    if updates is not None:
+        cases = maintenance.update_cases(cases, updates, now)
+    if inserts is not None:
+        cases = cases.unionByName(inserts.select(*CASE_COLUMNS))
+    return cases
 
 
 def run_case_changes(start: DataFrame, requests: DataFrame, root: str, checkpoint: str, now) -> DataFrame:
     from faultline.streaming.common import run_to_end
     run_to_end(requests, case_changes_handler(start, root, now), checkpoint)
-    table = current_table(start.sparkSession, root)
-    return start.select(*CASE_COLUMNS) if table is None else table
-
-
+    return current_table(start, root, now)
