@@ -107,3 +107,25 @@ def test_quarantine_accounts_for_every_row(spark, sf_odd, scratch):
     kept = _kept(spark, scratch, sf_odd, 3)
     quarantined = spark.read.parquet(f"{scratch}/q/stage1").count() + spark.read.parquet(f"{scratch}/q/stage2").count()
     assert kept.count() + quarantined == complaint_records(spark, sf_odd).count()
+
+
+def test_case_changes_restart_adds_nothing(spark, sf_small, scratch):
+    import datetime as dt
+
+    from faultline.sources.tables import case_records, read_table
+    from faultline.streaming.case_changes import run_case_changes, tag_requests
+
+    now = dt.datetime(2025, 1, 1)
+    streams = {}
+    for name in ("case_inserts", "case_updates", "case_deletes"):
+        table = read_table(spark, sf_small, name)
+        table.write.parquet(f"{scratch}/{name}")
+        streams[name] = spark.readStream.schema(table.schema).parquet(f"{scratch}/{name}")
+
+    def run():
+        requests = tag_requests(streams["case_inserts"], streams["case_updates"], streams["case_deletes"])
+        return rows_of_spark(run_case_changes(case_records(spark, sf_small), requests, f"{scratch}/cc",
+                                              f"{scratch}/ck", now))
+
+    first = run()
+    assert run() == first
