@@ -65,7 +65,10 @@ def assign_case_ids(cases: DataFrame, inserts: DataFrame) -> DataFrame:
     return dense_sequence(valid, order, highest_id(cases))
 
 
-def _new_cases_from_inserts(numbered: DataFrame, now) -> DataFrame:
+def new_cases_from_inserts(numbered: DataFrame, now) -> DataFrame:
+    """Case rows for numbered insert requests: no complaint number, the day
+    parsed, status pending unless sent, no remark, the operator (or
+    ``system``) as creator, and both timestamps ``now``."""
     return numbered.select(
         "id", F.lit(None).cast("string").alias("complaint_no"),
         "brand", "series", "model", "description", "problem_category", "problem_type",
@@ -78,7 +81,7 @@ def _new_cases_from_inserts(numbered: DataFrame, now) -> DataFrame:
 
 def insert_cases(cases: DataFrame, inserts: DataFrame, now) -> DataFrame:
     """Existing cases plus one new case per valid insert request."""
-    new = _new_cases_from_inserts(assign_case_ids(cases, inserts), now)
+    new = new_cases_from_inserts(assign_case_ids(cases, inserts), now)
     return cases.select(*CASE_COLUMNS).unionByName(new)
 
 
@@ -133,7 +136,7 @@ def apply_case_changes(cases: DataFrame, inserts: DataFrame, updates: DataFrame,
     cases; inserts take ids above every id of the starting table.
     """
     kept = update_cases(delete_cases(cases, deletes), updates, now)
-    new = _new_cases_from_inserts(assign_case_ids(cases, inserts), now)
+    new = new_cases_from_inserts(assign_case_ids(cases, inserts), now)
     return kept.unionByName(new)
 
 

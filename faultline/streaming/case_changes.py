@@ -70,7 +70,7 @@ def case_changes_handler(start: DataFrame, root: str, now):
         if earlier is not None:
             highest = highest.unionByName(earlier.select(F.col("max_id").alias("m")))
         base = highest.agg(F.max("m").alias("max_id"))
-        new = maintenance._new_cases_from_inserts(maintenance.assign_case_ids(base.select(F.col("max_id").alias("id")),
+        new = maintenance.new_cases_from_inserts(maintenance.assign_case_ids(base.select(F.col("max_id").alias("id")),
                                                                               inserts), now)
         write_batch(new, f"{root}/inserts", batch_id)
         progress = base.unionByName(new.select(F.col("id").alias("max_id"))).agg(F.max("max_id").alias("max_id"))
