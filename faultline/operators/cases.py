@@ -163,3 +163,20 @@ def cases_vs_complaints(clean: DataFrame, cases: DataFrame) -> DataFrame:
                     F.coalesce("case_cnt", zero).alias("case_cnt"),
                     F.coalesce("unsynced_cnt", zero).alias("unsynced_cnt"))
             .withColumn("diff", F.col("case_cnt") - F.col("clean_cnt")))
+
+
+def case_sync_lag(cases: DataFrame) -> DataFrame:
+    """Per brand, whole days from a synced case's complaint day to its
+    creation: cases counted, mean, exact median and largest lag. Only cases
+    with a complaint number, a complaint day and a creation time count."""
+    from faultline.operators.stats import exact_median_by
+
+    lag = F.floor((F.unix_micros("created_at") - F.unix_micros(F.to_timestamp("complaint_date")))
+                  / F.lit(86_400_000_000)).cast("bigint")
+    lags = (cases.filter(F.col("complaint_no").isNotNull() & F.col("complaint_date").isNotNull()
+                         & F.col("created_at").isNotNull())
+            .select("brand", lag.alias("lag_days")))
+    summary = lags.groupBy("brand").agg(F.count(F.lit(1)).alias("cases"), F.avg("lag_days").alias("mean_days"),
+                                        F.max("lag_days").alias("max_days"))
+    medians = exact_median_by(lags, "brand", "lag_days").select("brand", F.col("median").alias("median_days"))
+    return summary.join(medians, "brand").select("brand", "cases", "mean_days", "median_days", "max_days")

@@ -27,6 +27,15 @@ def brand_profile(clean: DataFrame) -> DataFrame:
                  F.count_distinct("problem_type").alias("problem_type_count")))
 
 
+def series_profile(clean: DataFrame) -> DataFrame:
+    """Per series (NULL series one group): rows, distinct brands and distinct
+    non-NULL problem types; shows which series names span several brands."""
+    return (clean.groupBy(F.col("series").alias("name"))
+            .agg(F.count(F.lit(1)).alias("cnt"),
+                 F.count_distinct("brand").alias("brand_count"),
+                 F.count_distinct("problem_type").alias("problem_type_count")))
+
+
 def series_counts(clean: DataFrame) -> DataFrame:
     """Rows per series; the same series name under two brands is one row."""
     return count_by(clean, "series")

@@ -8,6 +8,7 @@ tables); the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultline.operators import cleaning, ranking, rollups
 from faultline.plans.common import stored_cleaned, store_cleaned, write_rollup
@@ -168,6 +169,20 @@ brand_category_counts = _rollup_job("brand_category_counts")
 daily_trend = _rollup_job("daily_trend")
 
 
+SERIES_PROFILE_SQL = CLEANED_CTE + """
+SELECT series AS name, count(*) AS cnt, count(DISTINCT brand) AS brand_count,
+       count(DISTINCT problem_type) AS problem_type_count
+FROM clean GROUP BY series
+"""
+
+
+def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: complaints, distinct brands and distinct problem types,
+    largest first."""
+    return rollups.series_profile(stored_cleaned(spark, data_dir)).orderBy(
+        F.col("cnt").desc(), F.col("name").asc_nulls_last())
+
+
 def dimension_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of groups in each of the six rollups."""
     return rollups.dimension_summary(stored_cleaned(spark, data_dir))

@@ -192,6 +192,17 @@ GROUP BY brand, bucket
 """
 
 
+CASE_SYNC_LAG_SQL = """
+SELECT brand, count(*) AS cases, avg(lag_days) AS mean_days, median(lag_days) AS median_days, max(lag_days) AS max_days
+FROM (SELECT brand,
+             CAST(floor((epoch_us(created_at) - epoch_us(CAST(complaint_date AS TIMESTAMP))) / 86400000000) AS BIGINT)
+               AS lag_days
+      FROM case_records
+      WHERE complaint_no IS NOT NULL AND complaint_date IS NOT NULL AND created_at IS NOT NULL)
+GROUP BY brand
+"""
+
+
 def resolve_now(spark: SparkSession) -> Column:
     """The job's ``now``: the ``spark.faultline.now`` setting when given (for
     repeatable runs), else the query's current timestamp."""
@@ -360,3 +371,8 @@ def update_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened to each update and delete request of the batch."""
     _, updates, deletes = _requests(spark, data_dir)
     return maintenance.update_request_outcomes(case_records(spark, data_dir), updates, deletes)
+
+
+def case_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, days from complaint day to case creation for synced cases."""
+    return case_ops.case_sync_lag(case_records(spark, data_dir))

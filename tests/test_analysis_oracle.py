@@ -22,6 +22,7 @@ CASES = [
     ("category_share", analysis.CATEGORY_SHARE_SQL),
     ("type_pareto", analysis.TYPE_PARETO_SQL),
     ("rejected_complaints", analysis.REJECTED_COMPLAINTS_SQL),
+    ("series_profile", analysis.SERIES_PROFILE_SQL),
 ]
 
 
