@@ -147,6 +147,35 @@ def _report_sql() -> str:
 
 SUMMARY_REPORT_SQL = _BRANDS_CTE + f"SELECT {_report_sql()} AS report"
 
+def _prompt_list_sql(table: str) -> str:
+    return (f"(SELECT coalesce(string_agg(coalesce(name, 'null') || '(' || CAST(cnt AS VARCHAR) || '条) ', '' "
+            f"ORDER BY rank), '') FROM {table} WHERE rank <= 5)")
+
+
+def _prompt_sql() -> str:
+    """The analysis prompt assembled in SQL from the same template pieces."""
+    total = "(SELECT coalesce(CAST(sum(cnt) AS VARCHAR), 'null') FROM profile)"
+    nbrands = "(SELECT CAST(count(*) AS VARCHAR) FROM profile)"
+    nl = " || chr(10) || "
+    return ("'请结合下列投诉统计数据，分析用户提出的问题。'" + nl + "''" + nl + "'## 用户问题：'" + nl
+            + "coalesce(q.query, '')" + nl + "''" + nl + "'## 统计数据：'" + nl
+            + f"'- 投诉总数：' || {total} || ' 条'" + nl
+            + f"'- 品牌数量：' || {nbrands} || ' 个'" + nl
+            + f"'- 投诉最多的五个品牌：' || {_prompt_list_sql('ranked_brands')}" + nl
+            + f"'- 投诉最多的五类问题：' || {_prompt_list_sql('ranked_categories')}" + nl
+            + f"'- 投诉最多的五种问题类型：' || {_prompt_list_sql('ranked_types')}" + nl + "''" + nl
+            + "'请按问题概述、数据解读、可能原因、改进建议四部分作答，约三百字。'")
+
+
+QUESTION_PROMPTS_SQL = _BRANDS_CTE + f"""
+, prompts AS (SELECT q.question_id, {_prompt_sql()} AS prompt FROM questions q)
+SELECT question_id, prompt,
+       to_json({{'model': '{DEFAULT_MODEL}',
+                 'messages': [{{'role': 'system', 'content': {_sql_text(reports.SYSTEM_MESSAGE)}}},
+                              {{'role': 'user', 'content': prompt}}]}}) AS request_json
+FROM prompts
+"""
+
 RESOLVE_ANSWERS_SQL = _BRANDS_CTE + f"""
 , report AS (SELECT {_report_sql()} AS report)
 SELECT q.question_id,
