@@ -179,6 +179,17 @@ SELECT (SELECT coalesce(max(id), 0) FROM case_records) + row_number() OVER (ORDE
        CAST(NULL AS VARCHAR) AS remark, CAST(NULL AS VARCHAR) AS created_by, {{now}} AS created_at, {{now}} AS updated_at
 FROM missing
 """
+# Counts of a change batch; ``now`` only marks rows whose fields changed,
+# so any instant later than every stored timestamp gives the same counts.
+CASE_CHANGE_SUMMARY_SQL = ("WITH remaining AS (SELECT * FROM case_records WHERE id NOT IN (SELECT id FROM case_deletes)), "
+                           + _UPDATED.replace("{base}", "remaining").replace("{now}", "TIMESTAMPTZ '9999-12-31 00:00:00+00'")
+                           + ", " + _NEW_INSERTS.replace("{now}", "TIMESTAMPTZ '9999-12-31 00:00:00+00'") + f"""
+SELECT (SELECT count(*) FROM new_cases) AS inserted,
+       (SELECT count(*) FROM updated u JOIN remaining r ON r.id = u.id
+        WHERE u.updated_at IS DISTINCT FROM r.updated_at) AS updated,
+       (SELECT count(*) FROM case_records WHERE id IN (SELECT id FROM case_deletes)) AS deleted,
+       (SELECT count(*) FROM ({VALIDATE_CASE_BATCH_SQL})) AS rejected
+""")
 CASE_BACKLOG_AGING_SQL_TEMPLATE = f"""
 SELECT brand, bucket, count(*) AS cases, min(created_at) AS oldest FROM (
   SELECT brand, created_at,
