@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.store import documents, stored
+from faultline.llm.store import documents
 from faultline.llm.words import SPACES
 from faultline.sources.tables import read_table
 
@@ -27,8 +27,9 @@ SAMPLE_ROWS = 20_000
 TREES = 200
 TREE_ROWS = 256
 DEPTH = 8
-#: The share of good labelled documents that the threshold may reject.
-GOOD_REJECTED = 0.005
+#: Rejecting a share of the good labelled documents is so many times worse than
+#: keeping the same share of the bad ones.
+GOOD_WEIGHT = 20
 LEAST_WORDS = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -66,20 +67,6 @@ def statistics(text: str | None) -> tuple[list[int], list[float]]:
     return [len(words), chars, symbols, duplicates, repeats], [round(rate, 1) for rate in rates]
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id with its counts and an array of its rates."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [statistics(text.as_py()) for text in batch["text"]]
-            counts = np.array([c for c, _ in found], np.int64).reshape(-1, len(COUNTS))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c) for c in counts.T),
-                                              pa.array([r for _, r in found], pa.list_(pa.float64()))],
-                                             names=["doc_id", *COUNTS, "rates"])
-
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, " + ", ".join(f"{c} long" for c in COUNTS) + ", rates array<double>"
-    return docs.select("doc_id", "text").mapInArrow(measure, schema)
-
-
 def expected_path(n: np.ndarray) -> np.ndarray:
     """Mean path length of an unsuccessful search among n rows."""
     n = np.maximum(n, 2).astype(float)
@@ -130,15 +117,62 @@ class Forest:
         return 2 ** (-total / len(self.feature) / expected_path(np.array(TREE_ROWS)))
 
 
-def best_threshold(good: np.ndarray, bad: np.ndarray, good_rejected: float = GOOD_REJECTED) -> float:
-    """The anomaly above which documents go: at most ``good_rejected`` of the
-    good ones lie above it. Without bad ones to reject, nothing goes."""
+def best_threshold(good: np.ndarray, bad: np.ndarray, good_weight: float = GOOD_WEIGHT) -> float:
+    """The anomaly above which documents go, midway between the last value kept
+    and the first bad one caught. If no cut is worth its good documents, or one
+    kind is missing, nothing goes."""
     if not len(good) or not len(bad):
         return np.inf
-    limit = np.sort(good)[::-1][int(good_rejected * len(good))]
-    above = bad[bad > limit]
-    # Midway between the last good document kept and the first bad one caught.
-    return float((limit + above.min()) / 2) if len(above) else np.inf
+    good, bad, cuts = np.sort(good), np.sort(bad), np.unique(np.append(good, bad))
+    above = lambda kind: 1 - np.searchsorted(kind, cuts, "right") / len(kind)
+    gain = above(bad) - good_weight * above(good)
+    best = int(gain.argmax())
+    return float((cuts[best] + bad[bad > cuts[best]].min()) / 2) if gain[best] > 0 else np.inf
+
+
+@dataclass
+class Rules:
+    """The fixed rules, and the forest's where there is one."""
+
+    forest: Forest | None
+    threshold: float
+
+    @classmethod
+    def learn(cls, docs: DataFrame, labels: DataFrame) -> Rules:
+        """From a bounded sample of labelled documents that pass the fixed rules."""
+        known = (labels.filter("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
+                 .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
+        known = known.select(F.col("doc_id").alias("known_id"), "quality")
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts, rates, failed = statistics_of(batch["text"])
+                yield pa.RecordBatch.from_arrays([batch["quality"].filter(pa.array(~failed)), pa.array(rates[~failed].tolist(), pa.list_(pa.float64()))],
+                                                 names=["quality", "rates"])
+
+        sample = (docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("known_id"))
+                  .select(F.col("quality").cast("int"), "text").mapInArrow(measure, "quality int, rates array<double>")
+                  .orderBy("quality", "rates").toArrow())
+        rates = np.array(sample["rates"].to_pylist(), float).reshape(-1, len(RATES))
+        good = np.array(sample["quality"].to_pylist(), int) == 1
+        if not good.any():
+            return cls(None, np.inf)
+        forest = Forest.grow(rates[good])
+        return cls(forest, best_threshold(forest.anomaly(rates[good]), forest.anomaly(rates[~good])))
+
+    def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Counts, whether the fixed rules fail, anomaly, and whether it stays."""
+        counts, rates, failed = statistics_of(texts)
+        anomaly = self.forest.anomaly(rates) if self.forest else np.zeros(len(rates))
+        return counts, failed, anomaly, ~failed & (anomaly <= self.threshold)
+
+
+def statistics_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts and rates of each text, and whether the fixed rules reject it."""
+    found = [statistics(text.as_py()) for text in texts]
+    counts = np.array([c for c, _ in found], np.int64).reshape(-1, len(COUNTS))
+    failed = (counts[:, 0] < LEAST_WORDS) | (100 * counts[:, 4] > 50 * counts[:, 0])
+    return counts, np.array([r for _, r in found], float).reshape(-1, len(RATES)), failed
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -148,34 +182,28 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     doc_id and quality (1 good, 0 bad, null unknown); without both kinds only
     the fixed rules apply. Repeated rows are judged alike; no rows give no rows.
     """
-    measured = stored(with_statistics(docs), "document-statistics")
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = measured.withColumn("base_failed", failed)
-    sample = (measured.filter(~failed).select("doc_id", "rates")
-              .join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).toArrow())
-    rates = np.array(sample["rates"].to_pylist(), float).reshape(-1, len(RATES))
-    good = np.array(sample["quality"].to_pylist(), int) == 1
-    forest = Forest.grow(rates[good]) if good.any() else None
-    threshold = best_threshold(forest.anomaly(rates[good]), forest.anomaly(rates[~good])) if forest else np.inf
+    rules = Rules.learn(docs, labels)
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array(batch["rates"].to_pylist(), float).reshape(-1, len(RATES))
-            anomaly = forest.anomaly(rows) if forest else np.zeros(len(rows))
-            kept = ~np.array(batch["base_failed"].to_pylist(), bool) & (anomaly <= threshold)
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(anomaly), pa.array(kept)],
-                                             names=[*names, "anomaly", "kept"])
+            counts, failed, anomaly, kept = rules.apply(batch["text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, (*counts.T, failed, anomaly, kept))],
+                                             names=["doc_id", *COUNTS, "base_failed", "anomaly", "kept"])
 
-    names = ["doc_id", *COUNTS, "base_failed"]
-    kinds = dict(measured.dtypes)
-    return measured.mapInArrow(verdicts, ", ".join(f"{c} {kinds[c]}" for c in names) + ", anomaly double, kept boolean")
+    counts = ", ".join(f"{c} long" for c in COUNTS)
+    return docs.select("doc_id", "text").mapInArrow(
+        verdicts, f"doc_id {dict(docs.dtypes)['doc_id']}, {counts}, base_failed boolean, anomaly double, kept boolean")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
-    kept = judge(docs, labels).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    rules = Rules.learn(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(rules.apply(batch["text"])[3]))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

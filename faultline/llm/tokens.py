@@ -23,6 +23,11 @@ _OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\
 _LONG_RUNS = (b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\r", b"\x0b", b"\x0c", b"\0")
 
 
+_LETTERS = re.compile(r" ?[A-Za-z]+")
+#: How vocabularies spell a word of plain letters, with or without a space before.
+_SPELLINGS = (lambda word: word.replace(" ", "\u0120"), lambda word: word.strip().lower())
+
+
 def cut(data: bytes) -> list[bytes]:
     """The pieces of a text that can be encoded one by one."""
     if not data.isascii() and _OTHER_SPACE.search(data):
@@ -49,6 +54,13 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.ids: dict[bytes, bytes] = {}
+        # Plain words go straight to the vocabulary's merges if that gives the same ids.
+        probes = ["the", " The", " zqxj", "Spelling"]
+        self.spell = next((spell for spell in _SPELLINGS if all(
+            self._merge(spell(word)) == self.tokenizer.encode(word, add_special_tokens=False).ids for word in probes)), None)
+
+    def _merge(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     def pieces(self, texts: Iterable[str | None]) -> Iterator[tuple[list[bytes], list[bytes]]]:
         """For each text, in order, its pieces and each piece's ids as 32-bit
@@ -67,9 +79,15 @@ class Encoder:
     def _look_up(self, group: list[list[bytes]]) -> Iterator[tuple[list[bytes], list[bytes]]]:
         if len(self.ids) > CACHED_PIECES:
             self.ids.clear()
-        new = list(set().union(*group).difference(self.ids))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
-            self.ids[piece] = array("I", found.ids).tobytes()
+        others = []
+        for piece in set().union(*group).difference(self.ids):
+            word = piece.decode()
+            if self.spell and _LETTERS.fullmatch(word):
+                self.ids[piece] = array("I", self._merge(self.spell(word))).tobytes()
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.ids[word.encode()] = array("I", found.ids).tobytes()
         for pieces in group:
             yield pieces, list(map(self.ids.__getitem__, pieces))
 
