@@ -14,11 +14,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 8_000_000
 LEAST_BLOCKS = 16
+#: Texts are shuffled more than once, so they are worth some effort to compress.
+TEXT_LEVEL = 6
 
 ASKED = "block long, bucket long, keys binary, counts binary"
 ANSWERED = "block long, totals binary, bucket long"
@@ -45,7 +48,7 @@ def in_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> tuple[DataFram
 
 def _compress(table: pa.Table) -> bytes:
     out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", TEXT_LEVEL))) as writer:
         writer.write_table(table.combine_chunks())
     return out.getvalue().to_pybytes()
 
@@ -57,14 +60,14 @@ def block_docs(rows: pa.Table) -> pa.Table:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Bytes of unsigned integers, grouped by significance: the high bytes of
-    small values are runs of zeros, which the shuffle's compression removes."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Unsigned integers, compressed: their bytes are grouped by significance, so
+    that the high bytes of small values are runs of zeros."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
 
 
 def ask(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int, note: bytes | None = None) -> pa.Table:

@@ -52,11 +52,11 @@ def shingles(texts: pa.ChunkedArray, size: int = SHINGLE) -> tuple[np.ndarray, n
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, own, digest (of the set), shingles (the set, as sorted
+    """doc_id, n_shingles, own, least, digest (of the set), shingles (the set, as sorted
     64-bit names) and regions (the rare sequences through which an alike
     document would be met). The last two are null where every such sequence
-    occurs in no other document, which rules out links. own counts those of the
-    set that occur in no other document."""
+    occurs in no other document, which rules out links. least is the lowest number
+    of documents that hold a sequence of the set, and own how many it is true of."""
     blocks, n = in_blocks(docs.select("doc_id", "text"))
 
     def keys(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -74,15 +74,17 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             # An alike document has all but these many of the sequences, so one of the rarest.
             rare = np.lexsort((mine, spread[a:b]))[:b - a - -(-PERCENT * (b - a) // 100) + 1]
             rare = rare[spread[a:b][rare] > 1]
-            out.append((b - a, int((spread[a:b] == 1).sum()), hashlib.blake2b(mine.tobytes(), digest_size=16).digest(),
+            least = int(spread[a:b].min()) if b > a else 0
+            out.append((b - a, int((spread[a:b] == least).sum()), least, hashlib.blake2b(mine.tobytes(), digest_size=16).digest(),
                         mine.tobytes() if len(rare) else None, mine[rare].view(np.int64) if len(rare) else None))
-        sizes, own, digests, sets, regions = zip(*out)
-        return pa.table({"doc_id": docs["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "own": pa.array(own, pa.int64()), "digest": pa.array(digests, pa.binary()),
+        sizes, own, least, digests, sets, regions = zip(*out)
+        return pa.table({"doc_id": docs["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "own": pa.array(own, pa.int64()),
+                         "least": pa.array(least, pa.int64()), "digest": pa.array(digests, pa.binary()),
                          "shingles": pa.array(sets, pa.binary()), "regions": pa.array(regions, pa.list_(pa.int64()))})
 
     totals = count_over_corpus(blocks, n, keys)
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        describe, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, own long, digest binary, shingles binary, regions array<long>")
+        describe, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, own long, least long, digest binary, shingles binary, regions array<long>")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -124,17 +126,20 @@ def links_between(sets: DataFrame) -> DataFrame:
                           "jaccard-distances")
         found = measured.filter(close).select("a", "b")
         links = found if links is None else links.unionByName(found)
-        away = measured.select(F.col("a").alias("id"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("total")).alias("away"))
+        away = measured.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "shared",
+                               (1 - F.col("shared") / F.col("total")).alias("away"))
         # The pivot has met everyone in its region and leaves it.
         members = stored(_grouped(met.filter("id != pivot").select("id", "n", "own", "region", "pivot")
-                                  .join(away, ["id", "pivot"]).select("id", "n", "own", "region", "away"), links), "jaccard-regions")
+                                  .join(away, ["id", "pivot"]).select("id", "n", "own", "region", "shared", "away"), links), "jaccard-regions")
     radius = 1 - PERCENT / 100 + 1e-9
     other = members.select(*(F.col(c).alias(f"other_{c}") for c in members.columns))
+    # Two sets share at most what both share with the pivot, and of the rest no
+    # sequence that is one document's own.
+    rest_of = lambda side: F.col(f"{side}n") - F.col(f"{side}shared") - F.col(f"{side}own")
+    common = F.least("shared", "other_shared") + F.least(rest_of(""), rest_of("other_"))
     apart = ((F.col("region") == F.col("other_region")) & (F.col("id") < F.col("other_id")) & (F.col("group") != F.col("other_group"))
              & (F.abs(F.col("away") - F.col("other_away")) <= radius)
-             # No sequence of a document's own is shared, and each one widens the union.
-             & (100 * F.least(F.col("n") - F.col("own"), F.col("other_n") - F.col("other_own"))
-                >= PERCENT * F.greatest(F.col("n") + F.col("other_own"), F.col("other_n") + F.col("own"))))
+             & (100 * common >= PERCENT * (F.col("n") + F.col("other_n") - common)))
     rest = members.join(other, apart).select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
     return links.unionByName(distances(stored(rest, "jaccard-pairs"), sets).filter(close).select("a", "b"))
 
@@ -149,8 +154,10 @@ def group_similar(docs: DataFrame) -> DataFrame:
     no rows.
     """
     sets = stored(shingle_sets(docs), "shingle-sets")
+    # Sequences that only the copies of a set hold are its own.
+    own = F.when(F.count("*") == F.first("least"), F.first("own")).otherwise(0)
     nodes = stored(sets.filter("regions is not null and doc_id is not null").groupBy("digest")
-                   .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("own").alias("own"),
+                   .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), own.alias("own"),
                         F.first("shingles").alias("shingles"),
                         F.first("regions").alias("regions")), "distinct-shingle-sets")
     links = stored(links_between(nodes.select("id", "n", "own", "shingles", "regions")), "jaccard-links")

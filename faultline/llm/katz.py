@@ -55,8 +55,8 @@ class Pairs:
         word = np.insert(words.names(), ends, END)
         doc = np.insert(words.text, ends, np.arange(len(docs)))
         previous = np.append(END, word[:-1])
-        # Within one preceding word's successors, forty bits tell words apart.
-        after = join_names(previous, word) >> np.uint64(24)
+        # Among the successors of one word, 32 bits tell words apart.
+        after = (join_names(previous, word) >> np.uint64(32)).astype(np.uint32)
         order = np.lexsort((after, previous))
         fresh = np.append(True, (previous[order][1:] != previous[order][:-1]) | (after[order][1:] != after[order][:-1]))[:len(order)]
         token = np.empty(len(order), np.int64)
@@ -103,7 +103,7 @@ def _count_pairs(asked: pa.Table) -> pa.Table:
         words, successors = np.cumsum(unpack(row["before"], np.uint64), dtype=np.uint64), unpack(row["successors"], np.uint32)
         parts.append(words)
         before.append(np.repeat(words, successors))
-        after.append(unpack(row["after"], np.uint64))
+        after.append(unpack(row["after"], np.uint32))
         counts.append(unpack(row["counts"], np.uint32))
         known.append(unpack(row["after_counts"], np.uint32))
     sizes = [len(x) for x in after]
