@@ -132,6 +132,7 @@ def links_between(sets: DataFrame) -> DataFrame:
         members = stored(_grouped(met.filter("id != pivot").select("id", "n", "own", "region", "pivot")
                                   .join(away, ["id", "pivot"]).select("id", "n", "own", "region", "shared", "away"), links), "jaccard-regions")
     radius = 1 - PERCENT / 100 + 1e-9
+    members = members.join(sets.select("id", "regions"), "id")
     other = members.select(*(F.col(c).alias(f"other_{c}") for c in members.columns))
     # Two sets share at most what both share with the pivot, and of the rest no
     # sequence that is one document's own.
@@ -139,7 +140,9 @@ def links_between(sets: DataFrame) -> DataFrame:
     common = F.least("shared", "other_shared") + F.least(rest_of(""), rest_of("other_"))
     apart = ((F.col("region") == F.col("other_region")) & (F.col("id") < F.col("other_id")) & (F.col("group") != F.col("other_group"))
              & (F.abs(F.col("away") - F.col("other_away")) <= radius)
-             & (100 * common >= PERCENT * (F.col("n") + F.col("other_n") - common)))
+             & (100 * common >= PERCENT * (F.col("n") + F.col("other_n") - common))
+             # A pair that shares several regions is joined in the first of them alone.
+             & (F.col("region") == F.array_min(F.array_intersect("regions", "other_regions"))))
     rest = members.join(other, apart).select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
     return links.unionByName(distances(stored(rest, "jaccard-pairs"), sets).filter(close).select("a", "b"))
 
