@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A day written as 4-digit year, 1-2 digit month and 1-2 digit day.
-YMD_LOOSE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-YMD_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YMD_SLASHED = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
-YMD_WITH_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+YMD_LOOSE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+YMD_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+YMD_SLASHED = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
+YMD_WITH_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:

@@ -10,6 +10,8 @@ lineage short: a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from faultline.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns src, dst);
     the component is the smallest node id reachable from the node.
 
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
             .checkpoint(eager=True))
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         stepped = (labels.join(offers, "node", "left")

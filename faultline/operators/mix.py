@@ -109,8 +109,8 @@ def category_mix_vectors(pairs: DataFrame, min_rows: int = 50) -> DataFrame:
                     .alias("mix")))
 
 
-def brand_problem_clusters(pairs: DataFrame, k: int = 6, min_rows: int = 50, seed: int = 7) -> DataFrame:
-    """Cluster brands by category mix with k-means (Spark ML).
+def brand_problem_clusters(pairs: DataFrame, k: int = 6, min_rows: int = 1, seed: int = 7) -> DataFrame:
+    """Cluster all brands by category mix with k-means (Spark ML).
 
     Output: brand, cluster, rows, and the cluster's leading category (the
     category with the largest share in the cluster centre).
@@ -119,6 +119,8 @@ def brand_problem_clusters(pairs: DataFrame, k: int = 6, min_rows: int = 50, see
     from pyspark.ml.functions import array_to_vector
 
     vectors = category_mix_vectors(pairs, min_rows).withColumn("features", array_to_vector("mix"))
+    if vectors.isEmpty():
+        return vectors.select("brand", F.lit(0).alias("cluster"), "rows", F.lit("").alias("leading_category"))
     model = KMeans(k=k, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).select("brand", "rows", F.col("cluster").cast("int").alias("cluster"))
     cats = pairs.select("problem_category").distinct().agg(F.sort_array(F.collect_list("problem_category")).alias("cats"))

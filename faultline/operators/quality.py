@@ -30,7 +30,7 @@ def data_quality_profile(records: DataFrame) -> DataFrame:
     def weighted(cond):
         return F.sum(F.when(cond, n).otherwise(zero)).cast("bigint")
 
-    return (values.groupBy("column_name")
+    counted = (values.groupBy("column_name")
             .agg(F.sum("n").cast("bigint").alias("rows"),
                  weighted(v.isNull()).alias("null_cnt"),
                  weighted(v == "").alias("empty_cnt"),
@@ -38,6 +38,11 @@ def data_quality_profile(records: DataFrame) -> DataFrame:
                  weighted(is_padded(v)).alias("padded_cnt"),
                  F.max(F.char_length(v)).cast("bigint").alias("max_chars"),
                  F.count(v).alias("distinct_cnt")))
+    # An empty table still has its columns.
+    every = records.sparkSession.createDataFrame([(c,) for c in RECORD_COLUMNS], "column_name string")
+    zeros = [c for c in counted.columns if c not in ("column_name", "max_chars")]
+    return every.join(counted, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, zero).cast("bigint").alias(c) if c in zeros else F.col(c) for c in counted.columns[1:]])
 
 
 def date_format_audit(records: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ variant functions, never by hand.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,18 +23,37 @@ REPORT_SEPARATOR = "、"
 
 STAT_LIST_TYPE = "array<struct<name:string,cnt:bigint>>"
 
-# System message sent with every analysis request.
-SYSTEM_MESSAGE = "你是一名汽车投诉数据分析顾问。"
+# The system message of every analysis request.
+SYSTEM_MESSAGE = "回答只用给出的数字；数字不够时，说明还缺什么。"
+
+# The local report, piece by piece: {total} and {brands} are the two totals,
+# {name} and {cnt} the leading brand, {list} the leading categories. Its reader
+# has the numbers but not their limits, so the closing section names those.
+REPORT_OVERVIEW = "# 投诉简报\n\n## 规模\n\n| 有效记录 | 出现的品牌 |\n| --- | --- |\n| {total} | {brands} |\n\n"
+REPORT_BRANDS = "## 记录最多的品牌\n\n"
+REPORT_BRAND = "{name}：{cnt} 条\n"
+REPORT_PROBLEMS = "\n## 记录最多的类别\n\n"
+REPORT_PROBLEM = "{list}\n"
+REPORT_NOTES = """
+## 读数须知
+
+- 条数随在用车辆的多少而变，比较品牌前先除以保有量。
+- 编号相同的记录只算一次；换了编号的转贴仍会重复计入。
+- 缺品牌、类别或日期的记录不在其中，条数因此偏低。
+"""
+
+# What a question's prompt says: the data first, the question last.
+PROMPT = ("清洗后的车辆投诉记录共 {total} 条，分属 {brands} 个品牌。\n品牌（条数）：{top_brands}\n类别（条数）：{top_problems}\n"
+          "细分类型（条数）：{top_types}\n\n分析员的问题：\n{query}")
+
+# Follows the local report when the model call failed.
+FALLBACK_NOTICE = "> 模型没有返回答复，因此给出这份简报。"
 
-# Fixed closing advice of the local report.
-ADVICE_LINES = [
-    "1. 为各品牌设立投诉量预警，单一品牌投诉量短期内明显上升时及时提示。",
-    "2. 对高发问题类型（例如异响、部件开裂）组织供应商质量复查。",
-    "3. 按月整理投诉分析报告，持续跟踪问题走势。",
-]
 
-# Notice appended to the local report when the model call failed.
-FALLBACK_NOTICE = "（模型调用未成功，以下为本地统计分析）"
+def filled(template: str, **values: Column) -> Column:
+    """``template`` with each {name} replaced by the text of a column."""
+    parts = re.split(r"\{(\w+)\}", template)
+    return F.concat(*[values[part] if i % 2 else F.lit(part) for i, part in enumerate(parts)])
 
 
 def _ranked_pairs(k: int) -> Column:
@@ -84,24 +105,19 @@ def _total_text(c: str) -> Column:
 
 
 def summary_report(stats: DataFrame) -> DataFrame:
-    """The local Markdown report: overview, top brand, main problems, advice.
+    """The local Markdown report: totals, leading brand, leading categories, and
+    what the numbers do not show.
 
     The brand and problem sentences are left out when their lists are empty.
     """
     top = F.try_element_at(F.col("top_brands"), F.lit(1))
-    brand_line = F.when(F.size("top_brands") > 0, F.concat(
-        F.lit("投诉数量居首的品牌为 **"), F.coalesce(top["name"], F.lit("null")), F.lit("**，共 "),
-        top["cnt"].cast("string"), F.lit(" 条。\n")))
-    problem_line = F.when(F.size("top_problems") > 0, F.concat(
-        F.lit("投诉较为集中的问题类别有："), report_text(F.col("top_problems")), F.lit("。\n")))
+    brand = F.when(F.size("top_brands") > 0,
+                   filled(REPORT_BRAND, name=F.coalesce(top["name"], F.lit("null")), cnt=top["cnt"].cast("string")))
+    problems = F.when(F.size("top_problems") > 0, filled(REPORT_PROBLEM, list=report_text(F.col("top_problems"))))
     report = F.concat(
-        F.lit("## 汽车投诉数据分析报告\n\n### 一、总体情况\n本期共统计投诉 **"), _total_text("total_complaints"),
-        F.lit("** 条，涉及品牌 **"), _total_text("total_brands"), F.lit("** 个。\n\n"),
-        F.lit("### 二、品牌情况\n"), F.coalesce(brand_line, F.lit("")),
-        F.lit("建议关注投诉较多品牌的售后服务。\n\n"),
-        F.lit("### 三、主要问题\n"), F.coalesce(problem_line, F.lit("")),
-        F.lit("建议针对高发问题开展专项质量改进。\n\n"),
-        F.lit("### 四、改进建议\n"), F.lit("\n".join(ADVICE_LINES) + "\n"))
+        filled(REPORT_OVERVIEW, total=_total_text("total_complaints"), brands=_total_text("total_brands")),
+        F.lit(REPORT_BRANDS), F.coalesce(brand, F.lit("")), F.lit(REPORT_PROBLEMS), F.coalesce(problems, F.lit("")),
+        F.lit(REPORT_NOTES))
     return stats.select(report.alias("report"))
 
 
@@ -118,13 +134,8 @@ def question_prompts(questions: DataFrame, stats: DataFrame, model: str) -> Data
         prompt_text(F.col("top_types")).alias("_types"),
         _total_text("total_complaints").alias("_total"),
         _total_text("total_brands").alias("_nbrands"))
-    prompt = F.concat(
-        F.lit("请结合下列投诉统计数据，分析用户提出的问题。\n\n## 用户问题：\n"), F.coalesce(F.col("query"), F.lit("")),
-        F.lit("\n\n## 统计数据：\n- 投诉总数："), F.col("_total"), F.lit(" 条\n- 品牌数量："), F.col("_nbrands"),
-        F.lit(" 个\n- 投诉最多的五个品牌："), F.col("_brands"),
-        F.lit("\n- 投诉最多的五类问题："), F.col("_problems"),
-        F.lit("\n- 投诉最多的五种问题类型："), F.col("_types"),
-        F.lit("\n\n请按问题概述、数据解读、可能原因、改进建议四部分作答，约三百字。"))
+    prompt = filled(PROMPT, total=F.col("_total"), brands=F.col("_nbrands"), top_brands=F.col("_brands"),
+                    top_problems=F.col("_problems"), top_types=F.col("_types"), query=F.coalesce(F.col("query"), F.lit("")))
     with_prompt = (attach_scalars(questions, snippets)
                    .select("question_id", prompt.alias("prompt")))
     body = F.struct(
@@ -137,7 +148,11 @@ def question_prompts(questions: DataFrame, stats: DataFrame, model: str) -> Data
 def reply_content(body: Column) -> Column:
     """The reply text at ``choices[0].message.content`` when the body is JSON
     and that value is a string (escapes decoded); otherwise the raw body."""
-    parsed = F.try_parse_json(body)
+    # The parser ignores what follows the first value. A body is JSON as a whole if it
+    # still parses inside an array and inside an object.
+    whole = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull())
+    parsed = F.when(whole, F.try_parse_json(body))
     path = "$.choices[0].message.content"
     is_text = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == "STRING"
     return F.when(is_text, F.try_variant_get(parsed, path, "string")).otherwise(body)

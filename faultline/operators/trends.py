@@ -129,23 +129,23 @@ def category_month_pivot(clean: DataFrame, months: list[str]) -> DataFrame:
 FORECAST_SCHEMA = "brand string, day date, forecast double"
 
 
-def complaint_volume_forecast(clean: DataFrame, brands: int = 5, horizon_days: int = 28,
-                              history_days: int = 182) -> DataFrame:
+def complaint_volume_forecast(clean: DataFrame, last_day: DataFrame, brands: int = 5,
+                              horizon_days: int = 28) -> DataFrame:
     """Daily forecast for the leading brands over the next ``horizon_days``.
 
     Per brand, a least-squares fit of a linear trend plus day-of-week
-    effects over the last ``history_days`` of its zero-filled daily series;
-    forecasts are clipped at zero. Each brand's series is one group of at
-    most ``history_days`` aggregated rows, so the per-group fit stays small
-    whatever the raw volume.
+    effects over its whole zero-filled daily series; forecasts are clipped at
+    zero. ``last_day`` holds one date ``hi``, the day up to which complaints
+    have landed: later complaint days are typing errors and are left out. A
+    brand's series has one row per day whatever the raw volume.
     """
-    dated = with_day(clean)
+    dated = attach_scalars(with_day(clean), last_day).filter(F.col("day") <= F.col("hi")).drop("hi")
     leaders = (dated.groupBy("brand").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("n").desc(), F.col("brand").asc()).limit(brands).select("brand"))
     daily = dated.join(F.broadcast(leaders), "brand").groupBy("brand", "day").agg(F.count(F.lit(1)).alias("cnt"))
-    end = dated.agg(F.max("day").alias("hi"))
-    grid = (attach_scalars(leaders, end)
-            .select("brand", F.explode(F.sequence(F.date_sub("hi", history_days - 1), F.col("hi"))).alias("day")))
+    begins = daily.groupBy("brand").agg(F.min("day").alias("lo"))
+    grid = (attach_scalars(begins, last_day)
+            .select("brand", F.explode(F.sequence("lo", "hi")).alias("day")))
     series = (grid.join(daily, ["brand", "day"], "left")
               .select("brand", "day", F.coalesce("cnt", F.lit(0)).cast("double").alias("cnt")))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import cleaning, ranking, rollups
-from faultline.plans.common import stored_cleaned, store_cleaned, write_rollup
+from faultline.plans.common import data_tag, store_cleaned, stored_cleaned, write_rollup
 from faultline.session import job_dir
 from faultline.sources.tables import complaint_records, raw_records
 
@@ -232,6 +232,6 @@ def rejected_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row removed by cleaning, with its reason, written next to
     the cleaned table as a quarantine table."""
     rejected = cleaning.rejected_records(complaint_records(spark, data_dir))
-    path = f"{job_dir(spark, 'quarantine')}/rejected_complaints"
-    rejected.write.mode("overwrite").parquet(path)
+    path = f"{job_dir(spark, f'cleaned/{data_tag(data_dir)}', fresh=True)}/rejected"
+    rejected.write.parquet(path)
     return spark.read.parquet(path)

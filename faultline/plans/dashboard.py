@@ -3,6 +3,8 @@ prompts and answers, each built on the stored cleaned table."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import ranking, reports, reshape, rollups
@@ -11,7 +13,7 @@ from faultline.plans.common import stored_cleaned
 from faultline.sources.tables import read_table
 
 # Chat model named in request bodies unless another is given.
-DEFAULT_MODEL = "qwen-turbo"
+DEFAULT_MODEL = "default"
 
 _TOP_CELLS_CTE = CLEANED_CTE + """
 , cells AS (
@@ -128,21 +130,25 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
+def _filled_sql(template: str, **values: str) -> str:
+    """``reports.filled`` as an SQL expression."""
+    parts = re.split(r"\{(\w+)\}", template)
+    return " || ".join(values[part] if i % 2 else _sql_text(part) for i, part in enumerate(parts))
+
+
+_TOTAL = "(SELECT coalesce(CAST(sum(cnt) AS VARCHAR), 'null') FROM profile)"
+_BRAND_COUNT = "(SELECT CAST(count(*) AS VARCHAR) FROM profile)"
+
+
 def _report_sql() -> str:
-    """The local report assembled in SQL from the same template pieces."""
-    first = "(SELECT coalesce(name, 'null') || '**，共 ' || CAST(cnt AS VARCHAR) || ' 条。' || chr(10) FROM ranked_brands WHERE rank = 1)"
-    problems = ("(SELECT '投诉较为集中的问题类别有：' || string_agg(coalesce(name, 'null') || '(' || CAST(cnt AS VARCHAR) "
-                "|| '条)', '、' ORDER BY rank) || '。' || chr(10) FROM ranked_categories WHERE rank <= 3)")
-    total = "(SELECT coalesce(CAST(sum(cnt) AS VARCHAR), 'null') FROM profile)"
-    nbrands = "(SELECT CAST(count(*) AS VARCHAR) FROM profile)"
-    advice = _sql_text("\n".join(reports.ADVICE_LINES) + "\n")
-    return (f"'## 汽车投诉数据分析报告' || chr(10) || chr(10) || '### 一、总体情况' || chr(10) || '本期共统计投诉 **' || {total}"
-            f" || '** 条，涉及品牌 **' || {nbrands} || '** 个。' || chr(10) || chr(10)"
-            f" || '### 二、品牌情况' || chr(10) || coalesce('投诉数量居首的品牌为 **' || {first}, '')"
-            f" || '建议关注投诉较多品牌的售后服务。' || chr(10) || chr(10)"
-            f" || '### 三、主要问题' || chr(10) || coalesce({problems}, '')"
-            f" || '建议针对高发问题开展专项质量改进。' || chr(10) || chr(10)"
-            f" || '### 四、改进建议' || chr(10) || {advice}")
+    """The local report as an SQL expression."""
+    brand = _filled_sql(reports.REPORT_BRAND, name="coalesce(name, 'null')", cnt="CAST(cnt AS VARCHAR)")
+    listed = "string_agg(coalesce(name, 'null') || '(' || CAST(cnt AS VARCHAR) || '条)', '、' ORDER BY rank)"
+    return " || ".join([
+        _filled_sql(reports.REPORT_OVERVIEW, total=_TOTAL, brands=_BRAND_COUNT), _sql_text(reports.REPORT_BRANDS),
+        f"coalesce((SELECT {brand} FROM ranked_brands WHERE rank = 1), '')", _sql_text(reports.REPORT_PROBLEMS),
+        f"coalesce((SELECT {_filled_sql(reports.REPORT_PROBLEM, list=listed)} FROM ranked_categories WHERE rank <= 3), '')",
+        _sql_text(reports.REPORT_NOTES)])
 
 
 SUMMARY_REPORT_SQL = _BRANDS_CTE + f"SELECT {_report_sql()} AS report"
@@ -152,23 +158,12 @@ def _prompt_list_sql(table: str) -> str:
             f"ORDER BY rank), '') FROM {table} WHERE rank <= 5)")
 
 
-def _prompt_sql() -> str:
-    """The analysis prompt assembled in SQL from the same template pieces."""
-    total = "(SELECT coalesce(CAST(sum(cnt) AS VARCHAR), 'null') FROM profile)"
-    nbrands = "(SELECT CAST(count(*) AS VARCHAR) FROM profile)"
-    nl = " || chr(10) || "
-    return ("'请结合下列投诉统计数据，分析用户提出的问题。'" + nl + "''" + nl + "'## 用户问题：'" + nl
-            + "coalesce(q.query, '')" + nl + "''" + nl + "'## 统计数据：'" + nl
-            + f"'- 投诉总数：' || {total} || ' 条'" + nl
-            + f"'- 品牌数量：' || {nbrands} || ' 个'" + nl
-            + f"'- 投诉最多的五个品牌：' || {_prompt_list_sql('ranked_brands')}" + nl
-            + f"'- 投诉最多的五类问题：' || {_prompt_list_sql('ranked_categories')}" + nl
-            + f"'- 投诉最多的五种问题类型：' || {_prompt_list_sql('ranked_types')}" + nl + "''" + nl
-            + "'请按问题概述、数据解读、可能原因、改进建议四部分作答，约三百字。'")
-
+_PROMPT = _filled_sql(
+    reports.PROMPT, total=_TOTAL, brands=_BRAND_COUNT, top_brands=_prompt_list_sql("ranked_brands"),
+    top_problems=_prompt_list_sql("ranked_categories"), top_types=_prompt_list_sql("ranked_types"), query="coalesce(q.query, '')")
 
 QUESTION_PROMPTS_SQL = _BRANDS_CTE + f"""
-, prompts AS (SELECT q.question_id, {_prompt_sql()} AS prompt FROM questions q)
+, prompts AS (SELECT q.question_id, {_PROMPT} AS prompt FROM questions q)
 SELECT question_id, prompt,
        to_json({{'model': '{DEFAULT_MODEL}',
                  'messages': [{{'role': 'system', 'content': {_sql_text(reports.SYSTEM_MESSAGE)}}},

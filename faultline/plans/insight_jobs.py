@@ -263,7 +263,11 @@ def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next four weeks of daily complaints for the five leading brands."""
-    return trends.complaint_volume_forecast(_clean(spark, data_dir))
+    from pyspark.sql import functions as F
+
+    from faultline.sources.tables import complaint_records
+    landed = complaint_records(spark, data_dir).agg(F.to_date(F.max("ingested_at")).alias("hi"))
+    return trends.complaint_volume_forecast(_clean(spark, data_dir), landed)
 
 
 def brand_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +286,7 @@ def brand_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_problem_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """k-means clusters of sizeable brands by problem-category mix."""
+    """k-means clusters of all brands by problem-category mix."""
     return mix.brand_problem_clusters(_pairs(spark, data_dir))
 
 

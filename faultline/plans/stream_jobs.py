@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultline.session import job_dir
 from faultline.streaming.brand_counts import run_brand_counts
 from faultline.streaming.clean_ingest import kept_stream, read_kept, run_clean_ingest
-from faultline.streaming.common import record_stream
+from faultline.streaming.common import record_stream, table_pattern
 from faultline.streaming.daily_counts import run_daily_counts
 from faultline.streaming.hourly_volume import run_hourly_volume
 
@@ -64,7 +64,7 @@ FROM dated WHERE day IS NOT NULL GROUP BY day
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return record_stream(spark, data_dir, "complaint_records.parquet", files_per_batch=1)
+    return record_stream(spark, table_pattern(data_dir, "complaint_records"), files_per_batch=1)
 
 
 _KEPT: dict[tuple[str, str], str] = {}
@@ -115,7 +115,7 @@ def hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def _request_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     from faultline.sources.tables import read_table
     schema = read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return spark.readStream.schema(schema).parquet(table_pattern(data_dir, name))
 
 
 def streaming_case_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,12 @@ def read_all(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A pattern that matches only table ``name``. Streams read a folder by its
+    path but a single file only through a pattern; this serves both."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def record_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                   files_per_batch: int | None = None) -> DataFrame:
     """Landing complaint rows as a stream of Parquet files in ``folder``."""

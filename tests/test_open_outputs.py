@@ -29,7 +29,7 @@ def test_brand_variants_match_python(spark, sf_odd):
 
 def test_forecast_shape(spark, sf_small):
     clean = stored_cleaned(spark, sf_small)
-    rows = trends.complaint_volume_forecast(clean, brands=3, horizon_days=14, history_days=60).collect()
+    rows = trends.complaint_volume_forecast(clean, spark.sql("SELECT DATE'2024-06-30' AS hi"), brands=3, horizon_days=14).collect()
     brands = {r["brand"] for r in rows}
     assert len(brands) == 3 and len(rows) == 3 * 14
     assert all(r["forecast"] >= 0 for r in rows)

@@ -54,7 +54,7 @@ def test_empty_statistics(spark):
 
 def test_report_states_facts(spark):
     report = reports.summary_report(_stats(spark)).first()["report"]
-    for fact in ["10", "**A**", "7", "x(6条)、y(4条)"]:
+    for fact in ["| 10 |", "A：7 条", "x(6条)、y(4条)"]:
         assert fact in report
 
 
