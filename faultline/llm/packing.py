@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +33,21 @@ SENTENCE_CUT, WORD_CUT = 8.0, 64.0
 LONG_SENTENCE = SEQUENCE // 4
 #: A task packs a stream each time it has gathered so many tokens.
 STREAM_TOKENS = 1 << 21
-_SENTENCE_END = (b".", b"!", b"?", b'."', b'!"', b'?"', b".)", "。".encode(), "！".encode(), "？".encode())
+_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+_LAST_BYTE = itemgetter(-1)
 _PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 def document_cuts(pieces: list[bytes], ids: list[bytes], longest: int = SEQUENCE) -> tuple[np.ndarray, np.ndarray]:
     """Where a document may be cut, and at what penalty. The end of the
     document, after its end token, is always the last cut and free."""
+    if not ids:
+        return np.ones(1, np.int64), np.zeros(1)
     ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
-    total = int(ends[-1]) + 1 if len(ends) else 1
-    sentence = np.fromiter((p.endswith(_SENTENCE_END) for p in pieces), bool, len(pieces))
-    at = ends[sentence & (ends < total - 1)] if len(ends) else ends
+    total = int(ends[-1]) + 1
+    at = ends[:-1][_ENDS_SENTENCE[np.frombuffer(bytes(map(_LAST_BYTE, pieces)), np.uint8)[:-1]]]
+    if np.diff(at, prepend=0, append=total).max() <= LONG_SENTENCE:
+        return np.append(at, total), np.append(np.full(len(at), SENTENCE_CUT), 0.0)
     bounds = np.concatenate([[0], at, [total]])
     more = []
     for i in np.flatnonzero(np.diff(bounds) > LONG_SENTENCE):
