@@ -155,9 +155,9 @@ class Rules:
                   .orderBy("quality", "rates").toArrow())
         rates = np.array(sample["rates"].to_pylist(), float).reshape(-1, len(RATES))
         good = np.array(sample["quality"].to_pylist(), int) == 1
-        if not good.any():
+        if not len(rates):
             return cls(None, np.inf)
-        forest = Forest.grow(rates[good])
+        forest = Forest.grow(rates)
         return cls(forest, best_threshold(forest.anomaly(rates[good]), forest.anomaly(rates[~good])))
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
