@@ -27,6 +27,8 @@ from faultline.llm.words import join_names, split_words
 #: Pairs seen more often than this keep their full share.
 DISCOUNTED = 5
 FOLDS, HELD_OUT = 7, 2
+#: The larger a block, the fewer blocks ask for the same pair.
+BLOCK_CHARS = 10_000_000
 #: The token that ends every document, and so precedes the first word of one.
 END = np.uint64(0x9D5C0E2F7A3B1C64)
 _PAIRS = "block long, bucket long, before binary, successors binary, after binary, counts binary, after_counts binary"
@@ -171,7 +173,7 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     every word's count and ignores the word before. A null text has only its end;
     without training rows every word is unknown; no rows give no rows.
     """
-    blocks, n = in_blocks(docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned")))
+    blocks, n = in_blocks(docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned")), BLOCK_CHARS)
 
     def words(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         pairs = Pairs.of(docs)
