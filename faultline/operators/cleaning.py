@@ -60,6 +60,19 @@ def dedup_by_key(df: DataFrame, key: str = "complaint_id") -> DataFrame:
     return first_per_key(df, key, order)
 
 
+def repeat_rows(df: DataFrame, times: str, most: int = 10_000) -> DataFrame:
+    """Every row of ``df`` as often as its column ``times`` says, without that
+    column. Runs of at most ``most`` copies are dealt over all tasks, so a row
+    with very many copies neither builds one huge array nor fills one task."""
+    columns = [F.col(c) for c in df.columns if c != times]
+    left = F.col(times) - F.col("_run") * most
+    return (df.filter(F.col(times) > 0)
+            .withColumn("_run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(times) - 1) / most))))
+            .select(*columns, F.least(left, F.lit(most)).cast("int").alias("_length"))
+            .repartition(df.sparkSession.sparkContext.defaultParallelism)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_length")))).select(*columns))
+
+
 def clean_complaints(raw: DataFrame) -> DataFrame:
     """Required-field filter, then one record per complaint id."""
     return dedup_by_key(filter_required(raw.select(*RECORD_COLUMNS)))
@@ -100,8 +113,5 @@ def rejected_records(records: DataFrame) -> DataFrame:
     same = reduce(lambda a, b: a & b,
                   [F.col(c).eqNullSafe(F.col("best").getField(f"v{i}")) for i, c in enumerate(order)])
     repeat = F.when(same, F.col("copies") - 1).otherwise(F.col("copies"))
-    dups = (joined.select(*cols, repeat.alias("n"))
-            .filter(F.col("n") > 0)
-            .withColumn("_r", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
-            .select(*cols, F.lit("duplicate").alias("reason")))
+    dups = repeat_rows(joined.select(*cols, repeat.alias("n")), "n").withColumn("reason", F.lit("duplicate"))
     return invalid.unionByName(dups)

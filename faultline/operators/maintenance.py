@@ -20,7 +20,7 @@ from faultline.schemas import (CASE_COLUMNS, CASE_LENGTH_LIMITS, DEFAULT_OPERATO
                                EDITABLE_COLUMNS, STATUS_PENDING)
 
 
-def _ts(now) -> Column:
+def moment(now) -> Column:
     if now is None:
         return F.current_timestamp()
     return now if isinstance(now, Column) else F.lit(now).cast("timestamp")
@@ -76,7 +76,7 @@ def new_cases_from_inserts(numbered: DataFrame, now) -> DataFrame:
         F.coalesce("status", F.lit(STATUS_PENDING)).alias("status"),
         F.lit(None).cast("string").alias("remark"),
         F.coalesce("operator", F.lit(DEFAULT_OPERATOR)).alias("created_by"),
-        _ts(now).alias("created_at"), _ts(now).alias("updated_at"))
+        moment(now).alias("created_at"), moment(now).alias("updated_at"))
 
 
 def insert_cases(cases: DataFrame, inserts: DataFrame, now) -> DataFrame:
@@ -89,23 +89,26 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     """Per case id, the valid edit request with the highest seq.
 
     ``max_by`` is aggregated partially in every task, so a case edited many
-    times does not concentrate in one task.
+    times does not concentrate in one task. A ``processed_at`` column is
+    carried along.
     """
-    fields = EDITABLE_COLUMNS + ["seq"]
+    fields = EDITABLE_COLUMNS + ["seq"] + [c for c in updates.columns if c == "processed_at"]
     return (valid_only(updates).groupBy("id")
             .agg(F.max_by(F.struct(*fields), "seq").alias("w"))
             .select("id", *[F.col("w").getField(c).alias(f"new_{c}") for c in fields]))
 
 
-def update_cases(cases: DataFrame, updates: DataFrame, now) -> DataFrame:
+def update_cases(cases: DataFrame, updates: DataFrame, now=None) -> DataFrame:
     """Apply the winning edit of each existing case.
 
     An edit replaces all nine editable fields: NULL writes NULL, except that
     status falls back to pending and remark to the empty string. updated_at
-    moves only when some field actually changes.
+    moves only when some field actually changes: to the edit's own
+    ``processed_at`` where the requests have one, else to ``now``.
     """
     w = winning_updates(updates)
     joined = cases.select(*CASE_COLUMNS).join(w, "id", "left")
+    edited_at = F.col("new_processed_at") if "new_processed_at" in w.columns else moment(now)
     matched = F.col("new_seq").isNotNull()
     new_vals = {c: F.col(f"new_{c}") for c in EDITABLE_COLUMNS}
     new_vals["complaint_date"] = parse_day("new_complaint_date")
@@ -117,7 +120,7 @@ def update_cases(cases: DataFrame, updates: DataFrame, now) -> DataFrame:
         if c in new_vals:
             out.append(F.when(matched, new_vals[c]).otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
-            out.append(F.when(matched & changed, _ts(now)).otherwise(F.col(c)).alias(c))
+            out.append(F.when(matched & changed, edited_at).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return joined.select(*out)
@@ -151,7 +154,7 @@ def project_cases(complaints: DataFrame, ids: str = "id", now=None) -> DataFrame
         parse_day("complaint_date").alias("complaint_date"),
         F.lit(STATUS_PENDING).alias("status"), F.lit(None).cast("string").alias("remark"),
         F.lit(None).cast("string").alias("created_by"),
-        _ts(now).alias("created_at"), _ts(now).alias("updated_at"))
+        moment(now).alias("created_at"), moment(now).alias("updated_at"))
 
 
 def sync_cases(cases: DataFrame, clean: DataFrame, now) -> DataFrame:

@@ -12,30 +12,32 @@ def exact_median_by(df: DataFrame, group: str, value: str, num_partitions: int |
     """Per ``group``: ``n`` (non-NULL values) and the exact median of
     ``value`` (the mean of the two middle values for even ``n``).
 
-    Rows are range-partitioned and sorted on (group, value), so a group
-    holding a large share of the rows is spread over many tasks instead of
-    being buffered by one. The partitioning is pinned with a reliable
-    checkpoint (range bounds are sampled and would differ on a retry). Each
-    partition's run of a group is counted; running totals over runs (a
-    handful of rows per group) locate the one or two middle positions, and
-    only those rows are picked out by their row ids.
+    Equal values are counted first, so a value that most rows share is one row.
+    The counts are range-partitioned on (group, value), so a group with very many
+    values is spread over many tasks. The partitioning is pinned with a reliable
+    checkpoint (range bounds are sampled and would differ on a retry). Running
+    totals over each partition's share of a group tell which partitions hold the
+    one or two middle positions; only there are counts added up value by value.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pinned = (df.filter(F.col(value).isNotNull()).select(group, value)
-              .repartitionByRange(n, F.col(group).asc_nulls_last(), F.col(value).asc())
-              .sortWithinPartitions(F.col(group).asc_nulls_last(), F.col(value).asc())
+    pinned = (df.filter(F.col(value).isNotNull()).groupBy(F.col(group).alias("_group"), F.col(value).alias("_value"))
+              .agg(F.count(F.lit(1)).alias("_rows"))
+              .repartitionByRange(n, F.col("_group").asc_nulls_last(), F.col("_value").asc())
               .checkpoint(eager=True))
-    rows = pinned.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
-    runs = rows.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    by_group = Window.partitionBy(group)
-    runs = (runs.withColumn("_before", F.sum("_n").over(by_group.orderBy("_pid")) - F.col("_n"))
-            .withColumn("_total", F.sum("_n").over(by_group)))
-    middle = F.array_distinct(F.array(F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1))
-    targets = (runs.select(group, "_before", "_n", "_first", "_total", F.explode(middle).alias("_k"))
-               .filter((F.col("_k") > F.col("_before")) & (F.col("_k") <= F.col("_before") + F.col("_n")))
-               .select((F.col("_first") + F.col("_k") - F.col("_before") - 1).alias("_rid"),
-                       F.col("_total").alias("n")))
-    picked = rows.join(targets, "_rid")
-    return picked.groupBy(group).agg(F.first("n").alias("n"), F.avg(value).alias("median"))
+    counts = pinned.withColumn("_part", F.spark_partition_id())
+    by_group = Window.partitionBy("_group")
+    shares = (counts.groupBy("_part", "_group").agg(F.sum("_rows").alias("_share"))
+              .withColumn("_before", F.sum("_share").over(by_group.orderBy("_part")) - F.col("_share"))
+              .withColumn("_total", F.sum("_share").over(by_group)))
+    # The middle positions; equal for an odd number of rows.
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    holding = (shares.filter((high > F.col("_before")) & (low <= F.col("_before") + F.col("_share")))
+               .select(F.col("_part").alias("_at"), F.col("_group").alias("_of"), "_before", "_total"))
+    upto = F.sum("_rows").over(Window.partitionBy("_part", "_group").orderBy("_value")) + F.col("_before")
+    middle = (counts.join(holding, (F.col("_part") == F.col("_at")) & F.col("_group").eqNullSafe(F.col("_of")))
+              .withColumn("_upto", upto)
+              .filter((high > F.col("_upto") - F.col("_rows")) & (low <= F.col("_upto"))))
+    return middle.groupBy(F.col("_group").alias(group)).agg(
+        F.first("_total").alias("n"), ((F.min("_value") + F.max("_value")) / 2).alias("median"))

@@ -71,39 +71,45 @@ _KEPT: dict[tuple[str, str], str] = {}
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the continuously cleaned table for ``data_dir``. The stream
+    """Folder of the continuous cleaning of ``data_dir``. The stream
     keeps its checkpoint there, so later calls in the session find nothing
     new to process and downstream jobs share one cleaned stream."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _KEPT:
         root = job_dir(spark, "continuous_cleaning", fresh=True)
-        run_clean_ingest(_records(spark, data_dir), f"{root}/cleaned", f"{root}/quarantine", f"{root}/_ckpt")
-        _KEPT[key] = f"{root}/cleaned"
+        run_clean_ingest(_records(spark, data_dir), f"{root}/cleaned", f"{root}/quarantine", f"{root}/_ckpt",
+                         complete=True)
+        _KEPT[key] = root
     return _KEPT[key]
 
 
-def _kept_stream(spark: SparkSession, table: str) -> DataFrame:
-    return kept_stream(spark, table, files_per_batch=64)
+def _cleaned(root: str) -> tuple[str, str]:
+    """The cleaned table under ``root`` and the state of the stream that writes it."""
+    return f"{root}/cleaned", f"{root}/_ckpt"
+
+
+def _kept_stream(spark: SparkSession, root: str) -> DataFrame:
+    return kept_stream(spark, _cleaned(root)[0], files_per_batch=64)
 
 
 def streaming_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows (first valid arrival per id) appended by the stream; the
     cleaned table is shared with the downstream streaming jobs."""
-    return read_kept(spark, _ingest(spark, data_dir))
+    return read_kept(spark, *_cleaned(_ingest(spark, data_dir)))
 
 
 def streaming_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand rollup upserted as kept rows stream in."""
     root = job_dir(spark, "streaming_brand_counts", fresh=True)
-    table = _ingest(spark, data_dir)
-    return run_brand_counts(_kept_stream(spark, table), f"{root}/state", f"{root}/brands", f"{root}/_ckpt_brands")
+    cleaned = _ingest(spark, data_dir)
+    return run_brand_counts(_kept_stream(spark, cleaned), f"{root}/state", f"{root}/brands", f"{root}/_ckpt_brands")
 
 
 def streaming_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late counts per complaint day from the kept stream."""
     root = job_dir(spark, "streaming_daily_counts", fresh=True)
-    table = _ingest(spark, data_dir)
-    return run_daily_counts(_kept_stream(spark, table), f"{root}/daily", f"{root}/_ckpt_daily")
+    cleaned = _ingest(spark, data_dir)
+    return run_daily_counts(_kept_stream(spark, cleaned), f"{root}/daily", f"{root}/_ckpt_daily")
 
 
 def hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:

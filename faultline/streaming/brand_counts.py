@@ -1,70 +1,53 @@
 """Live brand rollup maintained by upserts after every micro-batch.
 
-State: per-batch row counts per brand, and the distinct (brand, category)
-and (brand, type) pairs first seen in each batch. After each batch the
-brands it touched are recomputed from the state and upserted into a new
-version of the brand table (copy-on-write: untouched rows are carried
-over), so readers always see a complete table.
+State: the distinct (brand, category) and (brand, type) pairs first seen in
+each batch. A batch adds its rows and its new pairs to the counts of the
+brands it touches and writes a new version of the brand table (copy-on-write:
+untouched rows are carried over), so readers always see a complete table and a
+batch never recounts what earlier ones counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from faultline.streaming.common import read_before, run_to_end, write_batch
+from faultline.streaming.common import read_before, read_log, run_to_end, write_batch
 
+_PAIRS = "brand string, value string"
+_COUNTS = ["cnt", "problem_category_count", "problem_type_count"]
+_TABLE = "name string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
 
-def _new_pairs(batch: DataFrame, spark, path: str, batch_id: int, col: str) -> DataFrame:
+
+def _new_pairs(batch: DataFrame, path: str, batch_id: int, col: str, count: str) -> DataFrame:
+    """Store the pairs of (brand, ``col``) that no earlier batch had; their number per brand."""
+    spark = batch.sparkSession
     pairs = batch.filter(F.col(col).isNotNull()).select("brand", F.col(col).alias("value")).distinct()
-    earlier = read_before(spark, path, batch_id)
-    if earlier is not None:
-        pairs = pairs.join(earlier, ["brand", "value"], "left_anti")
-    return pairs
+    write_batch(pairs.join(read_before(spark, path, batch_id, _PAIRS), ["brand", "value"], "left_anti"), path, batch_id)
+    return (read_log(spark, path, _PAIRS).filter(F.col("batch_id") == batch_id)
+            .groupBy(F.col("brand").alias("name")).agg(F.count(F.lit(1)).alias(count)))
 
 
 def brand_counts_handler(state_root: str, table_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = batch.groupBy("brand").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(counts, f"{state_root}/counts", batch_id)
-        write_batch(_new_pairs(batch, spark, f"{state_root}/categories", batch_id, "problem_category"),
-                    f"{state_root}/categories", batch_id)
-        write_batch(_new_pairs(batch, spark, f"{state_root}/types", batch_id, "problem_type"),
-                    f"{state_root}/types", batch_id)
-        def state(name: str) -> DataFrame:
-            return spark.read.parquet(f"{state_root}/{name}").filter(F.col("batch_id") <= batch_id)
-
-        touched = counts.select("brand")
-        fresh = (state("counts").join(touched, "brand", "left_semi").groupBy("brand").agg(F.sum("n").alias("cnt"))
-                 .join(state("categories").groupBy("brand").agg(F.count(F.lit(1)).alias("problem_category_count")),
-                       "brand", "left")
-                 .join(state("types").groupBy("brand").agg(F.count(F.lit(1)).alias("problem_type_count")),
-                       "brand", "left")
-                 .select(F.col("brand").alias("name"), F.col("cnt").cast("bigint").alias("cnt"),
-                         F.coalesce("problem_category_count", F.lit(0)).cast("bigint").alias("problem_category_count"),
-                         F.coalesce("problem_type_count", F.lit(0)).cast("bigint").alias("problem_type_count")))
-        previous = latest_version(spark, table_root, before=batch_id)
-        table = fresh if previous is None else previous.join(touched.withColumnRenamed("brand", "name"),
-                                                             "name", "left_anti").unionByName(fresh)
-        table.write.mode("overwrite").parquet(f"{table_root}/version={batch_id}")
+        added = batch.groupBy(F.col("brand").alias("name")).agg(F.count(F.lit(1)).alias("cnt"))
+        for col, count in (("problem_category", "problem_category_count"), ("problem_type", "problem_type_count")):
+            added = added.join(_new_pairs(batch, f"{state_root}/{col}", batch_id, col, count), "name", "left")
+        earlier = latest_version(batch.sparkSession, table_root, before=batch_id)
+        table = (earlier.unionByName(added).groupBy("name")
+                 .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNTS]))
+        write_batch(table, table_root, batch_id)
     return handle
 
 
-def latest_version(spark, table_root: str, before: int | None = None) -> DataFrame | None:
+def latest_version(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame:
     """The newest complete version of the brand table (optionally older
-    than ``before``)."""
-    try:
-        versions = spark.read.parquet(table_root).select("version").distinct()
-    except AnalysisException:
-        return None
+    than ``before``); no rows before any brand was seen."""
+    versions = read_log(spark, table_root, _TABLE)
     if before is not None:
-        versions = versions.filter(F.col("version") < before)
-    top = versions.agg(F.max("version").alias("v")).first()["v"]
-    if top is None:
-        return None
-    return spark.read.parquet(f"{table_root}/version={top}")
+        versions = versions.filter(F.col("batch_id") < before)
+    newest = versions.agg(F.max("batch_id").alias("newest")).first()["newest"]
+    return versions.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def run_brand_counts(kept: DataFrame, state_root: str, table_root: str, checkpoint: str) -> DataFrame:

@@ -8,24 +8,27 @@ written per batch id with dynamic partition overwrite, so a replayed batch
 rewrites exactly its own entries, and a batch costs time in proportion to
 its own requests, not to the table.
 
-The current table is read by merging the logs onto the starting table with
-the batch rules: deleted cases are removed whatever the order, each case
+Edits are logged with the time they were processed at. Once the requests are
+drained, the logs are merged onto the starting table with the batch rules and
+the result is stored: deleted cases are removed whatever the order, each case
 takes its valid edit with the highest seq, and logged inserts are added.
 The result therefore does not depend on arrival order or batch boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from faultline.operators import maintenance
-from faultline.schemas import CASE_COLUMNS
-from faultline.streaming.common import read_all, read_before, write_batch
+from faultline.schemas import CASE_COLUMNS, CASE_SCHEMA, EDITABLE_COLUMNS
+from faultline.streaming.common import read_all, read_before, read_log, run_to_end, write_batch
 
 REQUEST_COLUMNS = ["kind", "request_id", "seq", "id", "submitted_at", "brand", "series", "model", "description",
                    "problem_category", "problem_type", "complaint_date", "status", "remark", "operator"]
+UPDATE_COLUMNS = ["id", "seq", *EDITABLE_COLUMNS, "processed_at"]
+_CASES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CASE_SCHEMA.fields)
+_UPDATES = "id bigint, seq bigint, " + ", ".join(f"{c} string" for c in EDITABLE_COLUMNS) + ", processed_at timestamp"
 
 
 def tag_requests(inserts: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -48,11 +51,8 @@ def tag_requests(inserts: DataFrame, updates: DataFrame, deletes: DataFrame) ->
     return shape(inserts, "insert").unionByName(shape(updates, "update")).unionByName(shape(deletes, "delete"))
 
 
-def _read_log(spark, path: str) -> DataFrame | None:
-    try:
-        return read_all(spark, path)
-    except AnalysisException:
-        return None
+def _of_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    return read_log(spark, path, _CASES).filter(F.col("batch_id") == batch_id).select(*CASE_COLUMNS)
 
 
 def case_changes_handler(start: DataFrame, root: str, now):
@@ -63,38 +63,35 @@ def case_changes_handler(start: DataFrame, root: str, now):
         inserts = batch.filter(F.col("kind") == "insert").drop("kind", "seq", "id")
         write_batch(maintenance.validate_case_batch(inserts, updates), f"{root}/rejected", batch_id)
         write_batch(deletes, f"{root}/deletes", batch_id)
-        write_batch(maintenance.valid_only(updates), f"{root}/updates", batch_id)
-        # New ids continue above the starting table and every earlier batch.
-        highest = maintenance.highest_id(start).withColumnRenamed("max_id", "m")
-        earlier = read_before(spark, f"{root}/progress", batch_id)
-        if earlier is not None:
-            highest = highest.unionByName(earlier.select(F.col("max_id").alias("m")))
-        base = highest.agg(F.max("m").alias("max_id"))
-        new = maintenance.new_cases_from_inserts(maintenance.assign_case_ids(base.select(F.col("max_id").alias("id")),
-                                                                              inserts), now)
+        stamped = maintenance.valid_only(updates).withColumn("processed_at", maintenance.moment(now))
+        write_batch(stamped.select(*UPDATE_COLUMNS), f"{root}/updates", batch_id)
+        # New ids continue above the highest id so far; only the first batch
+        # has to look for it in the starting table.
+        highest = read_before(spark, f"{root}/progress", batch_id, "id bigint").agg(F.max("id").alias("id")).first()["id"]
+        if highest is None:
+            highest = maintenance.highest_id(start).first()["max_id"]
+        base = spark.range(1).select(F.lit(highest).cast("bigint").alias("id"))
+        new = maintenance.new_cases_from_inserts(maintenance.assign_case_ids(base, inserts), now)
         write_batch(new, f"{root}/inserts", batch_id)
-        progress = base.unionByName(new.select(F.col("id").alias("max_id"))).agg(F.max("max_id").alias("max_id"))
-        write_batch(progress, f"{root}/progress", batch_id)
+        taken = _of_batch(spark, f"{root}/inserts", batch_id).select("id")
+        write_batch(base.unionByName(taken).agg(F.max("id").alias("id")), f"{root}/progress", batch_id)
     return handle
 
 
-def current_table(start: DataFrame, root: str, now) -> DataFrame:
-    """The case table: the starting table merged with every logged batch."""
+def current_table(start: DataFrame, root: str) -> DataFrame:
+    """The case table: the starting table merged with every logged batch. It is
+    stored once for each state of the logs, so every reader sees the same table."""
     spark = start.sparkSession
-    cases = start.select(*CASE_COLUMNS)
-    deletes = _read_log(spark, f"{root}/deletes")
-    updates = _read_log(spark, f"{root}/updates")
-    inserts = _read_log(spark, f"{root}/inserts")
-    if deletes is not None:
-        cases = maintenance.delete_cases(cases, deletes)
-    if updates is not None:
-        cases = maintenance.update_cases(cases, updates, now)
-    if inserts is not None:
-        cases = cases.unionByName(inserts.select(*CASE_COLUMNS))
-    return cases
+    newest = read_log(spark, f"{root}/progress", "id bigint").agg(F.max("batch_id").alias("newest")).first()["newest"]
+    if newest is None:
+        return start.select(*CASE_COLUMNS)
+    if _of_batch(spark, f"{root}/merged", newest).isEmpty():
+        cases = maintenance.delete_cases(start, read_all(spark, f"{root}/deletes", "id bigint"))
+        cases = maintenance.update_cases(cases, read_all(spark, f"{root}/updates", _UPDATES))
+        write_batch(cases.unionByName(read_all(spark, f"{root}/inserts", _CASES)), f"{root}/merged", newest)
+    return _of_batch(spark, f"{root}/merged", newest)
 
 
 def run_case_changes(start: DataFrame, requests: DataFrame, root: str, checkpoint: str, now) -> DataFrame:
-    from faultline.streaming.common import run_to_end
     run_to_end(requests, case_changes_handler(start, root, now), checkpoint)
-    return current_table(start, root, now)
+    return current_table(start, root)

@@ -18,6 +18,12 @@ Per micro-batch, in two steps whose cost follows the batch, not the history:
    copies after a replay), the survivor is exact. Candidates of the batch
    whose id was kept earlier are quarantined as later arrivals.
 
+Rows that landed at the newest time seen wait in a pending table, because a row
+of the same time may still follow in the next batch and win the tie. They are
+settled by the first batch with a later time, or by the end of the run when the
+caller says that the landing is complete. Rows without a landing time come last
+and wait as well. Readers see the waiting winners as part of the table.
+
 Outputs are partitioned by batch id (and dedup run), written with dynamic
 partition overwrite or append, and read back with partition pruning.
 """
@@ -27,13 +33,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from faultline.operators.cleaning import first_per_key, required_present
+from faultline.operators.cleaning import first_per_key, repeat_rows, required_present
 from faultline.schemas import RECORD_COLUMNS
-from faultline.streaming.common import RECORD_STREAM_SCHEMA, run_to_end, write_batch
+from faultline.streaming.common import RECORD_STREAM_SCHEMA, read_log, run_to_end, write_batch
 
 _ROW_COLUMNS = RECORD_COLUMNS + ["ingested_at"]
+_ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_STREAM_SCHEMA.fields)
 _ORDER = ["ingested_at"] + [c for c in RECORD_COLUMNS if c != "complaint_id"]
 
 CANDIDATE_SCHEMA = T.StructType(list(RECORD_STREAM_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
@@ -60,9 +66,7 @@ def _stage_one(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = copies.join(chosen, F.col("complaint_id").eqNullSafe(F.col("_k_complaint_id")), "left")
     same = F.coalesce(_same_row(_ROW_COLUMNS, "_k_"), F.lit(False))
     extra = F.when(same, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    losers = (marked.select(*_ROW_COLUMNS, extra.alias("_n")).filter(F.col("_n") > 0)
-              .withColumn("_r", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
-              .select(*_ROW_COLUMNS))
+    losers = repeat_rows(marked.select(*_ROW_COLUMNS, extra.alias("_n")), "_n")
     dropped = (rows.filter(~required_present()).withColumn("reason", F.lit("invalid"))
                .unionByName(losers.withColumn("reason", F.lit("later_arrival"))))
     return best, dropped
@@ -76,40 +80,66 @@ def _kept_writer(table_path: str):
     return write
 
 
-def _read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") == batch_id)
-    except AnalysisException:
-        return None
+def _of_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    return read_log(spark, path, _ROWS).filter(F.col("batch_id") == batch_id).select(*_ROW_COLUMNS)
 
 
-def ingest_handler(table_path: str, quarantine_path: str, state_root: str):
-    candidates_path = f"{state_root}/candidates"
+def _without(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """``rows`` whose complaint id is not in ``kept``; NULL ids are one group."""
+    ids = kept.select(F.col("complaint_id").alias("_kid"))
+    return rows.join(ids, F.col("complaint_id").eqNullSafe(F.col("_kid")), "left_anti")
+
+
+def _settle(best: DataFrame, batch_id: int, table_path: str, quarantine: str, state_root: str) -> None:
+    """Offer candidates, one per id, to the cleaned table; those whose id it
+    already holds go to ``quarantine``."""
+    spark, offers = best.sparkSession, f"{state_root}/candidates"
+    (best.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("append").partitionBy("batch_id").parquet(offers))
+    fresh = spark.readStream.schema(CANDIDATE_SCHEMA).parquet(offers).dropDuplicates(["complaint_id"])
+    run_to_end(fresh, _kept_writer(table_path), f"{state_root}/dedup")
+    later = _without(_of_batch(spark, offers, batch_id).distinct(), _of_batch(spark, table_path, batch_id))
+    write_batch(later.withColumn("reason", F.lit("later_arrival")), quarantine, batch_id)
+
 
+def _waiting(spark: SparkSession, state_root: str, before: int | None = None) -> tuple[int, DataFrame]:
+    """The newest batch (before ``before``) and the rows that wait since then."""
+    seen = read_log(spark, f"{state_root}/progress", "hwm timestamp")
+    if before is not None:
+        seen = seen.filter(F.col("batch_id") < before)
+    newest = seen.agg(F.coalesce(F.max("batch_id"), F.lit(-1)).alias("newest")).first()["newest"]
+    return newest, _of_batch(spark, f"{state_root}/pending", newest)
+
+
+def ingest_handler(table_path: str, quarantine_path: str, state_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        best, dropped = _stage_one(batch)
-        write_batch(dropped, f"{quarantine_path}/stage1", batch_id)
-        (best.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("batch_id").parquet(candidates_path))
-        fresh = spark.readStream.schema(CANDIDATE_SCHEMA).parquet(candidates_path).dropDuplicates(["complaint_id"])
-        run_to_end(fresh, _kept_writer(table_path), f"{state_root}/dedup")
-        offered = _read_batch(spark, candidates_path, batch_id)
-        if offered is None:
-            return
-        kept = _read_batch(spark, table_path, batch_id)
-        later = offered.drop("batch_id").distinct()
-        if kept is not None:
-            kept_ids = kept.select(F.col("complaint_id").alias("_kid"))
-            later = later.join(kept_ids, F.col("complaint_id").eqNullSafe(F.col("_kid")), "left_anti")
-        write_batch(later.withColumn("reason", F.lit("later_arrival")), f"{quarantine_path}/stage2", batch_id)
+        rows = batch.select(*_ROW_COLUMNS).unionByName(_waiting(spark, state_root, batch_id)[1])
+        newest = rows.agg(F.max("ingested_at").alias("hwm"))
+        write_batch(newest, f"{state_root}/progress", batch_id)
+        micros = newest.select(F.unix_micros("hwm").alias("hwm")).first()["hwm"]
+        open_row = F.coalesce(F.unix_micros("ingested_at") >= F.lit(micros), F.lit(True))
+        # Of the waiting rows only the best of each id and time can still win.
+        waiting, lost = _stage_one(rows.filter(open_row))
+        best, dropped = _stage_one(rows.filter(~open_row))
+        write_batch(waiting, f"{state_root}/pending", batch_id)
+        write_batch(dropped.unionByName(lost), f"{quarantine_path}/stage1", batch_id)
+        _settle(best, batch_id, table_path, f"{quarantine_path}/stage2", state_root)
     return handle
 
 
-def read_kept(spark: SparkSession, table_path: str) -> DataFrame:
+def settle_waiting(spark: SparkSession, table_path: str, quarantine_path: str, state_root: str) -> None:
+    """Settle the waiting rows of a landing that is complete: nothing may land after this."""
+    newest, waiting = _waiting(spark, state_root)
+    # A batch id of its own, which no micro-batch has: the next one never comes.
+    _settle(waiting, newest + 1, table_path, f"{quarantine_path}/stage2", state_root)
+
+
+def read_kept(spark: SparkSession, table_path: str, state_root: str) -> DataFrame:
     """The cleaned table written by the stream (record columns and landing
-    time)."""
-    return spark.read.parquet(table_path).select(*_ROW_COLUMNS)
+    time), with the winners among the rows that still wait."""
+    settled = read_log(spark, table_path, _ROWS).select(*_ROW_COLUMNS)
+    return settled.unionByName(_without(_waiting(spark, state_root)[1], settled))
 
 
 def kept_stream(spark: SparkSession, table_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -120,8 +150,13 @@ def kept_stream(spark: SparkSession, table_path: str, files_per_batch: int | Non
     return reader.parquet(table_path).select(*_ROW_COLUMNS)
 
 
-def run_clean_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:
+def run_clean_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                     complete: bool = False) -> DataFrame:
     """Drain ``records`` (a streaming DataFrame) into the cleaned table and
-    return the table's contents."""
+    return the table's contents. ``complete`` says that no more rows will land,
+    so streams that follow the table get its last rows too."""
+    spark = records.sparkSession
     run_to_end(records, ingest_handler(table_path, quarantine_path, checkpoint), f"{checkpoint}/ingest")
-    return read_kept(records.sparkSession, table_path)
+    if complete:
+        settle_waiting(spark, table_path, quarantine_path, checkpoint)
+    return read_kept(spark, table_path, checkpoint)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from faultline.schemas import RAW_SCHEMA
 
@@ -20,17 +20,25 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def read_before(spark: SparkSession, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``; None when none exist."""
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of every batch written to ``path``, with their ``batch_id``. The
+    schema is declared, so a log that no batch has put a row into reads as empty."""
+    columns = f"{schema}, batch_id bigint"
     try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.filter(F.col("batch_id") < batch_id).drop("batch_id")
+        return spark.read.schema(columns).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
 
 
-def read_all(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+def read_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows written by batches before ``batch_id``."""
+    return read_log(spark, path, schema).filter(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return read_log(spark, path, schema).drop("batch_id")
 
 
 def table_pattern(data_dir: str, name: str) -> str:

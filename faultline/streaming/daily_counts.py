@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from faultline.functions.scalars import attach_scalars
 from faultline.functions.dates import parse_day
-from faultline.streaming.common import read_all, read_before, run_to_end, write_batch
+from faultline.streaming.common import read_all, read_before, read_log, run_to_end, write_batch
 
 LATENESS_DAYS = 8
+_PARTIALS = "day date, cnt bigint, late_cnt bigint"
 
 
 def _classified(batch: DataFrame) -> DataFrame:
@@ -34,22 +35,20 @@ def daily_counts_handler(root: str):
         write_batch(partial, f"{root}/partials", batch_id)
         write_batch(rows.filter(~F.col("on_time")).drop("on_time"), f"{root}/late_rows", batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("hwm")), f"{root}/progress", batch_id)
-        upto = spark.read.parquet(f"{root}/partials").filter(F.col("batch_id") <= batch_id)
-        hwm = spark.read.parquet(f"{root}/progress").filter(F.col("batch_id") <= batch_id).agg(F.max("hwm").alias("hwm"))
+        upto = read_log(spark, f"{root}/partials", _PARTIALS).filter(F.col("batch_id") <= batch_id)
+        hwm = read_log(spark, f"{root}/progress", "hwm timestamp").filter(F.col("batch_id") <= batch_id).agg(F.max("hwm").alias("hwm"))
         totals = upto.groupBy("day").agg(F.sum("cnt").cast("bigint").alias("cnt"))
         closed = (attach_scalars(totals, hwm)
                   .filter(F.timestamp_add("DAY", F.lit(LATENESS_DAYS), F.to_timestamp("day")) <= F.col("hwm"))
                   .select("day", "cnt"))
-        emitted = read_before(spark, f"{root}/closed_days", batch_id)
-        if emitted is not None:
-            closed = closed.join(emitted.select("day"), "day", "left_anti")
-        write_batch(closed, f"{root}/closed_days", batch_id)
+        emitted = read_before(spark, f"{root}/closed_days", batch_id, "day date, cnt bigint")
+        write_batch(closed.join(emitted, "day", "left_anti"), f"{root}/closed_days", batch_id)
     return handle
 
 
 def daily_counts_view(spark, root: str) -> DataFrame:
     """Final per-day on-time and late counts over every processed batch."""
-    return (read_all(spark, f"{root}/partials").groupBy("day")
+    return (read_all(spark, f"{root}/partials", _PARTIALS).groupBy("day")
             .agg(F.sum("cnt").cast("bigint").alias("cnt"), F.sum("late_cnt").cast("bigint").alias("late_cnt")))
 
 

@@ -1,69 +1,65 @@
 """Landing volume per hour from the raw record stream.
 
-Per batch, partial row and valid-row counts per hour and the distinct
-(hour, complaint id) pairs not seen in earlier batches are stored; an hour
-is reported once the highest landing time seen has passed its end. The
-distinct count is exact: it is the number of stored pairs of the hour.
+Each batch stores its rows, valid rows and newly seen complaint ids per hour.
+An id is new when no earlier batch stored the same (hour, complaint id) pair,
+so the distinct count is exact. An hour is emitted once to the closed-hours
+table, when the highest landing time seen has passed its end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from faultline.functions.scalars import attach_scalars
 from faultline.operators.cleaning import required_present
-from faultline.streaming.common import read_all, run_to_end, write_batch
+from faultline.streaming.common import read_before, read_log, run_to_end, write_batch
 
+_IDS = "hour timestamp, complaint_id string, day date"
+_COUNTS = ["rows", "valid_rows", "distinct_ids"]
+_VOLUME = "hour timestamp, " + ", ".join(f"{c} bigint" for c in _COUNTS)
 
-def _write_pairs(pairs: DataFrame, path: str, batch_id: int) -> None:
-    """Store a batch's new (hour, id) pairs sorted by landing day, so that
-    Parquet row-group statistics let later batches skip every day they do
-    not touch; a replayed batch overwrites its own partition."""
-    write_batch(pairs.withColumn("day", F.to_date("hour")).sortWithinPartitions("day", "hour"), path, batch_id)
 
+def _new_ids(hourly: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the batch's (hour, id) pairs that no earlier batch had; their number per hour.
 
-def _earlier_pairs(spark, path: str, days: list, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return (stored.filter(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-            .select("hour", "complaint_id"))
+    Pairs are sorted by landing day, so that row-group statistics let later
+    batches skip every day they do not touch."""
+    spark = hourly.sparkSession
+    pairs = (hourly.filter(F.col("complaint_id").isNotNull()).select("hour", "complaint_id").distinct()
+             .withColumn("day", F.to_date("hour")))
+    # Landing days in this batch: bounded by the batch's time span.
+    days = [r["day"] for r in pairs.select("day").distinct().collect()]
+    earlier = read_before(spark, path, batch_id, _IDS).filter(F.col("day").isin(days) | F.col("day").isNull())
+    seen = earlier.select(F.col("hour").alias("_hour"), F.col("complaint_id").alias("_id"))
+    fresh = pairs.join(seen, F.col("hour").eqNullSafe(F.col("_hour")) & (F.col("complaint_id") == F.col("_id")), "left_anti")
+    write_batch(fresh.sortWithinPartitions("day", "hour"), path, batch_id)
+    return read_log(spark, path, _IDS).filter(F.col("batch_id") == batch_id).select("hour", F.lit(1).alias("distinct_ids"))
+
+
+def _totals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("hour").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNTS])
 
 
 def hourly_volume_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hourly = batch.withColumn("hour", F.date_trunc("hour", "ingested_at"))
-        write_batch(hourly.groupBy("hour").agg(F.count(F.lit(1)).alias("rows"),
-                                               F.count_if(required_present()).cast("bigint").alias("valid_rows")),
+        rows = hourly.select("hour", F.lit(1).alias("rows"), F.coalesce(required_present(), F.lit(False)).cast("int").alias("valid_rows"))
+        write_batch(_totals(rows.unionByName(_new_ids(hourly, f"{root}/ids", batch_id), allowMissingColumns=True)),
                     f"{root}/partials", batch_id)
-        pairs = hourly.filter(F.col("complaint_id").isNotNull()).select("hour", "complaint_id").distinct()
-        # Landing days in this batch: bounded by the batch's time span. As a
-        # pushed filter they let the scan skip stored pairs of other days.
-        days = [r[0] for r in pairs.select(F.to_date("hour")).distinct().collect()]
-        earlier = _earlier_pairs(spark, f"{root}/ids", days, batch_id) if days else None
-        if earlier is not None:
-            pairs = pairs.join(earlier, ["hour", "complaint_id"], "left_anti")
-        _write_pairs(pairs, f"{root}/ids", batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("hwm")), f"{root}/progress", batch_id)
+        newest = read_log(spark, f"{root}/progress", "hwm timestamp").filter(F.col("batch_id") <= batch_id).agg(F.max("hwm").alias("hwm"))
+        open_hours = (read_log(spark, f"{root}/partials", _VOLUME).filter(F.col("batch_id") <= batch_id)
+                      .join(read_before(spark, f"{root}/closed_hours", batch_id, _VOLUME), "hour", "left_anti"))
+        closed = attach_scalars(_totals(open_hours), newest).filter(F.timestamp_add("HOUR", F.lit(1), "hour") <= F.col("hwm"))
+        write_batch(closed.drop("hwm"), f"{root}/closed_hours", batch_id)
     return handle
 
 
-def hourly_volume_view(spark, root: str, closed_only: bool = False) -> DataFrame:
-    """Rows, valid rows and distinct ids per hour; with ``closed_only`` just
-    the hours that ended before the highest landing time seen."""
-    counts = (read_all(spark, f"{root}/partials").groupBy("hour")
-              .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("valid_rows").cast("bigint").alias("valid_rows")))
-    ids = read_all(spark, f"{root}/ids").drop("day").groupBy("hour").agg(F.count(F.lit(1)).alias("distinct_ids"))
-    out = (counts.join(ids, "hour", "left")
-           .select("hour", "rows", "valid_rows", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids")))
-    if closed_only:
-        hwm = read_all(spark, f"{root}/progress").agg(F.max("hwm").alias("hwm"))
-        out = attach_scalars(out, hwm).filter(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.col("hwm")).drop("hwm")
-    return out
+def hourly_volume_view(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, valid rows and distinct ids of every hour so far, open ones included."""
+    return _totals(read_log(spark, f"{root}/partials", _VOLUME))
 
 
 def run_hourly_volume(records: DataFrame, root: str, checkpoint: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from faultline.operators import rollups
 from faultline.streaming.brand_counts import run_brand_counts
 from faultline.streaming.clean_ingest import kept_stream, run_clean_ingest
+from faultline.streaming.common import RECORD_STREAM_SCHEMA
 from faultline.streaming.daily_counts import run_daily_counts
 from faultline.streaming.hourly_volume import run_hourly_volume
 from faultline.operators.quality import hourly_volume
@@ -24,11 +25,11 @@ def _land(spark, data_dir, folder, pieces):
     return folder
 
 
-def _kept(spark, scratch, data_dir, pieces):
+def _kept(spark, scratch, data_dir, pieces, complete=True):
     land = _land(spark, data_dir, os.path.join(scratch, "land"), pieces)
     stream = spark.readStream.schema(complaint_records(spark, data_dir).schema) \
         .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(land)
-    return run_clean_ingest(stream, f"{scratch}/kept", f"{scratch}/q", f"{scratch}/ck")
+    return run_clean_ingest(stream, f"{scratch}/kept", f"{scratch}/q", f"{scratch}/ck", complete)
 
 
 def test_clean_ingest_same_for_any_split(spark, sf_small, scratch, tmp_path):
@@ -129,3 +130,62 @@ def test_case_changes_restart_adds_nothing(spark, sf_small, scratch):
 
     first = run()
     assert run() == first
+
+
+def _record(complaint_id, brand, minute, category="c", kind="t", day="2024-01-01"):
+    import datetime as dt
+    return (complaint_id, brand, "s", "m", "d", category, kind, day, dt.datetime(2024, 1, 2, 3, minute))
+
+
+def _batches(spark, folder, batches):
+    """A stream whose micro-batches are exactly ``batches``."""
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RECORD_STREAM_SCHEMA).coalesce(1).write.parquet(f"{folder}/part{i:03d}")
+    return (spark.readStream.schema(RECORD_STREAM_SCHEMA).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", "true").parquet(folder))
+
+
+def test_tie_across_batches_and_restarts(spark, scratch):
+    first = [_record("1", "b", 5), _record("2", "x", 4)]
+    _batches(spark, f"{scratch}/land", [first])
+
+    def drain():
+        stream = (spark.readStream.schema(RECORD_STREAM_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/land"))
+        return run_clean_ingest(stream, f"{scratch}/kept", f"{scratch}/q", f"{scratch}/ck")
+
+    assert {(r.complaint_id, r.brand) for r in drain().collect()} == {("1", "b"), ("2", "x")}
+    for i, rows in enumerate([[_record("1", "a", 5)], [_record("1", "A", 6), _record("3", "z", 6)]]):
+        spark.createDataFrame(rows, RECORD_STREAM_SCHEMA).coalesce(1).write.parquet(f"{scratch}/land/next{i}")
+        kept = sorted((r.complaint_id, r.brand) for r in drain().collect())
+        assert kept == [("1", "a"), ("2", "x")] + [("3", "z")] * i
+
+
+def test_batches_with_nothing_to_store(spark, scratch):
+    rows = [[_record("1", "a", 1, kind=None, day="unknown")], [_record("2", "a", 2)], [_record(None, "b", 3)]]
+    counts = run_brand_counts(_batches(spark, f"{scratch}/b", rows), f"{scratch}/st", f"{scratch}/brands", f"{scratch}/c1")
+    assert sorted(map(tuple, counts.collect())) == [("a", 2, 1, 1), ("b", 1, 1, 1)]
+    daily = run_daily_counts(_batches(spark, f"{scratch}/d", rows), f"{scratch}/daily", f"{scratch}/c2")
+    assert [r.cnt for r in daily.collect()] == [2]
+    no_ids = [[_record(None, "a", 1)], [_record("1", "a", 2), _record("1", None, 3)]]
+    hourly = run_hourly_volume(_batches(spark, f"{scratch}/h", no_ids), f"{scratch}/hourly", f"{scratch}/c3")
+    assert [tuple(r)[1:] for r in hourly.collect()] == [(3, 2, 1)]
+
+
+def test_empty_landing_gives_no_rows(spark, scratch):
+    def empty(name):
+        return _batches(spark, f"{scratch}/{name}", [[]])
+
+    assert run_clean_ingest(empty("a"), f"{scratch}/kept", f"{scratch}/q", f"{scratch}/ck", complete=True).count() == 0
+    assert run_brand_counts(empty("b"), f"{scratch}/st", f"{scratch}/brands", f"{scratch}/c1").count() == 0
+    assert run_daily_counts(empty("c"), f"{scratch}/daily", f"{scratch}/c2").count() == 0
+    assert run_hourly_volume(empty("d"), f"{scratch}/hourly", f"{scratch}/c3").count() == 0
+
+
+def test_closed_hours_are_emitted_once(spark, sf_small, scratch):
+    land = _land(spark, sf_small, os.path.join(scratch, "land"), 4)
+    stream = (spark.readStream.schema(RECORD_STREAM_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(land))
+    live = run_hourly_volume(stream, f"{scratch}/hourly", f"{scratch}/ck")
+    closed = spark.read.parquet(f"{scratch}/hourly/closed_hours").drop("batch_id")
+    newest = live.agg(F.max("hour")).first()[0]
+    assert rows_of_spark(closed) == rows_of_spark(live.filter(F.col("hour") < F.lit(newest)))
