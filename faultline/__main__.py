@@ -1,27 +1,41 @@
 """Run one job from the command line and store its result.
 
     python -m faultline <job> <data_dir> <output_path> [--master local[8]]
+    python -m faultline case_list_page <data_dir> <output_path> --brand B --page 2
+    python -m faultline analyse_csv <csv_folder> <output_path>
     python -m faultline --list
 
-The job reads the landed tables under ``data_dir`` and its result is
-written to ``output_path`` as Parquet (replacing earlier output).
+A job reads the landed tables under ``data_dir`` and its result is written to
+``output_path`` as Parquet. ``analyse_csv`` starts from raw CSV files instead and
+writes the cleaned table and the six rollups. The output folder must be new:
+nothing is ever replaced.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
+import logging
 import sys
 
 from faultline.jobs import JOBS
+from faultline.plans.batch_run import analyse_csv
 from faultline.session import build_session
 
 
+FILTERS = [("keyword", str, "text that the cases must hold"), ("brand", str, "brand of the cases"),
+           ("status", str, "status of the cases"), ("page", int, "page of the list, from 1"),
+           ("size", int, "cases on a page")]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="faultline", description="Run a faultline job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding one Parquet dataset per table")
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    for name, kind, meaning in FILTERS:
+        parser.add_argument(f"--{name}", type=kind, help=meaning)
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -31,10 +45,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.data_dir and args.output):
         parser.error("job, data_dir and output are required")
-    if args.job not in JOBS:
+    filters = {name: getattr(args, name) for name, *_ in FILTERS if getattr(args, name) is not None}
+    job = analyse_csv if args.job == "analyse_csv" else JOBS.get(args.job)
+    if job is None:
         parser.error(f"unknown job {args.job!r}; see --list")
+    unknown = filters.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    logging.basicConfig(level=logging.INFO)
     spark = build_session(args.master)
-    JOBS[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    if job is analyse_csv:
+        analyse_csv(spark, args.data_dir, args.output)
+    else:
+        job(spark, args.data_dir, **filters).write.parquet(args.output)
     return 0
 
 

@@ -278,12 +278,12 @@ def _requests(spark: SparkSession, data_dir: str):
 
 
 def _write_quarantine(spark: SparkSession, folder: str, inserts: DataFrame, updates: DataFrame) -> None:
-    maintenance.validate_case_batch(inserts, updates).write.mode("overwrite").parquet(f"{folder}/rejected_requests")
+    maintenance.validate_case_batch(inserts, updates).write.parquet(f"{folder}/rejected_requests")
 
 
 def _write_table(spark: SparkSession, folder: str, table: DataFrame) -> DataFrame:
     path = f"{folder}/cases"
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -338,7 +338,7 @@ def apply_case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     result = _write_table(spark, folder, maintenance.apply_case_changes(cases, inserts, updates, deletes,
                                                                         resolve_now(spark)))
     rejected = spark.read.parquet(f"{folder}/rejected_requests")
-    change_summary(cases, result, rejected).write.mode("overwrite").parquet(f"{folder}/summary")
+    change_summary(cases, result, rejected).write.parquet(f"{folder}/summary")
     return result
 
 
@@ -374,7 +374,7 @@ def sync_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     result = _write_table(spark, folder, maintenance.sync_cases(cases, stored_cleaned(spark, data_dir),
                                                                 resolve_now(spark)))
     result.join(cases.select("id"), "id", "left_anti").agg(F.count(F.lit(1)).alias("added")) \
-        .write.mode("overwrite").parquet(f"{folder}/summary")
+        .write.parquet(f"{folder}/summary")
     return result
 
 

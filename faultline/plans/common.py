@@ -48,7 +48,7 @@ def stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_rollup(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> str:
-    """Write an ordered rollup as headerless CSV to its own folder."""
-    path = f"{job_dir(spark, 'rollups')}/{data_tag(data_dir)}/{name}"
+    """Write an ordered rollup as headerless CSV to a new folder of its own."""
+    path = f"{job_dir(spark, f'rollups/{data_tag(data_dir)}/{name}', fresh=True)}/rows"
     write_headerless_csv(df, path)
     return path

@@ -40,6 +40,14 @@ def read_raw_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
 
 
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The raw complaint records of all CSV files in a folder."""
+    only = {"pathGlobFilter": "*.csv"}
+    if not spark.read.options(**only).text(path).inputFiles():
+        raise FileNotFoundError(f"{path} holds no CSV file")
+    return read_raw_csv(spark, path, **only)
+
+
 def write_raw_csv(df: DataFrame, path: str, header_names: list[str] | None = None) -> None:
     """Write rows as raw-complaint CSV with a header line.
 
@@ -49,16 +57,15 @@ def write_raw_csv(df: DataFrame, path: str, header_names: list[str] | None = Non
     out = df
     if header_names:
         out = df.toDF(*header_names)
-    (out.write.mode("overwrite")
-        .option("header", "true").option("quoteAll", "true")
+    (out.write.option("header", "true").option("quoteAll", "true")
         .option("escape", '"').option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
 def write_orc(df: DataFrame, path: str) -> None:
-    """Store a table as ORC, replacing earlier contents."""
-    df.write.mode("overwrite").orc(path)
+    """Store a table as ORC in a new folder."""
+    df.write.orc(path)
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:
@@ -66,19 +73,19 @@ def read_orc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_headerless_csv(df: DataFrame, path: str) -> None:
-    """Write a rollup as headerless CSV, replacing earlier output.
+    """Write a rollup as headerless CSV to a new folder.
 
     The frame's sort order is kept: a globally sorted frame is written
     range-partitioned, so the part files read in name order give rows in
     that order. Column order is the file's contract.
     """
-    (df.write.mode("overwrite")
-        .option("header", "false").option("escape", '"')
+    (df.write.option("header", "false").option("escape", '"')
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", "false")
+    """Read a rollup as it was written; quoted line breaks stay in their value."""
+    return (spark.read.schema(schema).option("header", "false").option("multiLine", "true")
             .option("escape", '"').csv(path))

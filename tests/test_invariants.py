@@ -43,16 +43,15 @@ def _digest(folder):
 
 def test_full_run_is_repeatable(spark, sf_small, scratch):
     raw = raw_records(spark, sf_small)
-    first = run_analysis(spark, raw, scratch).collect()
-    files = _digest(os.path.join(scratch, "rollups"))
-    second = run_analysis(spark, raw, scratch).collect()
+    first = run_analysis(spark, raw, f"{scratch}/first").collect()
+    second = run_analysis(spark, raw, f"{scratch}/second").collect()
     assert first == second
-    assert files == _digest(os.path.join(scratch, "rollups"))
+    assert _digest(f"{scratch}/first/rollups") == _digest(f"{scratch}/second/rollups")
     row = first[0]
     assert row["raw_cnt"] == row["clean_cnt"] + row["removed_cnt"]
     count_column = {"brand_profile": 1, "brand_category_counts": 2}
     for name in rollups.ROLLUP_BUILDERS:
-        written = spark.read.csv(os.path.join(scratch, "rollups", name))
+        written = spark.read.csv(os.path.join(scratch, "first", "rollups", name))
         cnt = written.columns[count_column.get(name, 1)]
         assert written.agg(F.sum(F.col(cnt).cast("long"))).first()[0] == row["clean_cnt"], name
 
