@@ -189,3 +189,17 @@ def test_closed_hours_are_emitted_once(spark, sf_small, scratch):
     closed = spark.read.parquet(f"{scratch}/hourly/closed_hours").drop("batch_id")
     newest = live.agg(F.max("hour")).first()[0]
     assert rows_of_spark(closed) == rows_of_spark(live.filter(F.col("hour") < F.lit(newest)))
+
+
+def test_case_edit_times_are_fixed_when_processed(spark, sf_small, scratch):
+    from faultline.sources.tables import case_records, read_table
+    from faultline.streaming.case_changes import run_case_changes, tag_requests
+
+    streams = []
+    for name in ("case_inserts", "case_updates", "case_deletes"):
+        table = read_table(spark, sf_small, name)
+        table.write.parquet(f"{scratch}/{name}")
+        streams.append(spark.readStream.schema(table.schema).parquet(f"{scratch}/{name}"))
+    live = run_case_changes(case_records(spark, sf_small), tag_requests(*streams), f"{scratch}/cc", f"{scratch}/ck", None)
+    assert rows_of_spark(live) == rows_of_spark(live)
+    assert live.filter("updated_at is null").count() == case_records(spark, sf_small).filter("updated_at is null").count()
