@@ -33,7 +33,10 @@ SENTENCE_CUT, WORD_CUT = 8.0, 64.0
 LONG_SENTENCE = SEQUENCE // 4
 #: A task packs a stream each time it has gathered so many tokens.
 STREAM_TOKENS = 1 << 21
-_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+#: A sentence ends with a mark, or with a quote or bracket that closes after one.
+_SENTENCE_END = tuple((mark + close).encode() for mark in ".!?。！？" for close in ("", *"\"')]”’»」』）"))
+#: Few pieces end with the last byte of a sentence end; only those are compared in full.
+_MAY_END = np.isin(np.arange(256), [end[-1] for end in _SENTENCE_END])
 _LAST_BYTE = itemgetter(-1)
 _PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -45,7 +48,8 @@ def document_cuts(pieces: list[bytes], ids: list[bytes], longest: int = SEQUENCE
         return np.ones(1, np.int64), np.zeros(1)
     ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
     total = int(ends[-1]) + 1
-    at = ends[:-1][_ENDS_SENTENCE[np.frombuffer(bytes(map(_LAST_BYTE, pieces)), np.uint8)[:-1]]]
+    may_end = np.flatnonzero(_MAY_END[np.frombuffer(bytes(map(_LAST_BYTE, pieces)), np.uint8)[:-1]])
+    at = ends[[i for i in may_end.tolist() if pieces[i].endswith(_SENTENCE_END)]]
     if np.diff(at, prepend=0, append=total).max() <= LONG_SENTENCE:
         return np.append(at, total), np.append(np.full(len(at), SENTENCE_CUT), 0.0)
     bounds = np.concatenate([[0], at, [total]])

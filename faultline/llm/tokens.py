@@ -1,8 +1,9 @@
 """Encode texts with a public tokenizer, each distinct word once.
 
 Byte-pair encoding works word by word: no token reaches over the start of a
-run of white space. A text is therefore cut there, and the pieces already seen
-by the task take their ids from a bounded cache.
+run of white space, or from a full-width sentence mark into the next word. A
+text is therefore cut there, and the pieces already seen by the task take their
+ids from a bounded cache.
 """
 
 from __future__ import annotations
@@ -17,19 +18,23 @@ CACHED_PIECES = 1_000_000
 #: Texts are encoded together until they hold so many bytes.
 GROUP_BYTES = 1 << 20
 _PIECE = re.compile(rb"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
-#: White space outside ASCII joins a run without starting it; such texts stay whole.
-_OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+#: White space outside ASCII and full-width sentence marks; texts with any are cut by character.
+_WIDE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80[\x80\x82]|\xef\xbc[\x81\x9f]")
+_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: Before a run of white space, and between a full-width mark and the word after it.
+_WIDE_CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])|(?<=[。！？”’」』）])(?=[^\\W_])")
 #: Without these, every space and line feed stands alone and starts a piece.
 _LONG_RUNS = (b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\r", b"\x0b", b"\x0c", b"\0")
 
 
 def cut(data: bytes) -> list[bytes]:
     """The pieces of a text that can be encoded one by one."""
-    if not data.isascii() and _OTHER_SPACE.search(data):
-        return [data]
+    if not data.isascii() and _WIDE.search(data):
+        return [piece.encode() for piece in _WIDE_CUT.split(data.decode())]
     if any(run in data for run in _LONG_RUNS):
         return _PIECE.findall(data)
-    return data.replace(b" ", b"\0 ").replace(b"\n", b"\0\n").split(b"\0")
+    pieces = data.replace(b" ", b"\0 ").replace(b"\n", b"\0\n").split(b"\0")
+    return pieces if pieces[0] else pieces[1:]
 
 
 def tokenizer_path(name: str) -> str:

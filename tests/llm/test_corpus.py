@@ -26,7 +26,8 @@ def sentence(n: int, seed: int) -> str:
 
 LONG, PASSAGE = sentence(9000, 1), sentence(50, 2)
 TEXTS = [None, "", " \n\t", "one", "One two", "one  two\n", LONG, sentence(80, 3), sentence(80, 3) + " end", sentence(80, 3),
-         PASSAGE + " " + sentence(60, 4), sentence(30, 5) + "\n" + PASSAGE, "x " * 70, "No\xa0break  and\ttabs", "été ÉTÉ 日本語。", sentence(120, 6)]
+         PASSAGE + " " + sentence(60, 4), sentence(30, 5) + "\n" + PASSAGE, "x " * 70, "No\xa0break  and\ttabs", "été ÉTÉ 日本語。", sentence(120, 6),
+         " one two", "\none two", "他说：“好。”然后走了！\u3000真的？是。"]
 
 
 @pytest.fixture(scope="module")
@@ -142,6 +143,13 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack_documents(empty, tokenizer_path(packing.VOCABULARY)).count() == 0
 
 
+def test_sentences_end_at_full_width_marks_and_closing_quotes():
+    coder = encoder(tokenizer_path(packing.VOCABULARY))
+    for text, sentences in ((" He said \"no.\" (Why?) So it is", 3), ("他说：「好。」然后走了！真的？是", 4), ("été。 oui", 2)):
+        (pieces, ids), = coder.pieces([text])
+        assert b"".join(pieces).decode() == text and len(packing.document_cuts(pieces, ids)[0]) == sentences
+
+
 def test_cuts_are_the_best():
     random = np.random.default_rng(7)
     for _ in range(40):
