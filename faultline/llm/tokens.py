@@ -43,15 +43,14 @@ def tokenizer_path(name: str) -> str:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary file of the tokenizers library. Names of
-    special tokens inside a text are ordinary text."""
+    """Encodes texts as a vocabulary file of the tokenizers library defines it:
+    the name of a special token inside a text becomes that token."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.ids: dict[bytes, bytes] = {}
 

@@ -11,6 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from faultline.llm import exact_copies, jaccard, katz, language, licenses, mixing, packing, quality, repeats, token_files, words
 from faultline.llm.tokens import encoder, tokenizer_path
@@ -27,7 +28,8 @@ def sentence(n: int, seed: int) -> str:
 LONG, PASSAGE = sentence(9000, 1), sentence(50, 2)
 TEXTS = [None, "", " \n\t", "one", "One two", "one  two\n", LONG, sentence(80, 3), sentence(80, 3) + " end", sentence(80, 3),
          PASSAGE + " " + sentence(60, 4), sentence(30, 5) + "\n" + PASSAGE, "x " * 70, "No\xa0break  and\ttabs", "été ÉTÉ 日本語。", sentence(120, 6),
-         " one two", "\none two", "他说：“好。”然后走了！\u3000真的？是。"]
+         " one two", "\none two", "他说：“好。”然后走了！\u3000真的？是。",
+         "made-up text <|endoftext|> with the names<|startoftext|>of special tokens"]
 
 
 @pytest.fixture(scope="module")
@@ -129,8 +131,8 @@ def test_permutation(spark, n):
 
 
 def test_packing_round_trip(docs, empty):
-    coder = encoder(tokenizer_path(packing.VOCABULARY))
-    want = {i: [*coder.tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END] for i, t in enumerate(TEXTS)}
+    plain = Tokenizer.from_file(tokenizer_path(packing.VOCABULARY))
+    want = {i: [*plain.encode(t or "", add_special_tokens=False).ids, packing.END] for i, t in enumerate(TEXTS)}
     rows = packing.pack_documents(docs, tokenizer_path(packing.VOCABULARY), with_ids=True).collect()
     got, sequences = {i: [] for i in want}, {}
     for row in sorted(rows, key=lambda r: (r["doc_id"], r["start"])):
@@ -173,12 +175,13 @@ def test_token_files_round_trip(spark, docs, empty, scratch):
     assert [r["doc_id"] for r in rows] == [None, *range(len(TEXTS))]
     at = 0
     for row, text in zip(rows, ["no id", *TEXTS]):
-        ids = [*encoder(path).tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         at += len(ids)
     token_files.write_token_files(empty, f"file://{scratch}/none", path, 2)
     assert token_files.read_token_files(spark, f"file://{scratch}/none").count() == 0
 
+    plain = Tokenizer.from_file(path)
 
 def test_licence_rules(docs, empty, spark):
     found = licenses.scan("Licensed under the Apache License, Version 2.0. CC-BY cc by. All rights\nreserved")
