@@ -1,11 +1,12 @@
 """Mix sources to target weights, block by block.
 
-The words of each source form one stream, cut into blocks of fixed length. A
-source takes as many block slots as its target asks for. Each slot draws its
-output shard at random, so the source counts of a shard are multinomial while
-the total of every source is exact. Slot t of a source takes block
-``permutation(t mod blocks)``: every block is used once before any is used
-again. Everything is a DataFrame expression, so the whole mix runs in the JVM.
+The words of each source form one stream, cut into blocks of fixed length; the
+last block holds the rest. A source takes block slots until they hold the words
+that its target asks for, and only the first words of the last one. Each slot
+draws its output shard at random, so the source counts of a shard are
+multinomial while the total of every source is exact, however small it is. Slot
+t of a source takes block ``permutation(t mod blocks)``: every block is used
+once before any is used again. Everything is a DataFrame expression, so the whole mix runs in the JVM.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 
-def permuted(index: Column, n: Column, seed: Column, rounds: int = ROUNDS) -> Column:
-    """The place of ``index`` in a pseudorandom permutation of 0 to n - 1.
+def permuted(index: Column, n: Column, seed: Column, rounds: int = ROUNDS, inverse: bool = False) -> Column:
+    """The place of ``index`` in a pseudorandom permutation of 0 to n - 1, or with
+    ``inverse`` the index at that place.
 
     A swap-or-not shuffle: each round pairs the indexes as x and k - x modulo n
     and swaps each pair or not by a hash bit, so it is a permutation for any n.
@@ -43,7 +45,9 @@ def permuted(index: Column, n: Column, seed: Column, rounds: int = ROUNDS) -> Co
         partner = (F.pmod(F.xxhash64(seed, turn), n) + n - x) % n
         return F.when(F.pmod(F.xxhash64(seed, turn, F.greatest(x, partner)), F.lit(2)) == 1, partner).otherwise(x)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index, swap)
+    # Each swap undoes itself, so the inverse makes them in reverse.
+    turns = F.sequence(F.lit(rounds), F.lit(1), F.lit(-1)) if inverse else F.sequence(F.lit(1), F.lit(rounds))
+    return F.aggregate(turns, index, swap)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -68,21 +72,31 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
             .select("source", "source_size", F.least("most", F.max("level").over(whole) * F.col("weight")).alias("target")))
 
 
-def block_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS,
-                most_repeats: int = MOST_REPEATS) -> DataFrame:
-    """(source, block, pass, shard): the blocks that make up the mix."""
-    blocks = F.ceil(F.col("source_size") / block_words)
-    slots = F.least(F.round(F.col("target") / block_words).cast("long"), blocks * most_repeats)
+def block_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """(source, block, pass, words, shard): the blocks that make up the mix, and
+    how many words from its start each one gives."""
+    key, whole = F.xxhash64("source", F.lit(seed)), F.lit(block_words).cast("long")
+    # Whole passes take every word; the rest comes from the first blocks of one more
+    # pass. Where the source's short last block is among those, they hold ``gap`` fewer words.
+    sized = (targets.filter("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+             .withColumn("wanted", F.round("target").cast("long"))
+             .withColumn("passes", F.floor(F.col("wanted") / F.col("source_size")))
+             .withColumn("rest", F.col("wanted") - F.col("passes") * F.col("source_size"))
+             .withColumn("gap", F.col("blocks") * whole - F.col("source_size"))
+             .withColumn("short", permuted(F.col("blocks") - 1, F.col("blocks"), key, inverse=True))
+             .withColumn("span", F.col("rest") + F.when(F.col("rest") > F.col("short") * whole + whole - F.col("gap"), F.col("gap")).otherwise(0))
+             .withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("span") / block_words)))
     shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_SLOTS))
-    key = F.xxhash64("source", F.lit(seed))
-    return (targets.withColumn("blocks", blocks).withColumn("slots", slots).withColumn("shards", shards)
-            .filter("slots > 0")
+    turn = F.floor(F.col("slot") / F.col("blocks"))
+    words = F.when(turn < F.col("passes"), whole).otherwise(
+        F.least(whole, F.col("span") - (F.col("slot") - F.col("passes") * F.col("blocks")) * whole))
+    return (sized.withColumn("shards", shards).filter("slots > 0")
             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLICE))))
             .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "slice")
             .withColumn("slot", F.explode(F.sequence(F.col("slice") * SLICE,
                                                      F.least(F.col("slots"), (F.col("slice") + 1) * SLICE) - 1)))
             .select("source", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), key).alias("block"),
-                    F.floor(F.col("slot") / F.col("blocks")).alias("pass"),
+                    turn.alias("pass"), words.alias("words"),
                     F.pmod(F.xxhash64(key, "slot", F.lit("shard")), F.col("shards")).alias("shard")))
 
 
@@ -110,13 +124,18 @@ def plan_mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) ->
               .select("doc_id", "text_key", "source", "size", "begin"))
     block = F.explode(F.sequence(F.floor(F.col("begin") / block_words),
                                  F.floor((F.col("begin") + F.col("size") - 1) / block_words)))
-    used = (block_slots(targets, seed, block_words).groupBy("source", "block").agg(F.collect_list("pass").alias("passes"))
+    used = (block_slots(targets, seed, block_words).groupBy("source", "block")
+            .agg(F.collect_list(F.struct("pass", "words")).alias("passes"))
             .select(F.col("source").alias("of"), F.col("block").alias("taken_block"), "passes"))
     first = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
-    last = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size")) - 1
+
+    def part(use: Column) -> Column:
+        last = F.least(F.col("block") * block_words + use["words"] - F.col("begin"), F.col("size")) - 1
+        return F.struct(use["pass"].alias("pass"), first.alias("first"), last.alias("last"))
+
     taken = (placed.filter("size > 0").withColumn("block", block)
              .join(used, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("taken_block")), "left")
-             .withColumn("part", F.transform("passes", lambda p: F.struct(p.alias("pass"), first.alias("first"), last.alias("last"))))
+             .withColumn("part", F.filter(F.transform("passes", part), lambda p: p["first"] <= p["last"]))
              .groupBy("doc_id", "text_key", "source", "size").agg(F.flatten(F.collect_list("part")).alias("parts")))
     nothing = placed.filter("size = 0").select("doc_id", "text_key", "source", "size", F.array().cast(taken.schema["parts"].dataType).alias("parts"))
     words = F.aggregate("parts", F.lit(0).cast("long"), lambda total, p: total + p["last"] - p["first"] + 1)

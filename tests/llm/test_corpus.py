@@ -116,7 +116,7 @@ def test_mix(docs, empty):
     assert all(r["taken"] <= 2 * r["size"] for r in plan)
     for source in {r["source"] for r in plan}:
         rows = [r for r in plan if r["source"] == source]
-        assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) <= 16
+        assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) <= 0.5
     assert sorted(map(str, plan)) == sorted(map(str, mixing.plan_mix(docs.repartition(3), block_words=8).collect()))
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
@@ -124,10 +124,22 @@ def test_mix(docs, empty):
     assert mixing.plan_mix(empty).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    sizes = [1, 3, 15, 63, 64, 65, 70, 127, 129, 300, 1000, 5000]
+    rows = [(100 * i + j, sentence(n - n // 2 if j else n // 2, 9), "en", f"s{i:02}", 0, i, "d", "i") for i, n in enumerate(sizes) for j in (0, 1)]
+    for seed in range(3):
+        plan = mixing.plan_mix(spark.createDataFrame(rows, SCHEMA), seed).collect()
+        for i in range(len(sizes)):
+            of = [r for r in plan if r["source"] == f"s{i:02}"]
+            assert abs(sum(r["taken"] for r in of) - of[0]["target"]) <= 0.5 and sum(r["size"] for r in of) == of[0]["source_size"]
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 64, 100])
 def test_permutation(spark, n):
-    places = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit(5).cast("long"))).collect()
-    assert sorted(p[0] for p in places) == list(range(n))
+    size, seed = F.lit(n).cast("long"), F.lit(5).cast("long")
+    place = mixing.permuted(F.col("id"), size, seed)
+    places = spark.range(n).select(place, mixing.permuted(place, size, seed, inverse=True)).collect()
+    assert sorted(p[0] for p in places) == list(range(n)) and [p[1] for p in places] == list(range(n))
 
 
 def test_packing_round_trip(docs, empty):
@@ -169,6 +181,7 @@ def test_cuts_are_the_best():
 
 def test_token_files_round_trip(spark, docs, empty, scratch):
     path = tokenizer_path(token_files.VOCABULARY)
+    plain = Tokenizer.from_file(path)
     extra = spark.createDataFrame([(None, "no id", None, None, None, None, None, None)], SCHEMA)
     token_files.write_token_files(docs.union(extra), f"file://{scratch}/tokens", path, 2)
     rows = sorted(token_files.read_token_files(spark, f"file://{scratch}/tokens").collect(), key=lambda r: r["start"])
@@ -181,7 +194,6 @@ def test_token_files_round_trip(spark, docs, empty, scratch):
     token_files.write_token_files(empty, f"file://{scratch}/none", path, 2)
     assert token_files.read_token_files(spark, f"file://{scratch}/none").count() == 0
 
-    plain = Tokenizer.from_file(path)
 
 def test_licence_rules(docs, empty, spark):
     found = licenses.scan("Licensed under the Apache License, Version 2.0. CC-BY cc by. All rights\nreserved")
