@@ -205,6 +205,70 @@ def test_licence_rules(docs, empty, spark):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize("notice, label", [
+    *((f"SPDX-License-Identifier: {name}", label) for label, names in licenses.IDS.items() for name in names.split()),
+    *((f"https://{site}/licenses/{name}", label) for site in ("opensource.org", "spdx.org", "choosealicense.com")
+      for label, names in licenses.IDS.items() for name in names.split()),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2.0"), ("SPDX-License-Identifier: MIT OR Apache-2.0", "mit"),
+    ("Licensed under MIT.", "mit"), ("AGPL v3", "agpl-3.0"), ("GNU Library General Public License", "lgpl"), ("PSF License", "python"),
+    ("http://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"), ("http://www.apache.org/licenses/LICENSE-1.1", "apache-1.1"),
+    *((f"https://www.gnu.org/licenses/{page}.html", label) for page, label in (
+        ("agpl-3.0", "agpl-3.0"), ("old-licenses/lgpl-2.1", "lgpl-2.1"), ("lgpl-3.0", "lgpl-3.0"), ("lgpl", "lgpl"),
+        ("old-licenses/gpl-2.0", "gpl-2.0"), ("gpl-3.0", "gpl-3.0"), ("gpl", "gpl-short"), ("fdl-1.3", "fdl"))),
+    *((f"https://creativecommons.org/licenses/{name}/4.0/", f"cc-{name}") for name in ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa")),
+    ("https://creativecommons.org/licenses/by/4.0/", "cc-by-numbered"), ("https://creativecommons.org/publicdomain/zero/1.0/", "cc0"),
+    ("https://creativecommons.org/publicdomain/mark/1.0/", "public-domain"), ("http://mozilla.org/MPL/2.0/", "mpl-2.0"),
+    ("http://www.mozilla.org/MPL/1.1/", "mpl-1.1"), ("https://www.eclipse.org/legal/epl-2.0/", "epl"),
+    ("http://www.boost.org/LICENSE_1_0.txt", "boost"), ("<https://unlicense.org>", "unlicense"), ("http://www.wtfpl.net/", "wtfpl"),
+    ("http://scripts.sil.org/OFL", "ofl"), ("https://opendatacommons.org/licenses/odbl/", "odbl"),
+    ("https://opendatacommons.org/licenses/pddl/", "pddl"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and", "mit"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and", "boost"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use", "ofl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided", "bsd"),
+    ("may be used to endorse or promote products derived from this software without specific prior written permission.", "bsd-3-clause"),
+    ("Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+     "\"AS IS\" BASIS", "apache-2.0"),
+    *((f"This is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General Public License", label)
+      for name, label in (("", "gpl-short"), ("Lesser ", "lgpl"), ("Affero ", "agpl-3.0"))),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("In no event will the authors be held liable for any damages arising from the use of this software.", "zlib"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "epl"),
+    ("PSF is making Python available to Licensee on an \"AS IS\" basis.", "python"),
+    ("has waived all copyright and related or neighboring rights to", "cc0"),
+])
+def test_licence_notices(notice, label):
+    found = licenses.scan(f"Some words. {notice} and more")
+    assert label in found["labels"].split(",") and found["score"] >= licenses.NAME
+
+
+#: A name that each licence goes by, one for each keyword.
+LICENCE_NAMES = {
+    "agpl-3.0": ["GNU Affero General Public License", "AGPL v3"], "lgpl-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL 2.1"],
+    "lgpl-3.0": ["GNU Lesser General Public License v3", "LGPLv3"], "lgpl": ["GNU Library General Public License", "LGPL"],
+    "gpl-2.0": ["GNU General Public License, version 2"], "gpl-3.0": ["GNU General Public License v3.0"], "gpl-short": ["GNU GPL v2"],
+    "fdl": ["GNU Free Documentation License", "GFDL"], "apache-2.0": ["Apache License, Version 2.0"], "apache-1.1": ["Apache Software License 1.1"],
+    "mit": ["MIT License"], "bsd-2-clause": ["Simplified BSD License"], "bsd-3-clause": ["3-Clause BSD License"], "bsd": ["BSD-style license"],
+    "isc": ["ISC License"], "mpl-1.1": ["Mozilla Public License 1.1"], "mpl-2.0": ["Mozilla Public License, v. 2.0"],
+    "epl": ["Eclipse Public License 2.0"], "cddl": ["Common Development and Distribution License", "CDDL"],
+    "eupl": ["European Union Public Licence", "EUPL v1.2"], "ms-pl": ["Microsoft Public License"], "artistic": ["Artistic License 2.0"],
+    "python": ["Python Software Foundation License", "PSF License"], "boost": ["Boost Software License 1.0"], "zlib": ["zlib/libpng License"],
+    "openssl": ["OpenSSL License"], "unlicense": ["Unlicense"], "wtfpl": ["WTFPL"], "ofl": ["SIL Open Font License 1.1"],
+    "odbl": ["Open Database License"], "pddl": ["Open Data Commons Public Domain Dedication"], "cc0": ["CC0 1.0 Universal"],
+}
+
+
+def test_licence_names():
+    for label, names in LICENCE_NAMES.items():
+        assert len(names) == len(licenses.NAMES[label])
+        for name in names:
+            for notice, least in ((name, licenses.NAME), (f"Released under the {name}.", licenses.GRANT), (f"See the {name} for more details", licenses.FILE)):
+                found = licenses.scan(notice)
+                assert label in found["labels"].split(",") and found["score"] >= least, notice
+
+
 def test_scores(docs, empty):
     learned = {i for i in range(len(TEXTS)) if i % 4}
     tokens = {i: [*split(t, lower=True), None] for i, t in enumerate(TEXTS)}
