@@ -13,7 +13,7 @@ from functools import cache
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.store import documents
@@ -38,13 +38,22 @@ def letters(text: str) -> bytes:
 
 
 def dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """A dictionary per language of ``labelled`` (doc_id, text, lang): whole
-    documents in hash order, passing over any that would fill more than an
-    eighth of it, and rows without text or language."""
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    sample = (labelled.filter(F.col("lang").isNotNull() & F.octet_length("text").between(1, size // 8))
-              .select("doc_id", "lang", "text").withColumn("place", F.row_number().over(drawn))
-              .filter(F.col("place") <= sample_docs).orderBy("lang", "place").collect())
+    """A dictionary per language of ``labelled`` (doc_id, text, lang), passing
+    over rows without text or language. Whole documents come first, in hash
+    order. Documents that would fill more than an eighth of a dictionary fill
+    what room is left, with equal excerpts from their middles."""
+    def middle(length: Column | int) -> Column:
+        length = F.lit(length).cast("int")
+        return F.substr("text", F.greatest(F.lit(0), F.floor((F.length("text") - length) / 2).cast("int")) + 1, length)
+
+    kind = Window.partitionBy("lang", "long")
+    share = F.ceil(F.lit(size) / F.count(F.lit(1)).over(kind))
+    sample = (labelled.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+              .select("doc_id", "lang", (F.octet_length("text") > size // 8).alias("long"), middle(size).alias("text"))
+              .withColumn("place", F.row_number().over(kind.orderBy(F.xxhash64("doc_id"), "doc_id", "text")))
+              .filter(F.col("place") <= sample_docs)
+              .withColumn("share", share).withColumn("text", F.when(F.col("long"), middle(F.col("share"))).otherwise(F.col("text")))
+              .orderBy("lang", "long", "place").collect())
     parts: dict[str, bytes] = {}
     for row in sample:
         parts[row["lang"]] = (parts.get(row["lang"], b"") + letters(row["text"]))[:size]

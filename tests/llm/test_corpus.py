@@ -312,3 +312,11 @@ def test_languages(spark, empty):
     assert right > 0.95
     assert [language.classify(t, known)[0] for t in (None, "", "123 !")] == ["und"] * 3
     assert language.classify("hello", {})[0] == "und" and language.predict_languages(empty, known).count() == 0
+
+
+def test_languages_of_long_documents(spark):
+    english, other = "the cat sat on the mat and looked at the dog ", "der Hund lag auf dem Boden und sah die Katze an "
+    rows = [(i, english * 5, "en") for i in range(3)] + [(9, other * 9000, "de"), (10, other * 400, "de")]
+    known = language.dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(known) == {"en", "de"} and len(known["de"]) > 50_000
+    assert language.classify("die Katze lag auf dem Boden", known)[0] == "de"
