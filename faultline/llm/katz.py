@@ -1,14 +1,15 @@
-"""Score texts with a Katz backoff model of word pairs.
-
-A word that followed its predecessor in the training texts has its Good-Turing
-discounted share of what followed there. The share that discounting frees goes
-to all other words in proportion to their overall probability, with a weight
-that makes each word's successors sum to one exactly.
-
-No task holds the model. Blocks of documents ask the partitions of the model,
-dealt by preceding word, for the counts of the pairs they hold, and every
-preceding word's sums come along. The answers are stored by block; the texts
-are then scored from their own block's extract.
+"""Score texts with a Katz backoff model of word sequences.
+
+A word that followed the words before it in the training texts has its
+Good-Turing discounted share of what followed there. The share that discounting
+frees goes to all other words in proportion to their probability after one word
+less, and so on down to single words, with a weight that makes the successors
+of each history sum to one exactly.
+
+No task holds the model. Blocks of documents ask for the counts of the sequences
+they hold, dealt by the whole sequence. From these each block works out its part
+of every history's sums, and a second round adds the parts up. However frequent
+a history is, it is thus one entry per block.
 """
 
 from __future__ import annotations
@@ -20,191 +21,222 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.blocks import block_docs, bucket_of, count_over_corpus, in_blocks, pack, totals_of, unpack
+from faultline.llm.blocks import ASKED, ask, block_docs, bucket_of, in_blocks, pack, unpack
 from faultline.llm.store import documents, stored
 from faultline.llm.words import join_names, split_words
 
-#: Pairs seen more often than this keep their full share.
+#: Words in the longest sequences that are counted.
+ORDER = 3
+#: Sequences seen more often than this keep their full share.
 DISCOUNTED = 5
+#: Sightings set aside for new successors of a history seen more often than that,
+#: since all its successors may be frequent.
+SET_ASIDE = 0.5
 FOLDS, HELD_OUT = 7, 2
-#: The larger a block, the fewer blocks ask for the same pair.
+#: The larger a block, the fewer blocks ask for the same sequence.
 BLOCK_CHARS = 10_000_000
 #: The token that ends every document, and so precedes the first word of one.
 END = np.uint64(0x9D5C0E2F7A3B1C64)
-_PAIRS = "block long, bucket long, before binary, successors binary, after binary, counts binary, after_counts binary"
-_FOUND = "block long, bucket long, counts binary, sums binary, totals array<long>"
+#: Names the start of a document as a history; it sorts last.
+START = np.uint64(0xFFFFFFFFFFFFFFFF)
+_COUNTED = "block long, bucket long, totals binary, seen array<long>"
+_PARTS = "block long, bucket long, keys binary, needed binary, freed binary, shorter binary"
+_SUMS = "block long, bucket long, totals binary"
+
+
+def _schema(columns: str) -> pa.Schema:
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
 
 
 @dataclass
-class Pairs:
-    """The words of a block's documents, each with the word before it. ``token``
-    gives each token's place among the block's distinct pairs, which are sorted
-    by preceding word; ``before`` has the distinct preceding words."""
+class Sequences:
+    """The word sequences that end at each token of a block's documents, in lists
+    by length. ``keys`` are the distinct ones, sorted, ``learned`` their counts in
+    the block's training texts, and ``token`` each token's place among them.
+    ``before`` is the place of the token's history among the sequences one
+    shorter, or their number at the start of a document."""
 
     doc: np.ndarray
-    word: np.ndarray
-    token: np.ndarray
-    first: np.ndarray
-    before: np.ndarray
-    successors: np.ndarray
-    after: np.ndarray
-    learned: np.ndarray
+    keys: list[np.ndarray]
+    learned: list[np.ndarray]
+    token: list[np.ndarray]
+    before: list[np.ndarray]
 
     @classmethod
-    def of(cls, docs: pa.Table) -> Pairs:
+    def of(cls, docs: pa.Table, order: int) -> Sequences:
         words = split_words(docs["text"], lower=True)
         ends = words.first[1:]
         word = np.insert(words.names(), ends, END)
         doc = np.insert(words.text, ends, np.arange(len(docs)))
-        previous = np.append(END, word[:-1])
-        # Among the successors of one word, 32 bits tell words apart.
-        after = (join_names(previous, word) >> np.uint64(32)).astype(np.uint32)
-        order = np.lexsort((after, previous))
-        fresh = np.append(True, (previous[order][1:] != previous[order][:-1]) | (after[order][1:] != after[order][:-1]))[:len(order)]
-        token = np.empty(len(order), np.int64)
-        token[order] = np.cumsum(fresh) - 1
-        first = order[fresh]
-        before, successors = np.unique(previous[first], return_counts=True)
-        learned = np.bincount(token, weights=docs["learned"].to_numpy(zero_copy_only=False)[doc].astype(float), minlength=len(first))
-        return cls(doc, word, token, first, before, successors, after[first], learned)
-
-
-def _ask_pairs(rows: pa.Table, totals: pa.Table, buckets: int) -> pa.Table:
-    """Requests for a block's pairs. Each carries the training count of its
-    second word, from which the model's partitions sum the overall
-    probabilities of a word's successors."""
-    if not rows.num_rows:
-        return pa.table({name: [] for name in ("block", "bucket", "before", "successors", "after", "counts", "after_counts")}, _schema(_PAIRS))
-    pairs = Pairs.of(block_docs(rows))
-    known = totals_of(totals, buckets)[0][np.searchsorted(np.unique(pairs.word), pairs.word[pairs.first])]
-    owner = bucket_of(pairs.before, buckets)
-    cuts = [*np.flatnonzero(np.diff(owner, prepend=-1)).tolist(), len(owner)]
-    edges = np.append(0, np.cumsum(pairs.successors))
-    out = []
-    for a, b in zip(cuts, cuts[1:]):
-        i, j = edges[a], edges[b]
-        out.append((rows["block"][0].as_py(), int(owner[a]), pack(np.diff(pairs.before[a:b], prepend=np.uint64(0))),
-                    pack(pairs.successors[a:b].astype(np.uint32)), pack(pairs.after[i:j]), pack(pairs.learned[i:j].astype(np.uint32)),
-                    pack(known[i:j].astype(np.uint32))))
-    return pa.table([pa.array(column, field.type) for column, field in zip(zip(*out), _schema(_PAIRS))], _schema(_PAIRS))
-
-
-def _schema(columns: str) -> pa.Schema:
-    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
-    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
-
-
-def _count_pairs(asked: pa.Table) -> pa.Table:
-    """One partition of the model: adds up the pairs of its preceding words and
-    answers every block. For each preceding word the sums are its count, the
-    summed count of its distinct successors, and how many successors were seen
-    once, twice and so on. ``totals`` of the first answer are the partition's
-    tokens, words, words seen once, and pairs seen once, twice and so on."""
-    before, after, counts, known, parts = [], [], [], [], []
-    for row in asked.select(["before", "successors", "after", "counts", "after_counts"]).to_pylist():
-        words, successors = np.cumsum(unpack(row["before"], np.uint64), dtype=np.uint64), unpack(row["successors"], np.uint32)
-        parts.append(words)
-        before.append(np.repeat(words, successors))
-        after.append(unpack(row["after"], np.uint32))
-        counts.append(unpack(row["counts"], np.uint32))
-        known.append(unpack(row["after_counts"], np.uint32))
-    sizes = [len(x) for x in after]
-    before, after, counts, known = map(np.concatenate, (before, after, counts, known))
-    order = np.lexsort((after, before))
-    fresh = np.append(True, (before[order][1:] != before[order][:-1]) | (after[order][1:] != after[order][:-1]))
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(fresh) - 1
-    total = np.bincount(place, weights=counts).astype(np.int64)
-    words, owner = np.unique(before[order[fresh]], return_inverse=True)
-    seen = total > 0
-    sums = [np.bincount(owner, weights=w) for w in (total, known[order[fresh]] * seen, *((total == r) for r in range(1, DISCOUNTED + 1)))]
-    sums = np.stack(sums).astype(np.uint64)
-    overall = [int(sums[0].sum()), int((sums[0] > 0).sum()), int((sums[0] == 1).sum()), *(int((total == r).sum()) for r in range(1, DISCOUNTED + 2))]
-    replies = [pack(total[p].astype(np.uint32)) for p in np.split(place, np.cumsum(sizes)[:-1])]
-    extracts = [pack(np.ascontiguousarray(sums[:, np.searchsorted(words, part)]).reshape(-1)) for part in parts]
-    return pa.table([asked["block"], asked["bucket"], pa.array(replies, pa.binary()), pa.array(extracts, pa.binary()),
-                     pa.array([overall] + [None] * (len(asked) - 1), pa.list_(pa.int64()))], _schema(_FOUND))
+        starts = np.flatnonzero(np.diff(doc, prepend=-1))
+        learned = docs["learned"].to_numpy(zero_copy_only=False)[doc].astype(float)
+        out, name = cls(doc, [], [], [], []), word
+        for n in range(order):
+            before = np.zeros(0, np.int64)
+            if n:
+                history, before = np.append(END, name[:-1]), np.append(0, out.token[-1][:-1])
+                history[starts], before[starts] = END, len(out.keys[-1])
+                name = join_names(history, word)
+            keys, token = np.unique(name, return_inverse=True)
+            out.keys.append(keys)
+            out.token.append(token)
+            out.before.append(before)
+            out.learned.append(np.bincount(token, weights=learned, minlength=len(keys)))
+        return out
+
+
+def _count(asked: pa.Table) -> pa.Table:
+    """Adds up the counts of one range of sequences. An answer is twice the total,
+    plus one if several blocks hold the sequence. ``seen`` of the first answer has
+    all sightings, the sequences seen, and those seen once, twice and so on."""
+    parts = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in asked["keys"]]
+    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+    counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in asked["counts"]])
+    totals = np.bincount(place, weights=counts, minlength=len(keys)).astype(np.uint64)
+    seen = [int(totals.sum()), *(int((totals == r).sum()) for r in range(DISCOUNTED + 2))]
+    seen[1] = len(keys) - seen[1]
+    replies = (totals * np.uint64(2) + (np.bincount(place) > 1).astype(np.uint64))[place]
+    cuts = np.cumsum([len(part) for part in parts])[:-1]
+    return pa.table([asked["block"], asked["bucket"], pa.array([pack(r) for r in np.split(replies, cuts)], pa.binary()),
+                     pa.array([seen] + [None] * (len(asked) - 1), pa.list_(pa.int64()))], _schema(_COUNTED))
+
+
+def _add_parts(asked: pa.Table) -> pa.Table:
+    """Adds up the parts of one range of histories, for the blocks that need them."""
+    asked = asked.sort_by("block")
+    parts = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in asked["keys"]]
+    place = np.unique(np.concatenate(parts), return_inverse=True)[1]
+    sums = np.stack([np.bincount(place, weights=np.concatenate([unpack(v.as_py(), np.float64) for v in asked[name]]))
+                     for name in ("freed", "shorter")])
+    needed = np.concatenate([unpack(n.as_py(), np.uint8) for n in asked["needed"]])
+    cuts = np.cumsum([len(part) for part in parts])[:-1]
+    replies = [pack(np.ascontiguousarray(r.T).reshape(-1)) for r in np.split(sums[:, place] * needed, cuts, 1)]
+    return pa.table([asked["block"], asked["bucket"], pa.array(replies, pa.binary())], _schema(_SUMS))
+
+
+def discounts(seen: list[int]) -> np.ndarray:
+    """The factors for sequences seen 0, 1, 2 and so on times, from how many were
+    seen once, twice and so on; the last one is for all more frequent."""
+    # Good-Turing: r sightings count as (r + 1) n[r + 1] / n[r], scaled so that the
+    # freed share is that of sequences never seen. Where counts are too few for that
+    # to lie between 0 and 1, half a sighting is taken off.
+    factors = [0.0]
+    rest = (DISCOUNTED + 1) * seen[DISCOUNTED] / seen[0] if seen[0] else 1.0
+    for r in range(1, DISCOUNTED + 1):
+        ratio = (r + 1) * seen[r] / (r * seen[r - 1]) if seen[r - 1] else 0.0
+        factor = (ratio - rest) / (1 - rest) if rest != 1 else 0.0
+        factors.append(factor if 0 < factor < 1 else (r - 0.5) / r)
+    return np.array([*factors, 1.0])
 
 
 @dataclass(frozen=True)
 class Model:
-    """What all words share: training tokens, distinct words, the probability
-    of an unknown word, and the factor that discounts pairs seen r times."""
+    """What all histories share: training tokens, distinct words, the probability
+    of an unknown word, and the discounts by length of sequence."""
 
     tokens: int
     words: int
     unknown: float
-    discounts: tuple[float, ...]
+    factors: tuple[np.ndarray, ...]
 
     @classmethod
-    def of(cls, totals: list[int]) -> Model:
-        tokens, words, once, *pairs = totals
-        # Good-Turing: r sightings count as (r + 1) n[r + 1] / n[r], scaled so that the
-        # freed share is that of pairs never seen. Where counts are too few for that
-        # to lie between 0 and 1, half a sighting is taken off.
-        discounts = []
-        rest = (DISCOUNTED + 1) * pairs[DISCOUNTED] / pairs[0] if pairs[0] else 1.0
-        for r in range(1, DISCOUNTED + 1):
-            ratio = (r + 1) * pairs[r] / (r * pairs[r - 1]) if pairs[r - 1] else 0.0
-            factor = (ratio - rest) / (1 - rest) if rest != 1 else 0.0
-            discounts.append(factor if 0 < factor < 1 else (r - 0.5) / r)
-        return cls(tokens, words, min(0.5, max(once, 1) / (tokens + 1)), tuple(discounts))
-
-    def log_probability(self, pair: np.ndarray, word: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """Log10 probability of words, given the counts of each pair and word and
-        the sums of each preceding word."""
-        factor = np.array([0.0, *self.discounts, 1.0])
-        before, successors, few = sums[0], sums[1], sums[2:]
-        overall = np.where(word > 0, (1 - self.unknown) * word / max(1, self.tokens), self.unknown)
-        freed = sum((1 - d) * r * n for r, (d, n) in enumerate(zip(self.discounts, few), 1)) / np.maximum(before, 1)
-        weight = np.where(before > 0, freed / (1 - (1 - self.unknown) * successors / max(1, self.tokens)), 1.0)
-        # After a word whose pairs are all frequent nothing was freed; half a sighting is.
-        none = (before > 0) & (freed == 0)
-        short = np.where(none, 1 - 0.5 / np.maximum(before, 1), 1.0)
-        weight = np.where(none, 0.5 / np.maximum(before, 1) / (1 - (1 - self.unknown) * successors / max(1, self.tokens)), weight)
-        return np.log10(np.where(pair > 0, short * factor[np.minimum(pair, DISCOUNTED + 1)] * pair / np.maximum(before, 1), weight * overall))
-
-
-def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
+    def of(cls, seen: list[list[int]]) -> Model:
+        tokens, words, once = seen[0][:3]
+        return cls(tokens, words, min(0.5, max(once, 1) / (tokens + 1)), tuple(discounts(s[2:]) for s in seen))
+
+
+class Extract:
+    """The model's counts for one block's sequences, and the block's part of the
+    sums of each history: the sightings that discounting frees, and the
+    probability that its successors have after one word less."""
+
+    def __init__(self, model: Model, block: Sequences, answers: list[bytes]):
+        answer = np.concatenate([unpack(a, np.uint64) for a in answers])
+        split = np.split(answer, np.cumsum([len(k) for k in block.keys])[:-1])
+        self.total = [(a >> np.uint64(1)).astype(np.int64) for a in split]
+        documents_seen = self.total[0][np.searchsorted(block.keys[0], END)]
+        self.share = [(1 - model.unknown) * self.total[0] / max(1, model.tokens)]
+        self.history, self.shared, self.freed, self.shorter = [None], [None], [None], [None]
+        for n in range(1, len(block.keys)):
+            total, size = self.total[n], len(block.keys[n - 1]) + 1
+            some = np.empty(len(total), np.int64)
+            some[block.token[n]] = np.arange(len(block.doc))
+            before, factor = block.before[n][some], model.factors[n][np.minimum(total, DISCOUNTED + 1)]
+            seen = np.append(self.total[n - 1], documents_seen)
+            self.history.append(seen + SET_ASIDE * (seen > DISCOUNTED))
+            self.shared.append(np.append(split[n - 1] & np.uint64(1), np.uint64(1)).astype(bool) & (seen > 0))
+            self.share.append(factor * total / np.maximum(self.history[n][before], 1))
+            own = block.learned[n]
+            self.freed.append(np.bincount(before, weights=own * (1 - factor), minlength=size))
+            # A sequence counts once over all blocks, so each gives its part of the sightings.
+            self.shorter.append(np.bincount(before, weights=own / np.maximum(total, 1) * self.share[n - 1][block.token[n - 1][some]], minlength=size))
+
+
+def score_documents(docs: DataFrame, learned: Column, order: int = ORDER) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row
-    of ``docs``; the model learns from the rows where ``learned`` holds.
+    of ``docs``; the model learns sequences of up to ``order`` words from the rows
+    where ``learned`` holds.
 
     Tokens are the words in lower case (A-Z) and one end. base_score adds one to
-    every word's count and ignores the word before. A null text has only its end;
+    every word's count and ignores the words before. A null text has only its end;
     without training rows every word is unknown; no rows give no rows.
     """
-    blocks, n = in_blocks(docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned")), BLOCK_CHARS)
-
-    def words(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        pairs = Pairs.of(docs)
-        keys, place = np.unique(pairs.word, return_inverse=True)
-        return keys, np.bincount(place, weights=docs["learned"].to_numpy(zero_copy_only=False)[pairs.doc].astype(float))
-
+    blocks, buckets = in_blocks(docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned")), BLOCK_CHARS)
     by_block = blocks.groupBy("block")
-    asked = by_block.cogroup(count_over_corpus(blocks, n, words).groupBy("block")).applyInArrow(
-        lambda rows, totals: _ask_pairs(rows, totals, n), _PAIRS)
-    extracts = stored(asked.groupBy("bucket").applyInArrow(_count_pairs, _FOUND), "word-pair-counts")
-    sums = [F.sum(F.col("totals")[i]) for i in range(DISCOUNTED + 4)]
-    model = Model.of([total or 0 for total in extracts.filter("totals is not null").agg(*sums).first()])
+
+    def ask_counts(rows: pa.Table) -> pa.Table:
+        found, out = Sequences.of(block_docs(rows), order), []
+        for n, (keys, counts) in enumerate(zip(found.keys, found.learned)):
+            asked = ask(rows["block"][0].as_py(), keys, counts, buckets)
+            out.append(asked.set_column(1, "bucket", pa.array(asked["bucket"].to_numpy() + n * buckets)))
+        return pa.concat_tables(out)
+
+    counted = stored(by_block.applyInArrow(ask_counts, ASKED).groupBy("bucket").applyInArrow(_count, _COUNTED), "sequence-counts")
+    sums = [F.sum(F.col("seen")[i]) for i in range(DISCOUNTED + 3)]
+    seen = {row[0]: list(row[1:]) for row in counted.filter("seen is not null").groupBy(F.floor(F.col("bucket") / buckets)).agg(*sums).collect()}
+    model = Model.of([seen.get(n, [0] * (DISCOUNTED + 3)) for n in range(order)])
+
+    def ask_sums(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        block = Sequences.of(block_docs(rows), order)
+        known, out = Extract(model, block, counts.sort_by("bucket")["totals"].to_pylist()), []
+        for n in range(1, order):
+            needed = np.zeros(len(known.history[n]), np.uint8)
+            needed[block.before[n][known.total[n][block.token[n]] == 0]] = 1
+            some = known.shared[n]
+            keys, columns = np.append(block.keys[n - 1], START)[some], [a[some] for a in (needed, known.freed[n], known.shorter[n])]
+            owner = bucket_of(keys, buckets)
+            cuts = [*np.flatnonzero(np.diff(owner, prepend=-1)).tolist(), len(owner)]
+            out += [(rows["block"][0].as_py(), int(owner[a]) + (order + n) * buckets, pack(np.diff(keys[a:b], prepend=np.uint64(0))),
+                     *(pack(column[a:b]) for column in columns)) for a, b in zip(cuts, cuts[1:])]
+        return pa.Table.from_pylist([dict(zip(_schema(_PARTS).names, row)) for row in out], _schema(_PARTS))
+
+    counts = counted.drop("seen")
+    summed = by_block.cogroup(counts.groupBy("block")).applyInArrow(ask_sums, _PARTS).groupBy("bucket").applyInArrow(_add_parts, _SUMS)
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
         docs = block_docs(rows)
-        pairs = Pairs.of(docs)
-        found = found.sort_by("bucket")
-        counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in found["counts"]]).astype(np.int64)
-        sums = np.concatenate([unpack(s.as_py(), np.uint64).reshape(DISCOUNTED + 2, -1) for s in found["sums"]], 1).astype(np.int64)
-        # Every word precedes another token or ends a document, so its own count is among the sums.
-        count = sums[0][np.searchsorted(pairs.before, pairs.word)]
-        owner = np.repeat(np.arange(len(pairs.before)), pairs.successors)
-        each = model.log_probability(counts, count[pairs.first], sums[:, owner])
+        block = Sequences.of(docs, order)
+        answers = sorted(zip(found["bucket"].to_pylist(), found["totals"].to_pylist()))
+        known = Extract(model, block, [a for bucket, a in answers if bucket < order * buckets])
+        count = known.total[0][block.token[0]]
+        each = np.where(count > 0, known.share[0][block.token[0]], model.unknown)
+        for n in range(1, order):
+            history, freed, shorter = known.history[n], known.freed[n], known.shorter[n]
+            sums = [unpack(a, np.float64).reshape(-1, 2) for bucket, a in answers if bucket // buckets == order + n]
+            if sums:
+                freed[known.shared[n]], shorter[known.shared[n]] = np.concatenate(sums).T
+            left = (freed + SET_ASIDE * (history > DISCOUNTED)) / np.maximum(history, 1) / (1 - shorter)
+            weight = np.where(history > 0, left, 1.0)
+            each = np.where(known.total[n][block.token[n]] > 0, known.share[n][block.token[n]], weight[block.before[n]] * each)
         base = np.log10((count + 1) / (model.tokens + model.words + 1))
-        add = lambda weights: np.bincount(pairs.doc, weights=weights, minlength=len(docs))
-        return pa.table({"doc_id": docs["doc_id"], "n_tokens": np.bincount(pairs.doc, minlength=len(docs)),
+        add = lambda weights: np.bincount(block.doc, weights=weights, minlength=len(docs))
+        return pa.table({"doc_id": docs["doc_id"], "n_tokens": np.bincount(block.doc, minlength=len(docs)),
                          "n_known": add(count > 0).astype(np.int64), "train_tokens": np.full(len(docs), model.tokens),
-                         "base_score": add(base), "score": add(each[pairs.token])})
+                         "base_score": add(base), "score": add(np.log10(each))})
 
     kind = dict(docs.dtypes)["doc_id"]
-    return by_block.cogroup(extracts.drop("totals").groupBy("block")).applyInArrow(
+    return by_block.cogroup(counts.union(summed).groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

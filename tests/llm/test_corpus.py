@@ -6,6 +6,7 @@ import math
 import os
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -282,12 +283,43 @@ def test_scores(docs, empty):
     assert katz.score_documents(empty, F.lit(True)).count() == 0
 
 
-def test_successors_sum_to_one():
-    # One preceding word with successors seen 1, 1, 2 and 9 times; two more words and the unknown one never follow it.
-    word, pair = np.array([4, 3, 6, 20, 5, 2, 0]), np.array([1, 1, 2, 9, 0, 0, 0])
-    model = katz.Model.of([40, 6, 1, 9, 5, 3, 2, 1, 1])
-    sums = np.array([[13, 33, 2, 1, 0, 0, 0]]).T.repeat(7, 1)
-    assert (10 ** model.log_probability(pair, word, sums)).sum() == pytest.approx(1)
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_back_off_word_by_word(docs, order):
+    tokens = {i: [*split(t, lower=True), None] for i, t in enumerate(TEXTS)}
+    after = [{} for _ in range(order)]
+
+    def histories(words, i):
+        return [tuple(([None] * order + words)[order + i - n:order + i]) for n in range(order)]
+
+    for words in (tokens[i] for i in tokens if i % 4):
+        for i, word in enumerate(words):
+            for n, history in enumerate(histories(words, i)):
+                after[n].setdefault(history, Counter())[word] += 1
+    seen = [Counter(c for successors in a.values() for c in successors.values()) for a in after]
+    factors = [katz.discounts([s[r] for r in range(1, 7)]) for s in seen]
+    single = after[0][()]
+    unknown = min(0.5, max(seen[0][1], 1) / (single.total() + 1))
+
+    @cache
+    def probability(history, word):
+        if not history:
+            return (1 - unknown) * single[word] / single.total() if single[word] else unknown
+        n, found = len(history), after[len(history)].get(history)
+        if not found:
+            return probability(history[1:], word)
+        size = found.total() + 0.5 * (found.total() > 5)
+        share = {w: factors[n][min(c, 6)] * c / size for w, c in found.items()}
+        return share[word] if word in share else weight(history, sum(share.values())) * probability(history[1:], word)
+
+    @cache
+    def weight(history, used):
+        return (1 - used) / (1 - sum(probability(history[1:], w) for w in after[len(history)][history]))
+
+    for i, row in by_id(katz.score_documents(docs, F.col("doc_id") % 4 != 0, order)).items():
+        want = sum(math.log10(probability(histories(tokens[i], j)[-1], word)) for j, word in enumerate(tokens[i]))
+        assert row["score"] == pytest.approx(want)
+    for history in [*after[-1]][:50]:
+        assert sum(probability(history, word) for word in [*single, "never seen"]) == pytest.approx(1)
 
 
 def test_quality_rules(docs, spark, empty):
