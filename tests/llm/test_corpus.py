@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from faultline.llm import exact_copies, jaccard, katz, language, licenses, mixing, packing, quality, repeats, token_files, words
+from faultline.llm.blocks import bucket_of, pack, unpack
 from faultline.llm.tokens import encoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, block long, digest string, id string"
@@ -322,6 +323,22 @@ def test_scores_back_off_word_by_word(docs, order):
         assert sum(probability(history, word) for word in [*single, "never seen"]) == pytest.approx(1)
 
 
+def test_successors_of_a_frequent_word_are_counted_apart():
+    import pyarrow as pa
+
+    text = " ".join(f"the w{i}" for i in range(2000))
+    found = katz.Sequences.of(pa.table({"text": [text], "learned": [True]}), 2)
+    follow_the = found.keys[1][np.unique(found.token[1][1:4000:2])]
+    assert len(follow_the) == 2000 and np.bincount(bucket_of(follow_the, 20), minlength=20).max() < 200
+    # Blocks send one part for the history, and each gets the sum.
+    def part(block, freed):
+        return {"block": block, "bucket": 0, "keys": pack(np.array([7], np.uint64)), "needed": pack(np.ones(1, np.uint8)),
+                "freed": pack(np.array([freed])), "shorter": pack(np.array([0.25]))}
+
+    added = katz._add_parts(pa.Table.from_pylist([part(1, 1.5), part(2, 2.0)]))
+    assert [unpack(t, np.float64).tolist() for t in added["totals"].to_pylist()] == [[3.5, 0.5]] * 2
+
+
 def test_quality_rules(docs, spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     got = by_id(quality.judge(docs, labels))
