@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["complaint_records", "case_records", "case_inserts", "case_updates",
-          "case_deletes", "questions", "responses"]
+          "case_deletes", "questions", "responses", "documents"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
