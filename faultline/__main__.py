@@ -1,14 +1,14 @@
 """Run one job from the command line and store its result.
 
     python -m faultline <job> <data_dir> <output_path> [--master local[8]]
-    python -m faultline case_list_page <data_dir> <output_path> --brand B --page 2
+    python -m faultline search_page <data_dir> <output_path> --keyword K --brand B --page 2
     python -m faultline analyse_csv <csv_folder> <output_path>
     python -m faultline --list
 
 A job reads the landed tables under ``data_dir`` and its result is written to
-``output_path`` as Parquet. ``analyse_csv`` starts from raw CSV files instead and
-writes the cleaned table and the six rollups. The output folder must be new:
-nothing is ever replaced.
+``output_path``, a new folder, as Parquet. ``analyse_csv`` starts from raw CSV files
+instead and writes the cleaned table and the six rollups; run again on the same
+folder, it replaces them.
 """
 
 from __future__ import annotations
@@ -23,9 +23,16 @@ from faultline.plans.batch_run import analyse_csv
 from faultline.session import build_session
 
 
+def from_one(text: str) -> int:
+    """A whole number of at least 1."""
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"must be a whole number of at least 1, not {text}")
+    return int(text)
+
+
 FILTERS = [("keyword", str, "text that the cases must hold"), ("brand", str, "brand of the cases"),
-           ("status", str, "status of the cases"), ("page", int, "page of the list, from 1"),
-           ("size", int, "cases on a page")]
+           ("status", str, "status of the cases"), ("page", from_one, "page of the list, from 1"),
+           ("size", from_one, "cases on a page")]
 
 
 def main(argv: list[str] | None = None) -> int:

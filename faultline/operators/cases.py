@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faultline.functions.dates import whole_days_between
@@ -91,6 +91,24 @@ def search_count(cases: DataFrame, size: int = 20, keyword: str = "", brand: str
     return total.select("total", F.ceil(F.col("total") / F.lit(size)).cast("bigint").alias("total_pages"))
 
 
+def search_page(cases: DataFrame, keyword: str = "", brand: str = "", status: str = "",
+                page: int = 1, size: int = 20) -> DataFrame:
+    """One page of matching cases, newest id first, with the number of matches
+    (total) and of pages (total_pages) in every row.
+
+    Both come from one pass over the table: while each task picks its newest
+    matches for the page, it also counts what it sees. The page is therefore found
+    when this is called, and its few rows are held by the result.
+    """
+    _check_paging(page, size)
+    seen = Observation()
+    matches = search_cases(cases, keyword, brand, status).observe(seen, F.count(F.lit(1)).alias("total"))
+    rows = matches.orderBy(F.col("id").desc()).offset((page - 1) * size).limit(size).collect()
+    total = seen.get["total"]
+    return (cases.sparkSession.createDataFrame(rows, matches.schema)
+            .withColumn("total", F.lit(total).cast("bigint")).withColumn("total_pages", F.lit(total_pages(total, size)).cast("bigint")))
+
+
 def total_pages(total: int, size: int) -> int:
     return math.ceil(total / size)
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from faultline.operators import cases as case_ops
 from faultline.functions.scalars import attach_scalars
-from faultline.operators import maintenance
+from faultline.operators import history, linkage, maintenance
 from faultline.plans.analysis import CLEANED_CTE
 from faultline.plans.common import stored_cleaned
+from faultline.schemas import STATUS_PENDING
 from faultline.session import job_dir
 from faultline.sources.tables import case_records, read_table
 
@@ -190,6 +191,37 @@ SELECT (SELECT count(*) FROM new_cases) AS inserted,
        (SELECT count(*) FROM case_records WHERE id IN (SELECT id FROM case_deletes)) AS deleted,
        (SELECT count(*) FROM ({VALIDATE_CASE_BATCH_SQL})) AS rejected
 """)
+PENDING_NOISE_CASES_SQL = f"""
+SELECT {CASE_COLUMNS_SQL}, total, CAST(ceil(total / 20) AS BIGINT) AS total_pages
+FROM (SELECT *, count(*) OVER () AS total FROM case_records
+      WHERE status = '{_PENDING}' AND (description ILIKE '%异响%' OR series ILIKE '%异响%' OR model ILIKE '%异响%'))
+ORDER BY id DESC LIMIT 20 OFFSET 20
+"""
+CASE_VERSION_HISTORY_SQL = f"""
+WITH gone AS (SELECT id, min(requested_at) AS deleted_at FROM case_deletes GROUP BY id),
+states AS (
+  SELECT id, CAST(NULL AS BIGINT) AS seq, brand, series, model, description, problem_category, problem_type,
+         complaint_date, status, remark, updated_at AS valid_from FROM case_records
+  UNION ALL
+  SELECT u.id, u.seq, u.brand, u.series, u.model, u.description, u.problem_category, u.problem_type,
+         {_day_parse("u.complaint_date")}, coalesce(u.status, '{_PENDING}'), coalesce(u.remark, ''), u.submitted_at
+  FROM (SELECT * FROM case_updates WHERE len({_VIOLATIONS}) = 0) u
+  LEFT JOIN gone ON gone.id = u.id
+  WHERE u.id IN (SELECT id FROM case_records) AND (deleted_at IS NULL OR u.submitted_at <= deleted_at)),
+versions AS (
+  SELECT * FROM (
+    SELECT *, {{'b': brand, 's': series, 'm': model, 'd': description, 'c': problem_category, 't': problem_type,
+                'day': complaint_date, 'st': status, 'r': remark}} AS fields,
+           lag(fields) OVER (PARTITION BY id ORDER BY seq NULLS FIRST) AS earlier
+    FROM states)
+  WHERE seq IS NULL OR fields IS DISTINCT FROM earlier)
+SELECT v.id, row_number() OVER w AS version, seq, brand, series, model, description, problem_category, problem_type,
+       complaint_date, status, remark, CAST(valid_from AS TIMESTAMP) AS valid_from,
+       CAST(CASE WHEN row_number() OVER w = count(*) OVER (PARTITION BY v.id) THEN deleted_at
+                 ELSE lead(valid_from) OVER w END AS TIMESTAMP) AS valid_to
+FROM versions v LEFT JOIN gone ON gone.id = v.id
+WINDOW w AS (PARTITION BY v.id ORDER BY seq NULLS FIRST)
+"""
 CASE_BACKLOG_AGING_SQL_TEMPLATE = f"""
 SELECT brand, bucket, count(*) AS cases, min(created_at) AS oldest FROM (
   SELECT brand, created_at,
@@ -387,3 +419,25 @@ def update_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand, days from complaint day to case creation for synced cases."""
     return case_ops.case_sync_lag(case_records(spark, data_dir))
+
+
+def search_page(spark: SparkSession, data_dir: str, keyword: str = "", brand: str = "", status: str = "",
+                page: int = 1, size: int = 20) -> DataFrame:
+    """One page of a case search together with its totals."""
+    return case_ops.search_page(case_records(spark, data_dir), keyword, brand, status, page, size)
+
+
+def pending_noise_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second page of pending cases about abnormal noise, with the totals."""
+    return search_page(spark, data_dir, keyword="异响", status=STATUS_PENDING, page=2)
+
+
+def case_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each case went through, and when it held."""
+    _, updates, deletes = _requests(spark, data_dir)
+    return history.case_versions(case_records(spark, data_dir), updates, deletes)
+
+
+def manual_case_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-entered cases that probably repeat a complaint on file."""
+    return linkage.match_cases(case_records(spark, data_dir), stored_cleaned(spark, data_dir))

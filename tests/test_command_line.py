@@ -7,6 +7,7 @@ from faultline import __main__ as cli
 from faultline.plans.batch_run import ANALYSE_CSV_SQL, analyse_csv
 from faultline.sources.files import write_raw_csv
 from faultline.sources.tables import case_records, raw_records
+from faultline.sources.versions import current, read_current, replace_table
 from tests.oracle import assert_same, duck
 
 
@@ -32,3 +33,41 @@ def test_case_filters(spark, sf_small, scratch):
 def test_filters_of_other_jobs_are_refused(sf_small, scratch):
     with pytest.raises(SystemExit):
         cli.main(["brand_profile", sf_small, f"{scratch}/out", "--page", "2"])
+
+
+def test_a_second_run_replaces_the_first(spark, sf_small, scratch):
+    raw = raw_records(spark, sf_small)
+    write_raw_csv(raw, f"{scratch}/raw")
+    write_raw_csv(raw.limit(50), f"{scratch}/less")
+    first = analyse_csv(spark, f"{scratch}/raw", f"{scratch}/out")
+    before = current(spark, f"{scratch}/out")
+    cli.main(["analyse_csv", f"{scratch}/less", f"{scratch}/out"])
+    after = current(spark, f"{scratch}/out")
+    assert after != before and spark.read.orc(f"{after}/complaints").count() < spark.read.orc(f"{before}/complaints").count()
+    assert_same(first, duck(sf_small), ANALYSE_CSV_SQL)
+
+
+def test_a_failed_run_changes_nothing(spark, sf_small, scratch):
+    replace_table(spark.range(5), f"{scratch}/table")
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(3).select(F.raise_error(F.lit("made up"))), f"{scratch}/table")
+    table = read_current(spark, f"{scratch}/table")
+    assert table.count() == 5 and replace_table(table.union(table), f"{scratch}/table").count() == 10
+    with pytest.raises(FileNotFoundError, match="nothing has been published"):
+        read_current(spark, f"{scratch}/none")
+
+
+def test_search_from_the_command_line(spark, sf_small, scratch):
+    cli.main(["search_page", sf_small, f"{scratch}/found", "--status", "待处理", "--page", "2", "--size", "7"])
+    rows = spark.read.parquet(f"{scratch}/found").collect()
+    matches = case_records(spark, sf_small).filter("status = '待处理'").orderBy(F.desc("id")).collect()
+    assert sorted((r["id"] for r in rows), reverse=True) == [r["id"] for r in matches[7:14]]
+    assert {(r["total"], r["total_pages"]) for r in rows} == {(len(matches), -(-len(matches) // 7))}
+
+
+@pytest.mark.parametrize("wrong", ["0", "-1", "x"])
+def test_pages_start_at_one(capsys, sf_small, scratch, wrong):
+    for option in ("--page", "--size"):
+        with pytest.raises(SystemExit):
+            cli.main(["search_page", sf_small, f"{scratch}/found", f"{option}={wrong}"])
+        assert "at least 1" in capsys.readouterr().err

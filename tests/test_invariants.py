@@ -10,6 +10,7 @@ from faultline.operators import cleaning, rollups
 from faultline.plans.batch_run import publish_rollups, run_analysis
 from faultline.sources import jdbc
 from faultline.sources.tables import raw_records
+from faultline.sources.versions import current
 from tests.oracle import rows_of_spark
 
 
@@ -46,12 +47,15 @@ def test_full_run_is_repeatable(spark, sf_small, scratch):
     first = run_analysis(spark, raw, f"{scratch}/first").collect()
     second = run_analysis(spark, raw, f"{scratch}/second").collect()
     assert first == second
-    assert _digest(f"{scratch}/first/rollups") == _digest(f"{scratch}/second/rollups")
+    folder = current(spark, f"{scratch}/first")
+    assert _digest(f"{folder}/rollups") == _digest(current(spark, f"{scratch}/second") + "/rollups")
+    assert run_analysis(spark, raw, f"{scratch}/first").collect() == first
+    assert _digest(current(spark, f"{scratch}/first") + "/rollups") == _digest(f"{folder}/rollups")
     row = first[0]
     assert row["raw_cnt"] == row["clean_cnt"] + row["removed_cnt"]
     count_column = {"brand_profile": 1, "brand_category_counts": 2}
     for name in rollups.ROLLUP_BUILDERS:
-        written = spark.read.csv(os.path.join(scratch, "first", "rollups", name))
+        written = spark.read.csv(os.path.join(folder, "rollups", name))
         cnt = written.columns[count_column.get(name, 1)]
         assert written.agg(F.sum(F.col(cnt).cast("long"))).first()[0] == row["clean_cnt"], name
 
