@@ -12,8 +12,9 @@ A file may hold a third of the corpus. Its members are first compared with one
 of them, the pivot, which settles groups of copies at a cost that grows with
 their size. What is still apart then meets: in small files as pairs within the
 distance, each in the first file it shares alone; in crowded ones as blocks of
-members, compared by matrix products, so that no pair becomes a row. A link
-counts only once the full sets of word sequences confirm it.
+members, compared by matrix products, so that no pair becomes a row. Files of one
+pivot hold much the same documents and are compared as one. A link counts only
+once the full sets of word sequences confirm it.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ CHUNKS = 12
 LANES = 4
 #: The largest distance at which some chunk surely has one error at most.
 DISTANCE = 2 * CHUNKS - 1
-#: Files with more members than this are compared in blocks of about BLOCK members.
+#: Pivots with more members than this have them compared in blocks of about BLOCK.
 CROWD = 64
-BLOCK = 256
+BLOCK = 1024
 
 
 def signatures(owner: np.ndarray, names: np.ndarray, texts: int) -> np.ndarray:
@@ -170,10 +171,9 @@ def groups_within(linked: np.ndarray) -> list[tuple[int, int]]:
 
 
 def crowd_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect what the similar members of each crowded file
-    connect, where that joins different groups. ``members`` has id, root, file and
-    total, the number of members; each two blocks of a file meet in a task of
-    their own."""
+    """Links (a, b) that connect what the similar members of each pivot connect,
+    where that joins different groups. ``members`` has id, root, pivot and total,
+    the number of members; each two blocks of a pivot meet in a task of their own."""
     kind = dict(members.dtypes)["id"]
 
     def compare(block: pa.Table) -> pa.Table:
@@ -186,9 +186,9 @@ def crowd_links(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     parts = F.ceil(F.col("total") / BLOCK)
     mine = F.pmod(F.xxhash64("id"), parts)
-    blocks = (members.select("id", "root", "file", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-              .select("id", "root", "file", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high")))
-    return blocks.join(sets, "id").groupBy("file", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+    blocks = (members.select("id", "root", "pivot", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+              .select("id", "root", "pivot", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high")))
+    return blocks.join(sets, "id").groupBy("pivot", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def links_between(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -214,11 +214,12 @@ def links_between(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     others = members.filter("id <> pivot").select("id", "pivot", "root").distinct().join(pivots, "pivot").filter("root <> pivot_root")
     links = links.unionByName(confirmed(others.select(F.col("id").alias("a"), F.col("pivot").alias("b")), sets))
     members = stored(with_roots(members.drop("root"), links), "minhash-files")
-    mixed = (members.groupBy("file").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("total"))
-             .filter("low < high").select("file", "total"))
+    mixed = members.groupBy("file").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("file")
     members = stored(members.join(mixed, "file"), "minhash-files")
-    pairs = stored(pairs_within(members.filter(F.col("total") <= CROWD), nodes), "minhash-pairs")
-    crowds = stored(crowd_links(members.filter(F.col("total") > CROWD).select("id", "root", "file", "total"), sets), "minhash-crowds")
+    around = members.select("id", "root", "pivot").distinct()
+    crowded = stored(around.groupBy("pivot").agg(F.count("*").alias("total")).filter(F.col("total") > CROWD), "minhash-pivots")
+    pairs = stored(pairs_within(members.join(crowded, "pivot", "left_anti"), nodes), "minhash-pairs")
+    crowds = stored(crowd_links(around.join(crowded, "pivot"), sets), "minhash-crowds")
     return links.unionByName(confirmed(pairs, sets)).unionByName(crowds)
 
 
