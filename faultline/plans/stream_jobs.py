@@ -1,19 +1,22 @@
 """Streaming jobs over the landed complaint table.
 
-The complaint table is read as a file stream and drained with an
-``availableNow`` trigger; production runs point the same functions at a
-landing folder and keep the checkpoint between runs.
+The complaint table is read as a file stream and drained with an ``availableNow``
+trigger. Each call continues from the checkpoint of the last one and takes in
+what has landed since, also after a restart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.plans.common import data_tag
 from faultline.session import job_dir
-from faultline.streaming.brand_counts import run_brand_counts
-from faultline.streaming.clean_ingest import kept_stream, read_kept, run_clean_ingest
-from faultline.streaming.common import record_stream, table_pattern
-from faultline.streaming.daily_counts import run_daily_counts
+from faultline.streaming.brand_counts import brand_counts_with, run_brand_counts
+from faultline.streaming.clean_ingest import kept_stream, read_kept, run_clean_ingest, waiting_winners
+from faultline.streaming.common import read_log, record_stream, table_pattern
+from faultline.streaming.daily_counts import daily_counts_view, run_daily_counts
 from faultline.streaming.hourly_volume import run_hourly_volume
 
 
@@ -67,54 +70,50 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_stream(spark, table_pattern(data_dir, "complaint_records"), files_per_batch=1)
 
 
-_KEPT: dict[tuple[str, str], str] = {}
-
-
-def _ingest(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the continuous cleaning of ``data_dir``. The stream
-    keeps its checkpoint there, so later calls in the session find nothing
-    new to process and downstream jobs share one cleaned stream."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _KEPT:
-        root = job_dir(spark, "continuous_cleaning", fresh=True)
-        run_clean_ingest(_records(spark, data_dir), f"{root}/cleaned", f"{root}/quarantine", f"{root}/_ckpt",
-                         complete=True)
-        _KEPT[key] = root
-    return _KEPT[key]
+def _state(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` keeps its tables and checkpoint for the rows landing in
+    ``data_dir``. The name never changes, so every call, in this process or
+    another, continues where the last one stopped."""
+    return job_dir(spark, f"{job}/{data_tag(data_dir)}")
 
 
-def _cleaned(root: str) -> tuple[str, str]:
-    """The cleaned table under ``root`` and the state of the stream that writes it."""
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Clean what has landed since the last call; the cleaned table, which all
+    streams below follow, and the state of the stream that writes it."""
+    root = _state(spark, "continuous_cleaning", data_dir)
+    run_clean_ingest(_records(spark, data_dir), f"{root}/cleaned", f"{root}/quarantine", f"{root}/_ckpt")
     return f"{root}/cleaned", f"{root}/_ckpt"
 
 
-def _kept_stream(spark: SparkSession, root: str) -> DataFrame:
-    return kept_stream(spark, _cleaned(root)[0], files_per_batch=64)
+def _follow(spark: SparkSession, table: str, run: Callable[[DataFrame], DataFrame]) -> None:
+    """Drain the cleaned ``table`` through ``run``, once it has any rows."""
+    if not read_log(spark, table, "complaint_id string").isEmpty():
+        run(kept_stream(spark, table, files_per_batch=64))
 
 
 def streaming_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows (first valid arrival per id) appended by the stream; the
     cleaned table is shared with the downstream streaming jobs."""
-    return read_kept(spark, *_cleaned(_ingest(spark, data_dir)))
+    return read_kept(spark, *_ingest(spark, data_dir))
 
 
 def streaming_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand rollup upserted as kept rows stream in."""
-    root = job_dir(spark, "streaming_brand_counts", fresh=True)
-    cleaned = _ingest(spark, data_dir)
-    return run_brand_counts(_kept_stream(spark, cleaned), f"{root}/state", f"{root}/brands", f"{root}/_ckpt_brands")
+    root, kept = _state(spark, "streaming_brand_counts", data_dir), _ingest(spark, data_dir)
+    _follow(spark, kept[0], lambda rows: run_brand_counts(rows, f"{root}/state", f"{root}/brands", f"{root}/_ckpt"))
+    return brand_counts_with(waiting_winners(spark, *kept), f"{root}/state", f"{root}/brands")
 
 
 def streaming_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late counts per complaint day from the kept stream."""
-    root = job_dir(spark, "streaming_daily_counts", fresh=True)
-    cleaned = _ingest(spark, data_dir)
-    return run_daily_counts(_kept_stream(spark, cleaned), f"{root}/daily", f"{root}/_ckpt_daily")
+    root, kept = _state(spark, "streaming_daily_counts", data_dir), _ingest(spark, data_dir)
+    _follow(spark, kept[0], lambda rows: run_daily_counts(rows, f"{root}/daily", f"{root}/_ckpt"))
+    return daily_counts_view(spark, f"{root}/daily", waiting_winners(spark, *kept))
 
 
 def hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, valid rows and distinct ids per landing hour, from the stream."""
-    root = job_dir(spark, "hourly_ingest_volume", fresh=True)
+    root = _state(spark, "hourly_ingest_volume", data_dir)
     return run_hourly_volume(_records(spark, data_dir), f"{root}/hourly", f"{root}/_ckpt")
 
 
@@ -130,7 +129,7 @@ def streaming_case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from faultline.plans.case_jobs import resolve_now
     from faultline.sources.tables import case_records
     from faultline.streaming.case_changes import run_case_changes, tag_requests
-    root = job_dir(spark, "streaming_case_changes", fresh=True)
+    root = _state(spark, "streaming_case_changes", data_dir)
     requests = tag_requests(_request_stream(spark, data_dir, "case_inserts"),
                             _request_stream(spark, data_dir, "case_updates"),
                             _request_stream(spark, data_dir, "case_deletes"))

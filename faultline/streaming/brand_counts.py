@@ -19,24 +19,37 @@ _COUNTS = ["cnt", "problem_category_count", "problem_type_count"]
 _TABLE = "name string, " + ", ".join(f"{c} bigint" for c in _COUNTS)
 
 
-def _new_pairs(batch: DataFrame, path: str, batch_id: int, col: str, count: str) -> DataFrame:
-    """Store the pairs of (brand, ``col``) that no earlier batch had; their number per brand."""
+_VALUES = {"problem_category": "problem_category_count", "problem_type": "problem_type_count"}
+
+
+def _unseen_pairs(rows: DataFrame, col: str, seen: DataFrame) -> DataFrame:
+    """The pairs of (brand, ``col``) that ``seen`` does not have."""
+    pairs = rows.filter(F.col(col).isNotNull()).select("brand", F.col(col).alias("value")).distinct()
+    return pairs.join(seen, ["brand", "value"], "left_anti")
+
+
+def _new_pairs(batch: DataFrame, path: str, batch_id: int, col: str) -> DataFrame:
+    """Store the pairs of (brand, ``col``) that no earlier batch had, and read them back."""
     spark = batch.sparkSession
-    pairs = batch.filter(F.col(col).isNotNull()).select("brand", F.col(col).alias("value")).distinct()
-    write_batch(pairs.join(read_before(spark, path, batch_id, _PAIRS), ["brand", "value"], "left_anti"), path, batch_id)
-    return (read_log(spark, path, _PAIRS).filter(F.col("batch_id") == batch_id)
-            .groupBy(F.col("brand").alias("name")).agg(F.count(F.lit(1)).alias(count)))
+    write_batch(_unseen_pairs(batch, col, read_before(spark, path, batch_id, _PAIRS)), path, batch_id)
+    return read_log(spark, path, _PAIRS).filter(F.col("batch_id") == batch_id)
+
+
+def _with_added(table: DataFrame, rows: DataFrame, new_pairs: dict[str, DataFrame]) -> DataFrame:
+    """The brand ``table`` after ``rows``, which bring ``new_pairs`` for each column."""
+    name = F.col("brand").alias("name")
+    added = rows.groupBy(name).agg(F.count(F.lit(1)).alias("cnt"))
+    for col, pairs in new_pairs.items():
+        added = added.join(pairs.groupBy(name).agg(F.count(F.lit(1)).alias(_VALUES[col])), "name", "left")
+    return (table.unionByName(added).groupBy("name")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNTS]))
 
 
 def brand_counts_handler(state_root: str, table_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy(F.col("brand").alias("name")).agg(F.count(F.lit(1)).alias("cnt"))
-        for col, count in (("problem_category", "problem_category_count"), ("problem_type", "problem_type_count")):
-            added = added.join(_new_pairs(batch, f"{state_root}/{col}", batch_id, col, count), "name", "left")
+        pairs = {col: _new_pairs(batch, f"{state_root}/{col}", batch_id, col) for col in _VALUES}
         earlier = latest_version(batch.sparkSession, table_root, before=batch_id)
-        table = (earlier.unionByName(added).groupBy("name")
-                 .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNTS]))
-        write_batch(table, table_root, batch_id)
+        write_batch(_with_added(earlier, batch, pairs), table_root, batch_id)
     return handle
 
 
@@ -53,3 +66,10 @@ def latest_version(spark: SparkSession, table_root: str, before: int | None = No
 def run_brand_counts(kept: DataFrame, state_root: str, table_root: str, checkpoint: str) -> DataFrame:
     run_to_end(kept, brand_counts_handler(state_root, table_root), checkpoint)
     return latest_version(kept.sparkSession, table_root)
+
+
+def brand_counts_with(rows: DataFrame, state_root: str, table_root: str) -> DataFrame:
+    """The newest brand table as it would be after ``rows``, without storing them."""
+    spark = rows.sparkSession
+    pairs = {col: _unseen_pairs(rows, col, read_log(spark, f"{state_root}/{col}", _PAIRS)) for col in _VALUES}
+    return _with_added(latest_version(spark, table_root), rows, pairs)

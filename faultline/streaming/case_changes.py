@@ -5,14 +5,13 @@ micro-batch only appends to per-batch logs: rejected requests, delete ids,
 valid edits, and the new cases of valid inserts with their ids (above every
 id assigned so far, tracked in a one-row-per-batch progress log). Logs are
 written per batch id with dynamic partition overwrite, so a replayed batch
-rewrites exactly its own entries, and a batch costs time in proportion to
-its own requests, not to the table.
-
-Edits are logged with the time they were processed at. Once the requests are
-drained, the logs are merged onto the starting table with the batch rules and
-the result is stored: deleted cases are removed whatever the order, each case
-takes its valid edit with the highest seq, and logged inserts are added.
-The result therefore does not depend on arrival order or batch boundaries.
+rewrites exactly its own entries.
+
+Edits are logged with the time they were processed at. At the end of each batch
+the logs are merged onto the starting table with the batch rules and the result
+is stored: deleted cases are removed whatever the order, each case takes its
+valid edit with the highest seq, and logged inserts are added. The result
+therefore does not depend on arrival order or batch boundaries.
 """
 
 from __future__ import annotations
@@ -75,6 +74,7 @@ def case_changes_handler(start: DataFrame, root: str, now):
         write_batch(new, f"{root}/inserts", batch_id)
         taken = _of_batch(spark, f"{root}/inserts", batch_id).select("id")
         write_batch(base.unionByName(taken).agg(F.max("id").alias("id")), f"{root}/progress", batch_id)
+        current_table(start, root)
     return handle
 
 

@@ -135,11 +135,17 @@ def settle_waiting(spark: SparkSession, table_path: str, quarantine_path: str, s
     _settle(waiting, newest + 1, table_path, f"{quarantine_path}/stage2", state_root)
 
 
+def waiting_winners(spark: SparkSession, table_path: str, state_root: str) -> DataFrame:
+    """The rows that belong to the cleaned table unless a better one of the same
+    landing time follows; streams that follow the table have not seen them yet."""
+    return _without(_waiting(spark, state_root)[1], read_log(spark, table_path, _ROWS))
+
+
 def read_kept(spark: SparkSession, table_path: str, state_root: str) -> DataFrame:
     """The cleaned table written by the stream (record columns and landing
     time), with the winners among the rows that still wait."""
     settled = read_log(spark, table_path, _ROWS).select(*_ROW_COLUMNS)
-    return settled.unionByName(_without(_waiting(spark, state_root)[1], settled))
+    return settled.unionByName(waiting_winners(spark, table_path, state_root))
 
 
 def kept_stream(spark: SparkSession, table_path: str, files_per_batch: int | None = None) -> DataFrame:

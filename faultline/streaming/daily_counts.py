@@ -26,13 +26,16 @@ def _classified(batch: DataFrame) -> DataFrame:
     return dated.withColumn("on_time", F.col("ingested_at") < closes)
 
 
+def _partial(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day").agg(F.count_if("on_time").cast("bigint").alias("cnt"),
+                                   F.count_if(~F.col("on_time")).cast("bigint").alias("late_cnt"))
+
+
 def daily_counts_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = _classified(batch)
-        partial = rows.groupBy("day").agg(F.count_if("on_time").cast("bigint").alias("cnt"),
-                                          F.count_if(~F.col("on_time")).cast("bigint").alias("late_cnt"))
-        write_batch(partial, f"{root}/partials", batch_id)
+        write_batch(_partial(rows), f"{root}/partials", batch_id)
         write_batch(rows.filter(~F.col("on_time")).drop("on_time"), f"{root}/late_rows", batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("hwm")), f"{root}/progress", batch_id)
         upto = read_log(spark, f"{root}/partials", _PARTIALS).filter(F.col("batch_id") <= batch_id)
@@ -46,9 +49,13 @@ def daily_counts_handler(root: str):
     return handle
 
 
-def daily_counts_view(spark, root: str) -> DataFrame:
-    """Final per-day on-time and late counts over every processed batch."""
-    return (read_all(spark, f"{root}/partials", _PARTIALS).groupBy("day")
+def daily_counts_view(spark, root: str, more: DataFrame | None = None) -> DataFrame:
+    """Per-day on-time and late counts over every processed batch and the rows of
+    ``more``, which no batch has brought yet."""
+    partials = read_all(spark, f"{root}/partials", _PARTIALS)
+    if more is not None:
+        partials = partials.unionByName(_partial(_classified(more)))
+    return (partials.groupBy("day")
             .agg(F.sum("cnt").cast("bigint").alias("cnt"), F.sum("late_cnt").cast("bigint").alias("late_cnt")))
 
 
