@@ -3,9 +3,9 @@ of the job modules that takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
-from faultline.plans import analysis, batch_run, case_jobs, conformed_jobs, dashboard, insight_jobs, stream_jobs
+from faultline.plans import analysis, batch_run, case_jobs, conformed_jobs, dashboard, incremental, insight_jobs, stream_jobs
 
-_MODULES = [analysis, batch_run, case_jobs, conformed_jobs, dashboard, insight_jobs, stream_jobs]
+_MODULES = [analysis, batch_run, case_jobs, conformed_jobs, dashboard, incremental, insight_jobs, stream_jobs]
 
 
 def _collect() -> dict:

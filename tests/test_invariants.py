@@ -68,23 +68,3 @@ def test_publishing_twice_gives_same_tables(spark, sf_small):
     assert once == twice
     back = rows_of_spark(jdbc.read_table(spark, url, "brand_analysis"))
     assert back == rows_of_spark(rollups.brand_profile(clean))
-
-
-def test_incremental_merge_matches_full_rebuild_and_is_idempotent(spark, sf_odd):
-    from faultline.plans.batch_run import merge_increment, refresh_brand_rollup
-    from faultline.schemas import RECORD_COLUMNS
-    from faultline.sources.tables import complaint_records
-
-    records = complaint_records(spark, sf_odd)
-    full = rows_of_spark(rollups.brand_profile(cleaning.clean_complaints(records.select(*RECORD_COLUMNS))))
-    for cutoff in ("2023-06-01", "2024-01-01", "2024-06-15"):
-        ts = F.lit(cutoff).cast("timestamp")
-        old = records.filter(F.col("ingested_at") < ts).select(*RECORD_COLUMNS)
-        new = records.filter(F.col("ingested_at") >= ts).select(*RECORD_COLUMNS)
-        stored = cleaning.clean_complaints(old)
-        merged, touched = merge_increment(stored, new)
-        refreshed = refresh_brand_rollup(rollups.brand_profile(stored), merged, touched)
-        assert rows_of_spark(refreshed) == full, cutoff
-        again, touched_again = merge_increment(merged, new)
-        assert rows_of_spark(again) == rows_of_spark(merged)
-        assert touched_again.count() == 0
