@@ -173,7 +173,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of similar ones: that with the
     smallest doc_id. Rows without doc_id stay."""
     first = group_similar(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.filter("doc_id is null").unionByName(docs.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi"))
+    return docs.filter("doc_id is null").unionByName(docs.join(first, docs["doc_id"] == first["kept_id"], "left_semi"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

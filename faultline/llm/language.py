@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ SETTINGS = {"compression_level": 3, "window_log": 20, "hash_log": 17, "chain_log
 LEAST_MARGIN = 0.02
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 

@@ -10,6 +10,7 @@ rule is dropped, but for tags, which may list several licences.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -159,6 +160,10 @@ RULES = _rules()
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
+#: Bytes of text whose detections are compared with one another.
+STRETCH = 512
+
+
 def places(text: bytes, phrase: bytes) -> list[int]:
     """Where the phrase's words stand in ``text``, whose words are parted and
     surrounded by single spaces."""
@@ -176,9 +181,13 @@ def detect(text: bytes) -> list[tuple[int, int, Rule]]:
         kept += [(*match.span(), rule) for rule in _BY_KEYWORD[keyword] for match in rule.pattern.finditer(text)]
     kept.sort(key=lambda hit: (_RANK[hit[2]], hit[0] - hit[1], hit[0]))
     out: list[tuple[int, int, Rule]] = []
+    # What contains a detection covers its first byte, so it is filed under that stretch.
+    filed: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for start, end, rule in kept:
-        if rule.confidence == TAG or not any(a <= start and end <= b for a, b, _ in out):
+        if rule.confidence == TAG or not any(a <= start and end <= b for a, b in filed[start // STRETCH]):
             out.append((start, end, rule))
+            for stretch in range(start // STRETCH, end // STRETCH + 1):
+                filed[stretch].append((start, end))
     return sorted(out, key=lambda hit: hit[:2])
 
 
