@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.dates import parse_day
 from faultline.operators.maintenance import valid_only
-from faultline.schemas import EDITABLE_COLUMNS, RECORD_COLUMNS, STATUS_PENDING
+from faultline.schemas import EDITABLE_COLUMNS, RECORD_COLUMNS, STATUS_PENDING, STATUS_RESOLVED
 
 
 def case_versions(cases: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -49,3 +49,32 @@ def correct_complaints(clean: DataFrame, cases: DataFrame) -> DataFrame:
     corrected = lambda c: F.coalesce(F.nullif(F.col("case").getField(c), F.lit("")), F.col(c)).alias(c)
     return (clean.join(edited, F.col("complaint_id") == F.col("complaint_no"), "left")
             .select("complaint_id", *map(corrected, fields), F.col("case.id").alias("case_id")))
+
+
+def track_complaints(records: DataFrame, clean: DataFrame, cases: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Where each complaint stands: stage, first landing, its case, the number of
+    valid edits and the case's status after them.
+
+    Complaints come from the raw records and from cases that carry a number; of
+    several cases with one number, the lowest counts. The stage is deleted, resolved,
+    pending or other for a complaint with a case, else no_case if cleaning keeps it
+    and rejected if not. Every side is reduced to one row per complaint or case
+    before it is joined.
+    """
+    landed = records.filter("complaint_id is not null").groupBy("complaint_id").agg(F.min("ingested_at").alias("landed_at"))
+    case = (cases.filter("complaint_no is not null").groupBy(F.col("complaint_no").alias("complaint_id"))
+            .agg(F.min(F.struct("id", "created_at", "status")).alias("case"))
+            .select("complaint_id", F.col("case.id").alias("case_id"), F.col("case.created_at").alias("opened_at"),
+                    F.col("case.status").alias("first_status")))
+    sent = F.struct("seq", F.coalesce("status", F.lit(STATUS_PENDING)).alias("status"))
+    edits = valid_only(updates).groupBy("id").agg(F.count_distinct("seq").alias("edits"), F.max(sent)["status"].alias("last_status"))
+    kept = clean.select("complaint_id", F.lit(True).alias("kept")).filter("complaint_id is not null")
+    known = (landed.join(case, "complaint_id", "full").join(kept, "complaint_id", "left")
+             .join(edits, F.col("case_id") == F.col("id"), "left").drop("id")
+             .join(deletes.select(F.col("id").alias("deleted_id")).distinct(), F.col("case_id") == F.col("deleted_id"), "left"))
+    status = F.when(F.col("edits").isNull(), F.col("first_status")).otherwise(F.col("last_status"))
+    stage = (F.when(F.col("deleted_id").isNotNull(), "deleted")
+             .when(status == STATUS_RESOLVED, "resolved").when(status == STATUS_PENDING, "pending")
+             .when(F.col("case_id").isNotNull(), "other").when(F.col("kept"), "no_case").otherwise("rejected"))
+    return known.select("complaint_id", stage.alias("stage"), "landed_at", "case_id", "opened_at",
+                        F.coalesce("edits", F.lit(0)).cast("bigint").alias("edits"), status.alias("status"))

@@ -17,7 +17,7 @@ from faultline.plans.analysis import CLEANED_CTE
 from faultline.plans.common import stored_cleaned
 from faultline.schemas import STATUS_PENDING
 from faultline.session import job_dir
-from faultline.sources.tables import case_records, read_table
+from faultline.sources.tables import case_records, complaint_records, read_table
 
 NOW_CONF = "spark.faultline.now"
 
@@ -222,6 +222,27 @@ SELECT v.id, row_number() OVER w AS version, seq, brand, series, model, descript
 FROM versions v LEFT JOIN gone ON gone.id = v.id
 WINDOW w AS (PARTITION BY v.id ORDER BY seq NULLS FIRST)
 """
+COMPLAINT_TRACKING_SQL = CLEANED_CTE + f"""
+, own AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY complaint_no ORDER BY id) AS place
+                         FROM case_records WHERE complaint_no IS NOT NULL) WHERE place = 1),
+valid AS (SELECT * FROM case_updates WHERE len({_VIOLATIONS}) = 0),
+ids AS (SELECT complaint_id FROM complaint_records WHERE complaint_id IS NOT NULL UNION SELECT complaint_no FROM own),
+known AS (
+  SELECT i.complaint_id, own.id AS case_id, own.created_at,
+         (SELECT min(r.ingested_at) FROM complaint_records r WHERE r.complaint_id = i.complaint_id) AS landed_at,
+         (SELECT count(DISTINCT v.seq) FROM valid v WHERE v.id = own.id) AS edits,
+         (SELECT arg_max(coalesce(v.status, '{_PENDING}'), v.seq) FROM valid v WHERE v.id = own.id) AS edited, own.status AS first_status
+  FROM ids i LEFT JOIN own ON own.complaint_no = i.complaint_id),
+settled AS (SELECT *, CASE WHEN edits > 0 THEN edited ELSE first_status END AS status FROM known)
+SELECT complaint_id,
+       CASE WHEN case_id IN (SELECT id FROM case_deletes) THEN 'deleted'
+            WHEN status = '{_RESOLVED}' THEN 'resolved' WHEN status = '{_PENDING}' THEN 'pending'
+            WHEN case_id IS NOT NULL THEN 'other'
+            WHEN complaint_id IN (SELECT complaint_id FROM clean WHERE complaint_id IS NOT NULL) THEN 'no_case'
+            ELSE 'rejected' END AS stage,
+       CAST(landed_at AS TIMESTAMP) AS landed_at, case_id, CAST(created_at AS TIMESTAMP) AS opened_at, edits, status
+FROM settled
+"""
 CASE_BACKLOG_AGING_SQL_TEMPLATE = f"""
 SELECT brand, bucket, count(*) AS cases, min(created_at) AS oldest FROM (
   SELECT brand, created_at,
@@ -441,3 +462,10 @@ def case_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def manual_case_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-entered cases that probably repeat a complaint on file."""
     return linkage.match_cases(case_records(spark, data_dir), stored_cleaned(spark, data_dir))
+
+
+def complaint_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each complaint stands, from landing and cleaning to its case and outcome."""
+    _, updates, deletes = _requests(spark, data_dir)
+    return history.track_complaints(complaint_records(spark, data_dir), stored_cleaned(spark, data_dir),
+                                    case_records(spark, data_dir), updates, deletes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators import conform, defects, evidence, history, rollups
+from faultline.operators import conform, defects, evidence, history, mileage, rollups
 from faultline.plans.analysis import CLEANED_CTE
 from faultline.plans.common import data_tag, stored_cleaned
 from faultline.session import job_dir
@@ -58,6 +58,11 @@ def model_year_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     return defects.model_year_defects(conform.standardise(stored_cleaned(spark, data_dir)))
 
 
+def failure_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At what mileage each brand's symptoms appear, from the owners' descriptions."""
+    return mileage.failure_mileage(conform.standardise(stored_cleaned(spark, data_dir)))
+
+
 def question_brand_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each brand that a question names, the five complaints closest to its wording."""
     return evidence.question_evidence(read_table(spark, data_dir, "questions"), standardised_complaints(spark, data_dir))

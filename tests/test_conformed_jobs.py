@@ -2,12 +2,13 @@
 
 import datetime as dt
 import re
+import statistics
 import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
 
-from faultline.operators import conform, defects, evidence, history, linkage, maintenance
+from faultline.operators import conform, defects, evidence, history, linkage, maintenance, mileage
 from faultline.operators.quality import brand_norm
 from faultline.plans import case_jobs, conformed_jobs
 from faultline.plans.common import data_tag, stored_cleaned
@@ -194,3 +195,31 @@ def test_normal_forms_agree(spark):
     texts = [" Ａudi　", "BMW", "\x85x\xa0", "É", ""]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(brand_norm("t")).collect()
     assert [r[0] for r in got] == [norm(t) for t in texts]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_complaint_tracking(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(case_jobs.complaint_tracking(spark, data_dir), duck(data_dir), case_jobs.COMPLAINT_TRACKING_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_failure_mileage(spark, request, which):
+    data_dir, groups = request.getfixturevalue(which), defaultdict(list)
+    for row in conformed_jobs.standardised_complaints(spark, data_dir).collect():
+        key = (row["brand"], row["problem_category"], row["problem_type"])
+        found = re.search(r"行驶([0-9]+(?:\.[0-9]+)?)(万?)公里", unicodedata.normalize("NFKC", row["description"] or ""))
+        if None not in key:
+            groups[key].append(float(found[1] + "e4" * bool(found[2])) if found else None)
+    want = set()
+    for key, stated in groups.items():
+        km = [k for k in stated if k is not None]
+        if km:
+            want.add((*key, len(stated), len(km), min(km), statistics.median(km), max(km)))
+    assert {tuple(r) for r in conformed_jobs.failure_mileage(spark, data_dir).collect()} == want
+
+
+def test_stated_mileages(spark):
+    texts = ["行驶1.2万公里后异响，行驶５公里", "行驶３００公里", "行驶 5公里", "行驶1.公里", "跑了5公里", None, "行驶2.3万公里"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(mileage.kilometres("t")).collect()
+    assert [r[0] for r in got] == [12000.0, 300.0, None, None, None, None, 23000.0]
