@@ -2,11 +2,12 @@
 
 The words of each source form one stream, cut into blocks of fixed length; the
 last block holds the rest. A source takes block slots until they hold the words
-that its target asks for, and only the first words of the last one. Each slot
-draws its output shard at random, so the source counts of a shard are
-multinomial while the total of every source is exact, however small it is. Slot
-t of a source takes block ``permutation(t mod blocks)``: every block is used
-once before any is used again. Everything is a DataFrame expression, so the whole mix runs in the JVM.
+that its target asks for, and only the first words of the last one. All slots are
+shuffled and dealt into output shards of equal size. So a shard draws how many slots
+it has of each source, as in a multinomial draw, while the total of every source is
+exact, however small it is. Slot t of a source takes block ``permutation(t mod
+blocks)``: every block is used once before any is used again. Everything is a
+DataFrame expression, so the whole mix runs in the JVM.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from faultline.llm.store import documents, stored
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2
-BLOCK_WORDS = 64
-SHARD_SLOTS = 16_384
+BLOCK_WORDS = 1024
+#: Blocks in an output shard; about four million words.
+SHARD_SLOTS = 4096
+#: With more shards than this, several share a partition.
+MOST_PARTITIONS = 10_000
 #: Documents of a source are numbered within this many chunks, so that no task
 #: orders a whole source.
 CHUNKS = 4096
@@ -72,9 +76,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
             .select("source", "source_size", F.least("most", F.max("level").over(whole) * F.col("weight")).alias("target")))
 
 
-def block_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """(source, block, pass, words, shard): the blocks that make up the mix, and
-    how many words from its start each one gives."""
+def block_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """(source, block, pass, words, shard): the blocks that make up the mix, how many
+    words from its start each one gives, and the output shard that it goes to. Every
+    shard has ``shard_slots`` blocks; the last one has the rest."""
     key, whole = F.xxhash64("source", F.lit(seed)), F.lit(block_words).cast("long")
     # Whole passes take every word; the rest comes from the first blocks of one more
     # pass. Where the source's short last block is among those, they hold ``gap`` fewer words.
@@ -86,24 +91,27 @@ def block_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORD
              .withColumn("short", permuted(F.col("blocks") - 1, F.col("blocks"), key, inverse=True))
              .withColumn("span", F.col("rest") + F.when(F.col("rest") > F.col("short") * whole + whole - F.col("gap"), F.col("gap")).otherwise(0))
              .withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("span") / block_words)))
-    shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_SLOTS))
+    earlier = Window.orderBy(F.asc_nulls_last("source")).rowsBetween(Window.unboundedPreceding, -1)
+    place = permuted(F.col("earlier") + F.col("slot"), F.col("all_slots"), F.lit(seed))
     turn = F.floor(F.col("slot") / F.col("blocks"))
     words = F.when(turn < F.col("passes"), whole).otherwise(
         F.least(whole, F.col("span") - (F.col("slot") - F.col("passes") * F.col("blocks")) * whole))
-    return (sized.withColumn("shards", shards).filter("slots > 0")
+    return (sized.filter("slots > 0").withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
+            .withColumn("earlier", F.coalesce(F.sum("slots").over(earlier), F.lit(0)))
             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLICE))))
             .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "slice")
             .withColumn("slot", F.explode(F.sequence(F.col("slice") * SLICE,
                                                      F.least(F.col("slots"), (F.col("slice") + 1) * SLICE) - 1)))
             .select("source", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), key).alias("block"),
                     turn.alias("pass"), words.alias("words"),
-                    F.pmod(F.xxhash64(key, "slot", F.lit("shard")), F.col("shards")).alias("shard")))
+                    F.floor(place / shard_slots).alias("shard")))
 
 
-def plan_mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
+def plan_mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS) -> DataFrame:
     """What the mix takes of each document: doc_id, text_key (a hash of the
     text), source, size (words), source_size, target, taken, and ``parts``, an
-    array of (pass, first, last): word ranges of the document, one per block.
+    array of (pass, first, last, shard): word ranges of the document, one per block,
+    and the output shard of each.
 
     A null text has no words; null sources form one source. Rows that repeat
     doc_id, source and text are one document. Equal input gives equal output.
@@ -124,14 +132,15 @@ def plan_mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) ->
               .select("doc_id", "text_key", "source", "size", "begin"))
     block = F.explode(F.sequence(F.floor(F.col("begin") / block_words),
                                  F.floor((F.col("begin") + F.col("size") - 1) / block_words)))
-    used = (block_slots(targets, seed, block_words).groupBy("source", "block")
-            .agg(F.collect_list(F.struct("pass", "words")).alias("passes"))
-            .select(F.col("source").alias("of"), F.col("block").alias("taken_block"), "passes"))
+    # The blocks grow with the documents, so they are never broadcast.
+    used = (block_slots(targets, seed, block_words, shard_slots).groupBy("source", "block")
+            .agg(F.collect_list(F.struct("pass", "words", "shard")).alias("passes"))
+            .select(F.col("source").alias("of"), F.col("block").alias("taken_block"), "passes").hint("merge"))
     first = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
 
     def part(use: Column) -> Column:
         last = F.least(F.col("block") * block_words + use["words"] - F.col("begin"), F.col("size")) - 1
-        return F.struct(use["pass"].alias("pass"), first.alias("first"), last.alias("last"))
+        return F.struct(use["pass"].alias("pass"), first.alias("first"), last.alias("last"), use["shard"].alias("shard"))
 
     taken = (placed.filter("size > 0").withColumn("block", block)
              .join(used, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("taken_block")), "left")
@@ -146,17 +155,22 @@ def plan_mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) ->
             .join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix as documents: each run of neighbouring words that one pass takes
-    of a document is a row with the document's columns, its own text and, where
-    the column exists, its own n_chars. Documents taken whole keep their text."""
-    plan = plan_mix(docs, seed).filter("taken > 0").select(F.col("doc_id").alias("id"), "text_key", F.col("source").alias("of"),
-                                                           F.col("size").alias("words"), F.array_sort("parts").alias("parts"))
+def mixed_shards(docs: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """The mix as rows of (shard, document), dealt by output shard: each lies whole in
+    one partition, so writing the result gives files of whole shards.
+
+    Each run of neighbouring words that one pass takes of a document for one shard is
+    a row. ``document`` has the columns of ``docs``, with its own text and, where the
+    column exists, its own n_chars. Documents taken whole keep their text.
+    """
+    plan = stored(plan_mix(docs, seed, shard_slots=shard_slots).filter("taken > 0")
+                  .select(F.col("doc_id").alias("id"), "text_key", F.col("source").alias("of"),
+                          F.col("size").alias("words"), F.array_sort("parts").alias("parts")), "mix-plan")
 
     def extend(runs: Column, part: Column) -> Column:
         last = F.element_at(runs, -1)
-        joins = (F.size(runs) > 0) & (last["pass"] == part["pass"]) & (last["last"] + 1 == part["first"])
-        longer = F.struct(last["pass"].alias("pass"), last["first"].alias("first"), part["last"].alias("last"))
+        joins = (F.size(runs) > 0) & (last["pass"] == part["pass"]) & (last["shard"] == part["shard"]) & (last["last"] + 1 == part["first"])
+        longer = F.struct(last["pass"].alias("pass"), last["first"].alias("first"), part["last"].alias("last"), last["shard"].alias("shard"))
         return F.when(joins, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(part)))
 
     runs = F.aggregate("parts", F.expr("slice(parts, 1, 0)"), extend)
@@ -165,15 +179,23 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     text = F.when(F.col("run.last") - F.col("run.first") + 1 == F.col("words"), F.col("doc.text")).otherwise(
         F.array_join(F.slice(spaced, F.col("run.first").cast("int") + 1, (F.col("run.last") - F.col("run.first") + 1).cast("int")), ""))
     rows = (docs.select(row.alias("doc"))
-            .join(plan.withColumn("run", F.explode(runs)),
+            .join(plan.withColumn("run", F.explode(runs)).hint("merge"),
                   F.col("doc.doc_id").eqNullSafe(F.col("id")) & F.col("doc.source").eqNullSafe(F.col("of"))
                   & (F.xxhash64("doc.text") == F.col("text_key")))
             .withColumn("text", text))
     own = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return rows.select(*(own.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    last = plan.agg(F.max(F.array_max(F.transform("parts", lambda p: p["shard"])))).first()[0] or 0
+    return (rows.select(F.col("run.shard").cast("int").alias("shard"), F.struct(*(own.get(c, F.col("doc")[c]).alias(c) for c in docs.columns)).alias("document"))
+            .repartitionById(min(last + 1, MOST_PARTITIONS), "shard"))
+
+
+def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents of ``mixed_shards``, still dealt by shard."""
+    return mixed_shards(docs, seed).select("document.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes, beside its
-    source's size and target."""
-    return plan_mix(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
+    source's size and target, and which output shards they go to."""
+    shards = F.array_sort(F.array_distinct(F.transform("parts", lambda p: p["shard"]))).alias("shards")
+    return plan_mix(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", shards)

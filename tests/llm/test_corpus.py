@@ -136,6 +136,24 @@ def test_small_sources_reach_their_targets(spark):
             assert abs(sum(r["taken"] for r in of) - of[0]["target"]) <= 0.5 and sum(r["size"] for r in of) == of[0]["source_size"]
 
 
+def test_shards_have_their_size_and_draw_their_sources(spark):
+    rows = [(i, sentence(40, 9), "en", "abc"[i % 3], 0, i, "d", "i") for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    targets = mixing.source_targets(docs.select("source", F.lit(40).cast("long").alias("size")))
+    slots = mixing.block_slots(targets, block_words=8, shard_slots=100).collect()
+    drawn = Counter((r["shard"], r["source"]) for r in slots)
+    sizes = [sum(drawn[i, s] for s in "abc") for i in range(max(r["shard"] for r in slots) + 1)]
+    assert set(sizes[:-1]) == {100} and 0 < sizes[-1] <= 100 and len(sizes) > 20
+    assert len({drawn[i, "a"] for i in range(len(sizes) - 1)}) > 5
+    mixed = mixing.mixed_shards(docs, shard_slots=3).withColumn("partition", F.spark_partition_id()).collect()
+    homes = {r["shard"]: r["partition"] for r in mixed}
+    assert len(homes) > 3 and len(set(homes.values())) == len(homes) and all(homes[r["shard"]] == r["partition"] for r in mixed)
+    taken = Counter((r["document"]["doc_id"], r["shard"]) for r in mixed)
+    planned = mixing.plan_mix(docs, shard_slots=3).collect()
+    assert {i for i, _ in taken} == {r["doc_id"] for r in planned if r["taken"]}
+    assert set(taken) == {(r["doc_id"], p["shard"]) for r in planned for p in r["parts"]}
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 64, 100])
 def test_permutation(spark, n):
     size, seed = F.lit(n).cast("long"), F.lit(5).cast("long")
