@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import cases as case_ops
 from faultline.functions.scalars import attach_scalars
-from faultline.operators import history, linkage, maintenance
+from faultline.operators import history, linkage, maintenance, precedents
 from faultline.plans.analysis import CLEANED_CTE
 from faultline.plans.common import stored_cleaned
 from faultline.schemas import STATUS_PENDING
@@ -464,6 +464,11 @@ def manual_case_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.match_cases(case_records(spark, data_dir), stored_cleaned(spark, data_dir))
 
 
+def similar_resolved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pending case the three most similar resolved ones and their remarks."""
+    return precedents.resolved_precedents(case_records(spark, data_dir))
+
+
 def complaint_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each complaint stands, from landing and cleaning to its case and outcome."""
     _, updates, deletes = _requests(spark, data_dir)
