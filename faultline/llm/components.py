@@ -5,7 +5,8 @@ then its smaller ones. Each round at least halves the length of a chain, and a
 group that is already a star, as most groups of copies are, is settled at once.
 A round reads only the table that the round before wrote, so a lost executor
 costs one round and plans stay short. Neighbours are aggregated before they are
-shuffled: a node with very many links is one row per task.
+shuffled: a node with very many links is one row per task. Joins sort both sides:
+the links of a large corpus take little room in files, but much in a driver.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ def components(links: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return both.filter("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("u").agg(F.min("v").alias("low"))
-    moved = edges.join(least, "u").filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    moved = edges.join(least.hint("merge"), "u").filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return moved.unionByName(least.select("u", F.col("low").alias("v"))).distinct()

@@ -15,6 +15,10 @@ distance, each in the first file it shares alone; in crowded ones as blocks of
 members, compared by matrix products, so that no pair becomes a row. Files of one
 pivot hold much the same documents and are compared as one. A link counts only
 once the full sets of word sequences confirm it.
+
+A document has many files, and Spark takes a table of files to be no larger than
+the documents it came from. Joins of tables that grow with the corpus are
+therefore told to sort, so that none of them is gathered in the driver.
 """
 
 from __future__ import annotations
@@ -113,26 +117,34 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 alike.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    found = (pairs.join(sets.select(F.col("id").alias("a"), F.col("names").alias("x")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("names").alias("y")), "b"))
+    found = (pairs.join(sets.select(F.col("id").alias("a"), F.col("names").alias("x")).hint("merge"), "a")
+             .join(sets.select(F.col("id").alias("b"), F.col("names").alias("y")).hint("merge"), "b"))
     return stored(found.select("a", "b", "x", "y").mapInArrow(compare, pairs.select("a", "b").schema), "minhash-links")
 
 
 def with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
     """``rows`` with the group of each id, itself where it has no links."""
     roots = components(links).select(F.col("node").alias("id"), "root")
-    return rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return rows.join(roots.hint("merge"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def shared_files(nodes: DataFrame) -> DataFrame:
+    """The files (id, chunk, lane, file, pivot) of each node that others have too,
+    with the least id in each file as its pivot."""
+    files = filed(nodes)
+    shared = files.groupBy("file").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
+    return files.join(shared.select("file", "pivot").hint("merge"), "file")
 
 
 def pairs_within(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of different groups that share a file, lie within the distance
     and have sets of sizes that allow a link. Each comes once: from the first
     chunk with at most one error and, without any error, its first file."""
-    rows = members.join(nodes.select("id", "n", "chunks"), "id")
+    rows = members.join(nodes.select("id", "n", "chunks").hint("merge"), "id")
     x, y = rows.alias("x"), rows.alias("y")
     apart = F.zip_with("x.chunks", "y.chunks", errors)
     earlier = F.exists(F.slice(apart, 1, F.col("x.chunk")), lambda e: e <= 1)
-    return (x.join(y, (F.col("x.file") == F.col("y.file")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+    return (x.join(y.hint("merge"), (F.col("x.file") == F.col("y.file")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
                    & (100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n"))
                    & (F.aggregate(apart, F.lit(0), lambda total, e: total + e) <= DISTANCE)
                    & ~earlier & ((F.get(apart, F.col("x.chunk")) > 0) | (F.col("x.lane") == 0)))
@@ -188,15 +200,13 @@ def crowd_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     mine = F.pmod(F.xxhash64("id"), parts)
     blocks = (members.select("id", "root", "pivot", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
               .select("id", "root", "pivot", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high")))
-    return blocks.join(sets, "id").groupBy("pivot", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+    return blocks.join(sets.hint("merge"), "id").groupBy("pivot", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def links_between(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Confirmed links (a, b) among ``nodes`` (id, n, chunks) that connect all ids
     which any links connect. ``docs`` holds the text of each id."""
-    files = filed(nodes)
-    shared = files.groupBy("file").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    members = stored(files.join(shared.select("file", "pivot"), "file"), "minhash-files")
+    members = stored(shared_files(nodes), "minhash-files")
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
@@ -204,18 +214,18 @@ def links_between(nodes: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part["id"], pa.array([names[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], names=["id", "names"])
 
     met = members.select("id").distinct().withColumnRenamed("id", "met_id")
-    sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(met, F.col("id") == F.col("met_id"), "left_semi")
+    sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(met.hint("merge"), F.col("id") == F.col("met_id"), "left_semi")
                   .mapInArrow(name, f"id {dict(nodes.dtypes)['id']}, names binary"), "minhash-sets")
     near = members.filter("id <> pivot").groupBy("id").agg(F.min("pivot").alias("pivot"))
     links = confirmed(near.select(F.col("id").alias("a"), F.col("pivot").alias("b")), sets)
     # Whoever is not in the group of another pivot of theirs is compared with it too.
     members = stored(with_roots(members, links), "minhash-files")
     pivots = members.select(F.col("id").alias("pivot"), F.col("root").alias("pivot_root")).distinct()
-    others = members.filter("id <> pivot").select("id", "pivot", "root").distinct().join(pivots, "pivot").filter("root <> pivot_root")
+    others = members.filter("id <> pivot").select("id", "pivot", "root").distinct().join(pivots.hint("merge"), "pivot").filter("root <> pivot_root")
     links = links.unionByName(confirmed(others.select(F.col("id").alias("a"), F.col("pivot").alias("b")), sets))
     members = stored(with_roots(members.drop("root"), links), "minhash-files")
     mixed = members.groupBy("file").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("file")
-    members = stored(members.join(mixed, "file"), "minhash-files")
+    members = stored(members.join(mixed.hint("merge"), "file"), "minhash-files")
     around = members.select("id", "root", "pivot").distinct()
     crowded = stored(around.groupBy("pivot").agg(F.count("*").alias("total")).filter(F.col("total") > CROWD), "minhash-pivots")
     pairs = stored(pairs_within(members.join(crowded, "pivot", "left_anti"), nodes), "minhash-pairs")
@@ -239,7 +249,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
                    .agg(F.min("doc_id").alias("id")), "minhash-nodes")
     groups = with_roots(nodes.select("digest", "id"), links_between(nodes, docs))
     found = F.coalesce("root", "doc_id")
-    return (rows.select("doc_id", "n_shingles", "digest").join(groups.select("digest", "root"), "digest", "left")
+    return (rows.select("doc_id", "n_shingles", "digest").join(groups.select("digest", "root").hint("merge"), "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), found).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

@@ -6,7 +6,7 @@ import pytest
 from faultline.llm import minhash
 from faultline.llm.batches import portions
 from faultline.llm.components import components
-from faultline.llm.store import documents
+from faultline.llm.store import documents, stored
 
 SCHEMA = "doc_id long, text string, lang string, digest string, chunks long, root long, file string, id string"
 
@@ -108,3 +108,12 @@ def test_portions_hold_bounded_text():
     batch = pa.RecordBatch.from_pydict({"text": ["aaaa", None, "bb", "c" * 50, "", "dd"]})
     parts = [part["text"].to_pylist() for part in portions([batch], most=6)]
     assert parts == [["aaaa", None, "bb"], ["c" * 50], ["", "dd"]]
+
+
+def test_files_of_documents_are_not_gathered_in_the_driver(spark, capsys):
+    texts = [(i, varied(i // 2, 60, 0)) for i in range(20)]
+    nodes = stored(minhash.signed(spark.createDataFrame(texts, "doc_id long, text string")), "signed").withColumnRenamed("doc_id", "id")
+    files = minhash.shared_files(nodes)
+    files.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert files.select("id").distinct().count() == 20
