@@ -67,7 +67,7 @@ FROM dated WHERE day IS NOT NULL GROUP BY day
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return record_stream(spark, table_pattern(data_dir, "complaint_records"), files_per_batch=1)
+    return record_stream(spark, table_pattern(data_dir, "complaint_records"))
 
 
 def _state(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -88,7 +88,7 @@ def _ingest(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 def _follow(spark: SparkSession, table: str, run: Callable[[DataFrame], DataFrame]) -> None:
     """Drain the cleaned ``table`` through ``run``, once it has any rows."""
     if not read_log(spark, table, "complaint_id string").isEmpty():
-        run(kept_stream(spark, table, files_per_batch=64))
+        run(kept_stream(spark, table))
 
 
 def streaming_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

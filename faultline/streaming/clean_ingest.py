@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from faultline.operators.cleaning import first_per_key, repeat_rows, required_present
 from faultline.schemas import RECORD_COLUMNS
-from faultline.streaming.common import RECORD_STREAM_SCHEMA, read_log, run_to_end, write_batch
+from faultline.streaming.common import RECORD_STREAM_SCHEMA, limited, read_log, run_to_end, write_batch
 
 _ROW_COLUMNS = RECORD_COLUMNS + ["ingested_at"]
 _ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_STREAM_SCHEMA.fields)
@@ -151,9 +151,7 @@ def read_kept(spark: SparkSession, table_path: str, state_root: str) -> DataFram
 def kept_stream(spark: SparkSession, table_path: str, files_per_batch: int | None = None) -> DataFrame:
     """The cleaned table as a stream, for downstream streaming jobs."""
     reader = spark.readStream.schema(KEPT_TABLE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path).select(*_ROW_COLUMNS)
+    return limited(reader, files_per_batch).parquet(table_path).select(*_ROW_COLUMNS)
 
 
 def run_clean_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,

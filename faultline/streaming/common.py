@@ -6,9 +6,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from faultline.schemas import RAW_SCHEMA
 
+#: Parquet that one micro-batch takes in at most. Each batch has a fixed cost, so a
+#: backlog is cut by its size and not by its number of files.
+BATCH_BYTES = 512 * 1024 * 1024
+
 RECORD_STREAM_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("ingested_at", T.TimestampType(), True)])
 
 
@@ -47,13 +52,18 @@ def table_pattern(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+def limited(reader: DataStreamReader, files_per_batch: int | None = None) -> DataStreamReader:
+    """``reader`` with micro-batches of ``files_per_batch`` files, else of ``BATCH_BYTES``."""
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def record_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                   files_per_batch: int | None = None) -> DataFrame:
     """Landing complaint rows as a stream of Parquet files in ``folder``."""
     reader = spark.readStream.schema(RECORD_STREAM_SCHEMA).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return limited(reader, files_per_batch).parquet(folder)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = None):
