@@ -32,7 +32,8 @@ def _new_ids(hourly: DataFrame, path: str, batch_id: int) -> DataFrame:
     days = [r["day"] for r in pairs.select("day").distinct().collect()]
     earlier = read_before(spark, path, batch_id, _IDS).filter(F.col("day").isin(days) | F.col("day").isNull())
     seen = earlier.select(F.col("hour").alias("_hour"), F.col("complaint_id").alias("_id"))
-    fresh = pairs.join(seen, F.col("hour").eqNullSafe(F.col("_hour")) & (F.col("complaint_id") == F.col("_id")), "left_anti")
+    # Ids grow with the landing, so they are sorted and not gathered in the driver.
+    fresh = pairs.join(seen.hint("merge"), F.col("hour").eqNullSafe(F.col("_hour")) & (F.col("complaint_id") == F.col("_id")), "left_anti")
     write_batch(fresh.sortWithinPartitions("day", "hour"), path, batch_id)
     return read_log(spark, path, _IDS).filter(F.col("batch_id") == batch_id).select("hour", F.lit(1).alias("distinct_ids"))
 
