@@ -47,8 +47,11 @@ def infer_missing(complaints: DataFrame) -> DataFrame:
     so filled in ``inferred``. Only complaints that lack a value are joined."""
     def filled(df: DataFrame, given: str, wanted: str) -> DataFrame:
         lacks = F.when(F.col(wanted).isNull(), F.col(given))
+        # Most complaints lack nothing and match no row; their ids spread them over all tasks.
+        spread = F.when(lacks.isNull(), F.xxhash64("complaint_id")).otherwise(F.lit(0).cast("long"))
+        key = lambda value, part: F.struct(value.alias("value"), part.alias("part"))
         return df.join(usual_values(complaints, given, wanted).select(F.col("given").alias(f"_{given}"), F.col("usual").alias(f"_{wanted}")),
-                       lacks == F.col(f"_{given}"), "left")
+                       key(lacks, spread) == key(F.col(f"_{given}"), F.lit(0).cast("long")), "left")
 
     rows = filled(filled(complaints, "series", "brand"), "problem_type", "problem_category").withColumn("_complaint_date", day_of_id("complaint_id"))
     value = lambda c: F.coalesce(c, f"_{c}").alias(c) if c in _INFERRED else F.col(c)

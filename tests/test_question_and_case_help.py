@@ -6,9 +6,11 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultline.operators import consolidate, precedents, question_figures
 from faultline.plans import case_jobs, conformed_jobs
+from faultline.sources import files
 from faultline.sources.tables import case_records, read_table
 from tests.oracle import assert_same, duck
 
@@ -114,3 +116,25 @@ def test_newest_values_and_shares(spark):
     assert got["２０２４０２２９"]["inferred"] == []
     agreed = consolidate.infer_missing(consolidate.newest_values(landed.filter("brand is null or brand <> 'A'")))
     assert agreed.filter("complaint_id = '20240230'").first()["brand"] == "a"
+
+
+def test_complaints_that_lack_nothing_are_spread_over_tasks(spark):
+    rows = spark.range(800).selectExpr("string(id) complaint_id", "'b' brand", "'s' series", "'m' model", "'d' description",
+                                       "'c' problem_category", "'t' problem_type", "'2024-01-01' complaint_date")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = consolidate.infer_missing(rows).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(r["count"] for r in tasks) < 400
+
+
+def test_a_large_table_is_many_csv_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    files.write_raw_csv(spark.range(95).selectExpr(*(f"string(id) {c}" for c in consolidate.RECORD_COLUMNS)).coalesce(1), f"{scratch}/raw")
+    back = files.read_csv_folder(spark, f"{scratch}/raw")
+    assert len(back.inputFiles()) == 10 and back.distinct().count() == 95
