@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from faultline.schemas import RAW_SCHEMA
 
+#: A multi-line file is read by one task, so that a large table is written as many files.
+ROWS_PER_FILE = 200_000
+
 _RAW_CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -60,7 +63,7 @@ def write_raw_csv(df: DataFrame, path: str, header_names: list[str] | None = Non
     (out.write.option("header", "true").option("quoteAll", "true")
         .option("escape", '"').option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .csv(path))
+        .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
 
 
 def write_orc(df: DataFrame, path: str) -> None:
