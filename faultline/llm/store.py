@@ -4,18 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.session import job_dir
+from faultline.sources.files import stored
 from faultline.sources.tables import read_table
 
+__all__ = ["documents", "stored"]
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a new folder of the shared output root and read
-    it back: later steps start from files that outlive any executor, and
-    Spark knows the true size of what it joins."""
-    path = job_dir(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
