@@ -23,33 +23,39 @@ BLOCK = 20_000
 
 
 def terms(*columns: str) -> Column:
-    """The distinct pairs of adjacent letters in any of ``columns``; no pair reaches
+    """The distinct pairs of adjacent letters in any of ``columns``, strung together:
+    a list of short texts takes several times the room of one text. No pair reaches
     from one column into the next, and NULL has none."""
     of = [F.coalesce(F.regexp_extract_all(F.lower(nfkc(c)), F.lit(LETTER_PAIRS), 1), F.array().cast("array<string>")) for c in columns]
-    return F.array_distinct(F.concat(*of))
+    return F.array_join(F.array_distinct(F.concat(*of)), "")
+
+
+def pairs(texts: list[str]) -> np.ndarray:
+    """The pairs of letters strung together in ``texts``, each pair as one number."""
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u8")
 
 
 def best_matches(questions: pa.Table, complaints: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(question, complaint, score) of the ``k`` best complaints for each question,
     by number and both tables' rows. ``complaints`` are in order of preference
     among equal scores."""
-    lists = complaints["terms"].combine_chunks()
-    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    found = lists.flatten().dictionary_encode()
-    order = np.argsort(found.indices.to_numpy(), kind="stable")
-    starts = np.searchsorted(found.indices.to_numpy()[order], np.arange(len(found.dictionary) + 1))
-    place = {term: i for i, term in enumerate(found.dictionary.to_pylist())}
-    rows, picked, scores = [], [], []
-    for i, asked in enumerate(questions["terms"].to_pylist()):
-        holders = [owner[order[starts[place[t]]:starts[place[t] + 1]]] for t in asked if t in place]
-        score = np.bincount(np.concatenate(holders), minlength=len(lists)) if holders else np.zeros(len(lists), np.int64)
+    asked, held = questions["terms"].to_pylist(), complaints["terms"].to_pylist()
+    known, found = np.unique(pairs(asked)), pairs(held)
+    owner = np.repeat(np.arange(len(held)), np.fromiter(map(len, held), np.int64, len(held)) // 2)
+    hit = np.isin(found, known)
+    owner, term = owner[hit], np.searchsorted(known, found[hit])
+    owner = owner[np.argsort(term, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(known)))])
+    best = {}
+    for text in set(asked):
+        holders = [owner[starts[t]:starts[t + 1]] for t in np.searchsorted(known, pairs([text]))]
+        score = np.bincount(np.concatenate(holders), minlength=len(held)) if holders else np.zeros(len(held), np.int64)
         # One number orders by score and then by place in the table.
-        rank = score * len(lists) + np.arange(len(lists) - 1, -1, -1)
+        rank = score * len(held) + np.arange(len(held) - 1, -1, -1)
         top = np.argpartition(-rank, min(k, len(rank)) - 1)[:k]
-        rows.append(np.full(len(top), i))
-        picked.append(top)
-        scores.append(score[top])
-    return np.concatenate(rows), np.concatenate(picked), np.concatenate(scores)
+        best[text] = top, score[top]
+    picked, scores = zip(*map(best.__getitem__, asked))
+    return np.repeat(np.arange(len(asked)), min(k, len(held))), np.concatenate(picked), np.concatenate(scores)
 
 
 def question_evidence(questions: DataFrame, complaints: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:

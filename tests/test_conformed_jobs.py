@@ -110,6 +110,11 @@ def test_question_brand_evidence(spark, request, which, block):
     assert set(got) == want and len(got) == len(want) > 0
 
 
+def test_terms_take_the_room_of_one_text(spark):
+    rows = spark.createDataFrame([("𠮷野家", "野家 Ab"), (None, "-")], "a string, b string")
+    assert [r[0] for r in rows.select(evidence.terms("a", "b")).collect()] == ["𠮷野野家ab", ""]
+
+
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
 def test_corrected_complaints(spark, request, which):
     data_dir = request.getfixturevalue(which)
