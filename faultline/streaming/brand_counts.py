@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.streaming.common import read_before, read_log, run_to_end, write_batch
+from faultline.streaming.common import kept_at_hand, read_before, read_log, run_to_end, write_batch
 
 _PAIRS = "brand string, value string"
 _COUNTS = ["cnt", "problem_category_count", "problem_type_count"]
@@ -47,9 +47,10 @@ def _with_added(table: DataFrame, rows: DataFrame, new_pairs: dict[str, DataFram
 
 def brand_counts_handler(state_root: str, table_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = {col: _new_pairs(batch, f"{state_root}/{col}", batch_id, col) for col in _VALUES}
-        earlier = latest_version(batch.sparkSession, table_root, before=batch_id)
-        write_batch(_with_added(earlier, batch, pairs), table_root, batch_id)
+        with kept_at_hand(batch.select("brand", *_VALUES)) as rows:
+            pairs = {col: _new_pairs(rows, f"{state_root}/{col}", batch_id, col) for col in _VALUES}
+            earlier = latest_version(batch.sparkSession, table_root, before=batch_id)
+            write_batch(_with_added(earlier, rows, pairs), table_root, batch_id)
     return handle
 
 

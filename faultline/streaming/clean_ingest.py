@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from faultline.operators.cleaning import first_per_key, repeat_rows, required_present
 from faultline.schemas import RECORD_COLUMNS
-from faultline.streaming.common import RECORD_STREAM_SCHEMA, limited, read_log, run_to_end, write_batch
+from faultline.streaming.common import RECORD_STREAM_SCHEMA, kept_at_hand, limited, read_log, run_to_end, write_batch
 
 _ROW_COLUMNS = RECORD_COLUMNS + ["ingested_at"]
 _ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RECORD_STREAM_SCHEMA.fields)
@@ -61,8 +61,11 @@ def _stage_one(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     best = first_per_key(valid, "complaint_id", _ORDER)
     # Every valid row except one copy of its id's candidate is a later
     # arrival; copies are counted, so a hot id is never sorted in one task.
-    copies = valid.groupBy(*_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    chosen = best.select(*[F.col(c).alias(f"_k_{c}") for c in _ROW_COLUMNS])
+    # An id with a single row has none, so most rows need no comparing.
+    repeated = valid.groupBy(F.col("complaint_id").alias("_kid")).agg(F.count(F.lit(1)).alias("_filed")).filter("_filed > 1")
+    rivals = valid.join(repeated, F.col("complaint_id").eqNullSafe(F.col("_kid")), "left_semi")
+    copies = rivals.groupBy(*_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    chosen = first_per_key(copies.drop("_copies"), "complaint_id", _ORDER).select(*[F.col(c).alias(f"_k_{c}") for c in _ROW_COLUMNS])
     marked = copies.join(chosen, F.col("complaint_id").eqNullSafe(F.col("_k_complaint_id")), "left")
     same = F.coalesce(_same_row(_ROW_COLUMNS, "_k_"), F.lit(False))
     extra = F.when(same, F.col("_copies") - 1).otherwise(F.col("_copies"))
@@ -98,7 +101,7 @@ def _settle(best: DataFrame, batch_id: int, table_path: str, quarantine: str, st
      .write.mode("append").partitionBy("batch_id").parquet(offers))
     fresh = spark.readStream.schema(CANDIDATE_SCHEMA).parquet(offers).dropDuplicates(["complaint_id"])
     run_to_end(fresh, _kept_writer(table_path), f"{state_root}/dedup")
-    later = _without(_of_batch(spark, offers, batch_id).distinct(), _of_batch(spark, table_path, batch_id))
+    later = _without(_of_batch(spark, offers, batch_id), _of_batch(spark, table_path, batch_id)).distinct()
     write_batch(later.withColumn("reason", F.lit("later_arrival")), quarantine, batch_id)
 
 
@@ -114,17 +117,17 @@ def _waiting(spark: SparkSession, state_root: str, before: int | None = None) ->
 def ingest_handler(table_path: str, quarantine_path: str, state_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*_ROW_COLUMNS).unionByName(_waiting(spark, state_root, batch_id)[1])
-        newest = rows.agg(F.max("ingested_at").alias("hwm"))
-        write_batch(newest, f"{state_root}/progress", batch_id)
-        micros = newest.select(F.unix_micros("hwm").alias("hwm")).first()["hwm"]
-        open_row = F.coalesce(F.unix_micros("ingested_at") >= F.lit(micros), F.lit(True))
-        # Of the waiting rows only the best of each id and time can still win.
-        waiting, lost = _stage_one(rows.filter(open_row))
-        best, dropped = _stage_one(rows.filter(~open_row))
-        write_batch(waiting, f"{state_root}/pending", batch_id)
-        write_batch(dropped.unionByName(lost), f"{quarantine_path}/stage1", batch_id)
-        _settle(best, batch_id, table_path, f"{quarantine_path}/stage2", state_root)
+        with kept_at_hand(batch.select(*_ROW_COLUMNS).unionByName(_waiting(spark, state_root, batch_id)[1])) as rows:
+            newest = rows.agg(F.max("ingested_at").alias("hwm"))
+            write_batch(newest, f"{state_root}/progress", batch_id)
+            micros = newest.select(F.unix_micros("hwm").alias("hwm")).first()["hwm"]
+            open_row = F.coalesce(F.unix_micros("ingested_at") >= F.lit(micros), F.lit(True))
+            # Of the waiting rows only the best of each id and time can still win.
+            waiting, lost = _stage_one(rows.filter(open_row))
+            best, dropped = _stage_one(rows.filter(~open_row))
+            write_batch(waiting, f"{state_root}/pending", batch_id)
+            write_batch(dropped.unionByName(lost), f"{quarantine_path}/stage1", batch_id)
+            _settle(best, batch_id, table_path, f"{quarantine_path}/stage2", state_root)
     return handle
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,17 @@ BATCH_BYTES = 512 * 1024 * 1024
 RECORD_STREAM_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("ingested_at", T.TimestampType(), True)])
 
 
+@contextmanager
+def kept_at_hand(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` of a micro-batch for several steps, which would each read them from
+    the source again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as partition ``batch_id`` of ``path``, replacing only
     that partition."""
@@ -34,7 +48,8 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], columns)
+        # An empty list would be sent through Python workers each time it is read.
+        return spark.range(0).select(F.from_json(F.lit("{}"), columns).alias("row")).select("row.*")
 
 
 def read_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:

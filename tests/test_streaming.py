@@ -1,6 +1,7 @@
 """Streaming jobs give the same result for any micro-batch split and
 across a restart from the checkpoint."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import rollups
 from faultline.streaming.brand_counts import run_brand_counts
-from faultline.streaming.clean_ingest import kept_stream, run_clean_ingest
+from faultline.streaming.clean_ingest import ingest_handler, kept_stream, read_kept, run_clean_ingest
 from faultline.streaming.common import RECORD_STREAM_SCHEMA
 from faultline.streaming.daily_counts import run_daily_counts
 from faultline.streaming.hourly_volume import run_hourly_volume
@@ -203,3 +204,19 @@ def test_case_edit_times_are_fixed_when_processed(spark, sf_small, scratch):
     live = run_case_changes(case_records(spark, sf_small), tag_requests(*streams), f"{scratch}/cc", f"{scratch}/ck", None)
     assert rows_of_spark(live) == rows_of_spark(live)
     assert live.filter("updated_at is null").count() == case_records(spark, sf_small).filter("updated_at is null").count()
+
+
+def test_micro_batches_are_read_from_their_source_once(spark, scratch):
+    rows = spark.createDataFrame([("1", "b", "s", "m", f"made-up text {i}", "c", "t", "2024-01-05", dt.datetime(2024, 1, 6 + i)) for i in range(3)], RECORD_STREAM_SCHEMA)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    source = rows.coalesce(1).mapInArrow(counted, RECORD_STREAM_SCHEMA)
+    ingest_handler(f"{scratch}/kept", f"{scratch}/q", f"{scratch}/ck")(source, 0)
+    assert reads.value == 3
+    assert [r["description"] for r in read_kept(spark, f"{scratch}/kept", f"{scratch}/ck").collect()] == ["made-up text 0"]
+    assert spark.read.parquet(f"{scratch}/q/stage1").count() == 1
