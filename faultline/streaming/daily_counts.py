@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.scalars import attach_scalars
 from faultline.functions.dates import parse_day
-from faultline.streaming.common import read_all, read_before, read_log, run_to_end, write_batch
+from faultline.streaming.common import kept_at_hand, read_all, read_before, read_log, run_to_end, write_batch
 
 LATENESS_DAYS = 8
 _PARTIALS = "day date, cnt bigint, late_cnt bigint"
@@ -34,10 +34,11 @@ def _partial(rows: DataFrame) -> DataFrame:
 def daily_counts_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _classified(batch)
-        write_batch(_partial(rows), f"{root}/partials", batch_id)
-        write_batch(rows.filter(~F.col("on_time")).drop("on_time"), f"{root}/late_rows", batch_id)
-        write_batch(batch.agg(F.max("ingested_at").alias("hwm")), f"{root}/progress", batch_id)
+        with kept_at_hand(batch) as landed:
+            rows = _classified(landed)
+            write_batch(_partial(rows), f"{root}/partials", batch_id)
+            write_batch(rows.filter(~F.col("on_time")).drop("on_time"), f"{root}/late_rows", batch_id)
+            write_batch(landed.agg(F.max("ingested_at").alias("hwm")), f"{root}/progress", batch_id)
         upto = read_log(spark, f"{root}/partials", _PARTIALS).filter(F.col("batch_id") <= batch_id)
         hwm = read_log(spark, f"{root}/progress", "hwm timestamp").filter(F.col("batch_id") <= batch_id).agg(F.max("hwm").alias("hwm"))
         totals = upto.groupBy("day").agg(F.sum("cnt").cast("bigint").alias("cnt"))
