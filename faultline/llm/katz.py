@@ -35,6 +35,9 @@ SET_ASIDE = 0.5
 FOLDS, HELD_OUT = 7, 2
 #: The larger a block, the fewer blocks ask for the same sequence.
 BLOCK_CHARS = 10_000_000
+#: A block's parts of a history's sums are rounded to multiples of these: freed
+#: sightings, then probability. The low bytes of such numbers are zeros, which take no room.
+UNITS = (2.0 ** -28, 2.0 ** -40)
 #: The token that ends every document, and so precedes the first word of one.
 END = np.uint64(0x9D5C0E2F7A3B1C64)
 #: Names the start of a document as a history; it sorts last.
@@ -204,7 +207,8 @@ def score_documents(docs: DataFrame, learned: Column, order: int = ORDER) -> Dat
             needed = np.zeros(len(known.history[n]), np.uint8)
             needed[block.before[n][known.total[n][block.token[n]] == 0]] = 1
             some = known.shared[n]
-            keys, columns = np.append(block.keys[n - 1], START)[some], [a[some] for a in (needed, known.freed[n], known.shorter[n])]
+            parts = [np.rint(part[some] / unit) * unit for part, unit in zip((known.freed[n], known.shorter[n]), UNITS)]
+            keys, columns = np.append(block.keys[n - 1], START)[some], [needed[some], *parts]
             owner = bucket_of(keys, buckets)
             cuts = [*np.flatnonzero(np.diff(owner, prepend=-1)).tolist(), len(owner)]
             out += [(rows["block"][0].as_py(), int(owner[a]) + (order + n) * buckets, pack(np.diff(keys[a:b], prepend=np.uint64(0))),

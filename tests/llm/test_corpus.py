@@ -387,3 +387,9 @@ def test_languages_of_long_documents(spark):
     known = language.dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert set(known) == {"en", "de"} and len(known["de"]) > 50_000
     assert language.classify("die Katze lag auf dem Boden", known)[0] == "de"
+
+
+def test_sums_of_histories_take_little_room():
+    chances = np.random.default_rng(5).random(10_000) * 1e-3
+    rounded = np.rint(chances / katz.UNITS[1]) * katz.UNITS[1]
+    assert len(pack(rounded)) < 0.75 * len(pack(chances)) and np.abs(rounded - chances).max() < 1e-12
