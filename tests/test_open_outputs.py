@@ -1,9 +1,11 @@
 """Jobs whose output is not fixed exactly: forecasts, clusters, topics and
 spelling variants, checked by their defining properties."""
 
+import random
 import unicodedata
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators import mix, quality, rollups, trends
@@ -54,6 +56,18 @@ def test_topics_shape(spark, sf_small):
     assert all(0 <= r["weight"] <= 1 and len(r["term"]) == 2 for r in topics)
 
 
+def test_topics_part_themes_however_rows_are_spread(spark):
+    # Made-up descriptions on two themes that share no letter pair.
+    themes = ["abcd", "bcde", "cdea"], ["vwxy", "wxyz", "xyzv"]
+    rows = [(" ".join(random.Random(i).choices(themes[i % 2], k=8)),) for i in range(400)]
+    texts = spark.createDataFrame(rows, "description string")
+    one, many = (sorted(complaint_topics(texts.repartition(n), k=2, terms_per_topic=3).collect()) for n in (1, 7))
+    assert [r[:3] for r in one] == [r[:3] for r in many]
+    assert [r["weight"] for r in one] == pytest.approx([r["weight"] for r in many])
+    first, second = ({r["term"][0] in "vwxyz" for r in one if r["topic"] == t} for t in (0, 1))
+    assert len(first) == len(second) == 1 and first != second
+
+
 def test_similarity_blocks_do_not_change_result(spark, sf_odd):
     from tests.oracle import rows_of_spark
     pairs = rollups.brand_category_counts(stored_cleaned(spark, sf_odd))
