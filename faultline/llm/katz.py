@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.blocks import ASKED, ask, block_docs, bucket_of, in_blocks, pack, unpack
 from faultline.llm.store import documents, stored
-from faultline.llm.words import join_names, split_words
+from faultline.llm.words import distinct, join_names, split_words
 
 #: Words in the longest sequences that are counted.
 ORDER = 3
@@ -81,7 +81,7 @@ class Sequences:
                 history, before = np.append(END, name[:-1]), np.append(0, out.token[-1][:-1])
                 history[starts], before[starts] = END, len(out.keys[-1])
                 name = join_names(history, word)
-            keys, token = np.unique(name, return_inverse=True)
+            keys, token = distinct(name)
             out.keys.append(keys)
             out.token.append(token)
             out.before.append(before)
@@ -94,7 +94,7 @@ def _count(asked: pa.Table) -> pa.Table:
     plus one if several blocks hold the sequence. ``seen`` of the first answer has
     all sightings, the sequences seen, and those seen once, twice and so on."""
     parts = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in asked["keys"]]
-    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+    keys, place = distinct(np.concatenate(parts))
     counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in asked["counts"]])
     totals = np.bincount(place, weights=counts, minlength=len(keys)).astype(np.uint64)
     seen = [int(totals.sum()), *(int((totals == r).sum()) for r in range(DISCOUNTED + 2))]
@@ -109,7 +109,7 @@ def _add_parts(asked: pa.Table) -> pa.Table:
     """Adds up the parts of one range of histories, for the blocks that need them."""
     asked = asked.sort_by("block")
     parts = [np.cumsum(unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in asked["keys"]]
-    place = np.unique(np.concatenate(parts), return_inverse=True)[1]
+    place = distinct(np.concatenate(parts))[1]
     sums = np.stack([np.bincount(place, weights=np.concatenate([unpack(v.as_py(), np.float64) for v in asked[name]]))
                      for name in ("freed", "shorter")])
     needed = np.concatenate([unpack(n.as_py(), np.uint8) for n in asked["needed"]])

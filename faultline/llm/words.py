@@ -38,6 +38,23 @@ def join_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
 
 
+def distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names, sorted, and each name's place among them."""
+    # Sorting values is much faster than sorting places, so the low bits give way to the
+    # place. The few names that differ in those bits only are put in order afterwards.
+    low = np.uint64((1 << len(names).bit_length()) - 1)
+    order = (np.sort(names & ~low | np.arange(len(names), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = names[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        order, ordered = order[again], ordered[again]
+    new = np.ones(len(names), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    place = np.empty(len(names), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
+
+
 @dataclass
 class Words:
     """Every word of a batch of texts: its bytes lie at ``data[start:end]``;

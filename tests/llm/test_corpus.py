@@ -184,6 +184,13 @@ def test_sentences_end_at_full_width_marks_and_closing_quotes():
         assert b"".join(pieces).decode() == text and len(packing.document_cuts(pieces, ids)[0]) == sentences
 
 
+def test_distinct_names_are_in_order():
+    random = np.random.default_rng(4)
+    for names in (random.integers(0, 1 << 64, 5000, np.uint64), random.integers(0, 900, 5000, np.uint64), np.zeros(0, np.uint64)):
+        keys, place = words.distinct(names)
+        assert keys.tolist() == sorted(set(names.tolist())) and (keys[place] == names).all()
+
+
 def test_cuts_are_the_best():
     random = np.random.default_rng(7)
     for _ in range(40):
