@@ -73,13 +73,15 @@ def best_cuts(cuts: np.ndarray, price: np.ndarray, length: int = SEQUENCE) -> li
     power of two needs no padding. Neighbouring cuts are at most ``length`` apart.
     """
     at = np.concatenate([[0], cuts])
-    exact: dict[int, list[int]] = {}
-    size = 1
+    ends, starts, size = [], [], 1
     while size < length:
         start = np.searchsorted(at, at - size)
-        for i in np.flatnonzero((at[start] == at - size) & (at >= size)).tolist():
-            exact.setdefault(i, []).append(int(start[i]))
+        ends.append(np.flatnonzero((at[start] == at - size) & (at >= size)))
+        starts.append(start[ends[-1]])
         size *= 2
+    order = np.argsort(np.concatenate(ends), kind="stable")
+    exact = np.concatenate(starts)[order].tolist()  # by end; those of cut i lie between first[i] and first[i + 1]
+    first = np.searchsorted(np.concatenate(ends)[order], np.arange(len(at) + 1)).tolist()
     where, prices = at.tolist(), [0.0, *price.tolist()]
     cost, came_from = [0.0] * len(where), [0] * len(where)
     queue: deque[tuple[float, int]] = deque([(0.0, 0)])  # cost + position, rising from the front
@@ -89,7 +91,7 @@ def best_cuts(cuts: np.ndarray, price: np.ndarray, length: int = SEQUENCE) -> li
             queue.popleft()
         least, start = queue[0]
         best = least + length - end
-        for j in exact.get(i, ()):
+        for j in exact[first[i]:first[i + 1]]:
             if cost[j] < best:
                 best, start = cost[j], j
         cost[i], came_from[i] = best + prices[i], start

@@ -13,6 +13,9 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain, compress
+
+import numpy as np
 
 CACHED_PIECES = 1_000_000
 #: Texts are encoded together until they hold so many bytes.
@@ -26,6 +29,19 @@ _WIDE_CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])|(?<=[。！？”’」
 #: Without these, every space and line feed stands alone and starts a piece.
 _LONG_RUNS = (b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\r", b"\x0b", b"\x0c", b"\0")
 
+#: A piece of Latin letters, digits and signs, after one space or line feed at most. It has
+#: no apostrophe, which joins letters to signs, and no "<", with which special tokens start.
+_PLAIN = re.compile(rb"[ \n]?(?:[!-&(-;=-~]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc8][\x80-\xbf])+")
+#: Kinds of bytes in such a piece: space, line feed, letter, digit, sign.
+_KIND = np.array([0 if c == 32 else 1 if c == 10 else 3 if 48 <= c < 58 else 2 if c > 127 or chr(c).isalpha() else 4 for c in range(256)], np.uint8)
+
+
+def byte_letters() -> np.ndarray:
+    """The letter that stands for each byte in byte-level vocabularies: itself if
+    it can be printed, else the next one from U+0100."""
+    printed = np.isin(np.arange(256), [*range(33, 127), *range(161, 173), *range(174, 256)])
+    return np.where(printed, np.arange(256), 255 + np.cumsum(~printed)).astype("<u4")
+
 
 def cut(data: bytes) -> list[bytes]:
     """The pieces of a text that can be encoded one by one."""
@@ -53,6 +69,39 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.ids: dict[bytes, bytes] = {}
+        self.words = self._word_tokenizer()
+
+    def _word_tokenizer(self):
+        """The same model for words that are already apart, which spares the
+        library most of its work; None if the vocabulary is not a byte-level one."""
+        from tokenizers import Tokenizer, models, pre_tokenizers
+
+        whole, model, splits = self.tokenizer, self.tokenizer.model, self.tokenizer.pre_tokenizer
+        if (whole.normalizer is not None or not isinstance(model, models.BPE) or not isinstance(splits, pre_tokenizers.ByteLevel)
+                or splits.add_prefix_space or not splits.use_regex or model.dropout or model.end_of_word_suffix or model.continuing_subword_prefix
+                or not all(token.content.startswith("<") for token in whole.get_added_tokens_decoder().values())):
+            return None
+        vocabulary = whole.get_vocab()
+        self.letters, self.sizes = byte_letters(), np.zeros(max(vocabulary.values()) + 1, np.int64)
+        if not all(chr(letter) in vocabulary for letter in self.letters):
+            return None
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        words = Tokenizer(model)
+        words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        return words
+
+    def _encode_plain(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of pieces that ``_PLAIN`` matches, all encoded as one text."""
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        kind = _KIND[data]
+        starts = np.append(False, (kind[1:] != kind[:-1]) & (kind[:-1] != 0))
+        starts[ends[:-1]] = True
+        text = np.insert(self.letters[data], np.flatnonzero(starts), 32).tobytes().decode("utf-32-le")
+        ids = np.array(self.words.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
+        ids = ids.tobytes()
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
 
     def pieces(self, texts: Iterable[str | None]) -> Iterator[tuple[list[bytes], list[bytes]]]:
         """For each text, in order, its pieces and each piece's ids as 32-bit
@@ -71,11 +120,24 @@ class Encoder:
     def _look_up(self, group: list[list[bytes]]) -> Iterator[tuple[list[bytes], list[bytes]]]:
         if len(self.ids) > CACHED_PIECES:
             self.ids.clear()
-        new = list(set().union(*group).difference(self.ids))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
-            self.ids[piece] = array("I", found.ids).tobytes()
+        every = list(chain.from_iterable(group))
+        found = list(map(self.ids.get, every))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = list({every[i] for i in missing})
+        if self.words:
+            plain = list(map(_PLAIN.fullmatch, new))
+            known = list(compress(new, plain))
+            if known:
+                self.ids.update(zip(known, self._encode_plain(known)))
+            new = [piece for piece, match in zip(new, plain) if not match]
+        for piece, coded in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
+            self.ids[piece] = array("I", coded.ids).tobytes()
+        for i in missing:
+            found[i] = self.ids[every[i]]
+        at = 0
         for pieces in group:
-            yield pieces, list(map(self.ids.__getitem__, pieces))
+            yield pieces, found[at:at + len(pieces)]
+            at += len(pieces)
 
 
 @cache

@@ -184,6 +184,15 @@ def test_sentences_end_at_full_width_marks_and_closing_quotes():
         assert b"".join(pieces).decode() == text and len(packing.document_cuts(pieces, ids)[0]) == sentences
 
 
+def test_plain_pieces_are_encoded_together():
+    coder, random = encoder(tokenizer_path(packing.VOCABULARY)), np.random.default_rng(3)
+    # Made-up words of letters, digits and signs in any order.
+    made = sorted({str(random.choice(["", " ", "\n"])) + "".join(random.choice(list("abZ09.,-_!>|~{é×÷Àßāǃöñ'<字"), random.integers(1, 9))) for _ in range(3000)})
+    assert coder.words is not None and encoder(tokenizer_path(token_files.VOCABULARY)).words is None
+    (_, ids), = coder._look_up([[piece.encode() for piece in made]])
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [coder.tokenizer.encode(p, add_special_tokens=False).ids for p in made]
+
+
 def test_distinct_names_are_in_order():
     random = np.random.default_rng(4)
     for names in (random.integers(0, 1 << 64, 5000, np.uint64), random.integers(0, 900, 5000, np.uint64), np.zeros(0, np.uint64)):
