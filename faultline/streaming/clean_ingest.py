@@ -30,7 +30,7 @@ partition overwrite or append, and read back with partition pruning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,33 +46,19 @@ CANDIDATE_SCHEMA = T.StructType(list(RECORD_STREAM_SCHEMA.fields) + [T.StructFie
 KEPT_TABLE_SCHEMA = T.StructType(list(CANDIDATE_SCHEMA.fields) + [T.StructField("run", T.LongType(), True)])
 
 
-def _same_row(cols: list[str], prefix: str):
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
-        cond = term if cond is None else cond & term
-    return cond
+def _rivals(valid: DataFrame) -> DataFrame:
+    """The rows whose complaint id has several rows; most have none to compare with."""
+    repeated = valid.groupBy(F.col("complaint_id").alias("_kid")).agg(F.count(F.lit(1)).alias("_filed")).filter("_filed > 1")
+    return valid.join(repeated, F.col("complaint_id").eqNullSafe(F.col("_kid")), "left_semi")
 
 
-def _stage_one(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(candidates, quarantined rows) of one micro-batch."""
-    rows = batch.select(*_ROW_COLUMNS)
-    valid = rows.filter(required_present())
-    best = first_per_key(valid, "complaint_id", _ORDER)
-    # Every valid row except one copy of its id's candidate is a later
-    # arrival; copies are counted, so a hot id is never sorted in one task.
-    # An id with a single row has none, so most rows need no comparing.
-    repeated = valid.groupBy(F.col("complaint_id").alias("_kid")).agg(F.count(F.lit(1)).alias("_filed")).filter("_filed > 1")
-    rivals = valid.join(repeated, F.col("complaint_id").eqNullSafe(F.col("_kid")), "left_semi")
-    copies = rivals.groupBy(*_ROW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    chosen = first_per_key(copies.drop("_copies"), "complaint_id", _ORDER).select(*[F.col(c).alias(f"_k_{c}") for c in _ROW_COLUMNS])
-    marked = copies.join(chosen, F.col("complaint_id").eqNullSafe(F.col("_k_complaint_id")), "left")
-    same = F.coalesce(_same_row(_ROW_COLUMNS, "_k_"), F.lit(False))
-    extra = F.when(same, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    losers = repeat_rows(marked.select(*_ROW_COLUMNS, extra.alias("_n")), "_n")
-    dropped = (rows.filter(~required_present()).withColumn("reason", F.lit("invalid"))
-               .unionByName(losers.withColumn("reason", F.lit("later_arrival"))))
-    return best, dropped
+def _later_arrivals(rivals: DataFrame, open_row: Column) -> DataFrame:
+    """Every rival except one copy of its id's candidate. Copies are counted, so a
+    hot id is never sorted in one task."""
+    best = first_per_key(rivals.withColumn("_open", open_row), ["complaint_id", "_open"], _ORDER)
+    counted = (rivals.select(*_ROW_COLUMNS, F.lit(1).alias("_n"))
+               .unionByName(best.select(*_ROW_COLUMNS, F.lit(-1).alias("_n"))))
+    return repeat_rows(counted.groupBy(*_ROW_COLUMNS).agg(F.sum("_n").alias("_n")), "_n")
 
 
 def _kept_writer(table_path: str):
@@ -87,10 +73,15 @@ def _of_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return read_log(spark, path, _ROWS).filter(F.col("batch_id") == batch_id).select(*_ROW_COLUMNS)
 
 
-def _without(rows: DataFrame, kept: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, kept: DataFrame, how: str = "left_anti") -> DataFrame:
     """``rows`` whose complaint id is not in ``kept``; NULL ids are one group."""
     ids = kept.select(F.col("complaint_id").alias("_kid"))
-    return rows.join(ids, F.col("complaint_id").eqNullSafe(F.col("_kid")), "left_anti")
+    return rows.join(ids, F.col("complaint_id").eqNullSafe(F.col("_kid")), how)
+
+
+def _within(rows: DataFrame, some: DataFrame) -> DataFrame:
+    """``rows`` whose complaint id is in ``some``; NULL ids are one group."""
+    return _without(rows, some, "left_semi")
 
 
 def _settle(best: DataFrame, batch_id: int, table_path: str, quarantine: str, state_root: str) -> None:
@@ -101,8 +92,11 @@ def _settle(best: DataFrame, batch_id: int, table_path: str, quarantine: str, st
      .write.mode("append").partitionBy("batch_id").parquet(offers))
     fresh = spark.readStream.schema(CANDIDATE_SCHEMA).parquet(offers).dropDuplicates(["complaint_id"])
     run_to_end(fresh, _kept_writer(table_path), f"{state_root}/dedup")
-    later = _without(_of_batch(spark, offers, batch_id), _of_batch(spark, table_path, batch_id)).distinct()
-    write_batch(later.withColumn("reason", F.lit("later_arrival")), quarantine, batch_id)
+    offered = _of_batch(spark, offers, batch_id)
+    with kept_at_hand(_without(offered.select("complaint_id"), _of_batch(spark, table_path, batch_id))) as refused:
+        # Once counted, Spark knows that they are few, and looks them up without sorting all candidates.
+        refused.count()
+        write_batch(_within(offered, refused).distinct().withColumn("reason", F.lit("later_arrival")), quarantine, batch_id)
 
 
 def _waiting(spark: SparkSession, state_root: str, before: int | None = None) -> tuple[int, DataFrame]:
@@ -122,11 +116,14 @@ def ingest_handler(table_path: str, quarantine_path: str, state_root: str):
             write_batch(newest, f"{state_root}/progress", batch_id)
             micros = newest.select(F.unix_micros("hwm").alias("hwm")).first()["hwm"]
             open_row = F.coalesce(F.unix_micros("ingested_at") >= F.lit(micros), F.lit(True))
+            valid = rows.filter(required_present())
             # Of the waiting rows only the best of each id and time can still win.
-            waiting, lost = _stage_one(rows.filter(open_row))
-            best, dropped = _stage_one(rows.filter(~open_row))
-            write_batch(waiting, f"{state_root}/pending", batch_id)
-            write_batch(dropped.unionByName(lost), f"{quarantine_path}/stage1", batch_id)
+            write_batch(first_per_key(valid.filter(open_row), "complaint_id", _ORDER), f"{state_root}/pending", batch_id)
+            with kept_at_hand(_rivals(valid)) as rivals:
+                dropped = (rows.filter(~required_present()).withColumn("reason", F.lit("invalid"))
+                           .unionByName(_later_arrivals(rivals, open_row).withColumn("reason", F.lit("later_arrival"))))
+                write_batch(dropped, f"{quarantine_path}/stage1", batch_id)
+            best = first_per_key(valid.filter(~open_row), "complaint_id", _ORDER)
             _settle(best, batch_id, table_path, f"{quarantine_path}/stage2", state_root)
     return handle
 
@@ -141,7 +138,9 @@ def settle_waiting(spark: SparkSession, table_path: str, quarantine_path: str, s
 def waiting_winners(spark: SparkSession, table_path: str, state_root: str) -> DataFrame:
     """The rows that belong to the cleaned table unless a better one of the same
     landing time follows; streams that follow the table have not seen them yet."""
-    return _without(_waiting(spark, state_root)[1], read_log(spark, table_path, _ROWS))
+    waiting = _waiting(spark, state_root)[1]
+    # The table holds every id ever kept, so it is cut to the few waiting ones first.
+    return _without(waiting, _within(read_log(spark, table_path, _ROWS).select("complaint_id"), waiting))
 
 
 def read_kept(spark: SparkSession, table_path: str, state_root: str) -> DataFrame:

@@ -21,24 +21,28 @@ _PARTIALS = "day date, cnt bigint, late_cnt bigint"
 
 
 def _classified(batch: DataFrame) -> DataFrame:
-    dated = batch.withColumn("day", parse_day("complaint_date")).filter(F.col("day").isNotNull())
+    """``batch`` with ``day`` and ``on_time``, which are NULL without a real day."""
     closes = F.timestamp_add("DAY", F.lit(LATENESS_DAYS), F.to_timestamp("day"))
-    return dated.withColumn("on_time", F.col("ingested_at") < closes)
+    return batch.withColumn("day", parse_day("complaint_date")).withColumn("on_time", F.col("ingested_at") < closes)
+
+
+def _late_whole(rows: DataFrame) -> DataFrame:
+    """Classified ``rows``, with the texts of late ones only: the others are just counted."""
+    return rows.select(*[F.when(~F.col("on_time"), F.col(c)).alias(c) if t == "string" else c for c, t in rows.dtypes])
 
 
 def _partial(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day").agg(F.count_if("on_time").cast("bigint").alias("cnt"),
-                                   F.count_if(~F.col("on_time")).cast("bigint").alias("late_cnt"))
+    return (rows.filter(F.col("day").isNotNull()).groupBy("day")
+            .agg(F.count_if("on_time").cast("bigint").alias("cnt"), F.count_if(~F.col("on_time")).cast("bigint").alias("late_cnt")))
 
 
 def daily_counts_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with kept_at_hand(batch) as landed:
-            rows = _classified(landed)
+        with kept_at_hand(_late_whole(_classified(batch))) as rows:
             write_batch(_partial(rows), f"{root}/partials", batch_id)
             write_batch(rows.filter(~F.col("on_time")).drop("on_time"), f"{root}/late_rows", batch_id)
-            write_batch(landed.agg(F.max("ingested_at").alias("hwm")), f"{root}/progress", batch_id)
+            write_batch(rows.agg(F.max("ingested_at").alias("hwm")), f"{root}/progress", batch_id)
         upto = read_log(spark, f"{root}/partials", _PARTIALS).filter(F.col("batch_id") <= batch_id)
         hwm = read_log(spark, f"{root}/progress", "hwm timestamp").filter(F.col("batch_id") <= batch_id).agg(F.max("hwm").alias("hwm"))
         totals = upto.groupBy("day").agg(F.sum("cnt").cast("bigint").alias("cnt"))

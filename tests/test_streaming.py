@@ -3,12 +3,14 @@ across a restart from the checkpoint."""
 
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faultline.operators import rollups
 from faultline.streaming.brand_counts import run_brand_counts
+from faultline.streaming import clean_ingest, daily_counts
 from faultline.streaming.clean_ingest import ingest_handler, kept_stream, read_kept, run_clean_ingest
 from faultline.streaming.common import RECORD_STREAM_SCHEMA
 from faultline.streaming.daily_counts import run_daily_counts
@@ -220,3 +222,36 @@ def test_micro_batches_are_read_from_their_source_once(spark, scratch):
     assert reads.value == 3
     assert [r["description"] for r in read_kept(spark, f"{scratch}/kept", f"{scratch}/ck").collect()] == ["made-up text 0"]
     assert spark.read.parquet(f"{scratch}/q/stage1").count() == 1
+
+
+def _every_row(spark, *folders):
+    found = Counter()
+    for folder in folders:
+        found.update(map(tuple, spark.read.schema(RECORD_STREAM_SCHEMA).parquet(folder).drop("batch_id").collect()))
+    return found
+
+
+def test_repeated_missing_and_invalid_ids_over_batches(spark, scratch):
+    # Made up for the test: many copies of one id, NULL ids, an equal landing time, an invalid row.
+    first = [_record("1", "b", 5)] * 3 + [_record("1", "a", 6), _record(None, "n", 4), _record(None, None, 3), _record(None, "m", 4),
+                                          _record("2", "x", 7), _record("2", "w", 7), _record("", "e", 1), _record("3", "z", 2, kind=None)]
+    second = [_record("1", "a", 9), _record("3", "z", 8), _record("3", "z", 8), _record("2", "v", 7), _record(None, "n", 8), _record("4", "q", 10)]
+    kept = run_clean_ingest(_batches(spark, f"{scratch}/land", [first, second]), f"{scratch}/kept", f"{scratch}/q", f"{scratch}/ck")
+    best = {"1": ("b", 5), None: ("m", 4), "2": ("v", 7), "": ("e", 1), "3": ("z", 2), "4": ("q", 10)}
+    assert {r.complaint_id: (r.brand, r.ingested_at.minute) for r in kept.collect()} == best and kept.count() == 6
+    quarantined = _every_row(spark, f"{scratch}/q/stage1", f"{scratch}/q/stage2")
+    assert quarantined + Counter(map(tuple, kept.collect())) == Counter(first + second)
+
+
+def test_the_cleaned_table_is_cut_to_the_waiting_ids(spark, scratch, capsys):
+    run_clean_ingest(_batches(spark, f"{scratch}/land", [[_record("1", "a", 1), _record("2", "b", 2)]]), f"{scratch}/kept", f"{scratch}/q", f"{scratch}/ck")
+    winners = clean_ingest.waiting_winners(spark, f"{scratch}/kept", f"{scratch}/ck")
+    winners.explain()
+    assert "LeftSemi" in capsys.readouterr().out and [r.brand for r in winners.collect()] == ["b"]
+
+
+def test_only_late_rows_keep_their_texts_while_a_batch_is_counted(spark):
+    rows = [_record("1", "a", 1), _record("2", "b", 1, day="2023-01-01"), _record("3", "c", 1, day="unknown")]
+    held = daily_counts._late_whole(daily_counts._classified(spark.createDataFrame(rows, RECORD_STREAM_SCHEMA))).collect()
+    assert [(r.complaint_id, r.brand, r.on_time) for r in held] == [(None, None, True), ("2", "b", False), (None, None, None)]
+    assert [r.ingested_at for r in held] == [r[-1] for r in rows]
