@@ -62,10 +62,12 @@ def resolved_precedents(cases: DataFrame, k: int = 3, block: int = BLOCK) -> Dat
     """
     keyed = (cases.select("id", "status", "remark", "description", *(brand_norm(c).alias(c) for c in _SYMPTOM))
              .filter(" and ".join(f"{c} <> ''" for c in _SYMPTOM)))
-    pending = keyed.filter(F.col("status") == STATUS_PENDING)
-    resolved = keyed.filter((F.col("status") == STATUS_RESOLVED) & F.col("remark").rlike(rf"[^{WHITE_SPACE}]"))
-    count = lambda df, name: df.groupBy(*_SYMPTOM).agg(F.ceil(F.count("*") / block).alias(name))
-    blocks = count(pending, "pending_blocks").join(count(resolved, "resolved_blocks"), list(_SYMPTOM))
+    is_pending = F.col("status") == STATUS_PENDING
+    is_resolved = (F.col("status") == STATUS_RESOLVED) & F.col("remark").rlike(rf"[^{WHITE_SPACE}]")
+    pending, resolved = keyed.filter(is_pending), keyed.filter(is_resolved)
+    blocks = (keyed.groupBy(*_SYMPTOM).agg(F.ceil(F.count_if(is_pending) / block).alias("pending_blocks"),
+                                           F.ceil(F.count_if(is_resolved) / block).alias("resolved_blocks"))
+              .filter("pending_blocks > 0 and resolved_blocks > 0"))
     key = [*_SYMPTOM, "p", "r"]
 
     def dealt(df: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:

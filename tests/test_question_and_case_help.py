@@ -96,6 +96,17 @@ def test_precedents_with_equal_or_no_texts(spark):
     assert precedents.resolved_precedents(cases.filter("id > 6")).count() == 0
 
 
+def test_symptoms_are_counted_in_one_reading_of_the_cases(spark, capsys):
+    # Made up for the test: symptoms with cases of one kind only, repeated ids and missing values.
+    rows = [(1, "c", "t", "abcd", "待处理", None), (1, "c", "t", "abcd", "待处理", None), (2, "c", "t", "abce", "已处理", "made up"),
+            (3, "c", "u", "abcd", "待处理", None), (4, "c", "v", "abcd", "已处理", "made up"), (5, None, "t", "abcd", None, None), (6, "c", "t", "abcd", None, "made up")]
+    cases = spark.createDataFrame(rows, "id long, problem_category string, problem_type string, description string, status string, remark string")
+    found = precedents.resolved_precedents(cases)
+    found.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 5
+    assert [tuple(r)[:3] for r in found.orderBy("rank").collect()] == [(1, 1, 2), (1, 2, 2)]
+
+
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
 def test_consolidated_complaints(spark, request, which):
     data_dir = request.getfixturevalue(which)
